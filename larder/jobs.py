@@ -10,10 +10,18 @@ the new one is complete.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.operators import checks as C
 from larder.operators import load as L
+from larder.plans import changes as CH
+from larder.plans import feed_audit as FA
 from larder.plans import marts as M
+from larder.plans import operations as O
+from larder.plans import sales as SA
 from larder.sources.core import Core, publish_core, read_core, read_table
 from larder.sources.feed import read_feed_table
 from larder.sources.feed import typed_feed as _typed_feed
@@ -132,3 +140,241 @@ def items_mart_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "daily")
     tables = publish_core(L.load_feed(feed(spark, data_dir), core(spark, data_dir)), f"{run}/core")
     return publish_table(_items_mart_of(tables), f"{run}/mart_items")
+
+
+def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed exactly as exported (before typing)."""
+    return read_feed_table(spark, f"{data_dir.rstrip('/')}/feed_rows.parquet")
+
+
+def lazy_loaded_core(spark: SparkSession, data_dir: str) -> Core:
+    """The core tables after the whole feed, as plans (nothing written)."""
+    return L.load_feed(feed(spark, data_dir), core(spark, data_dir))
+
+
+# --- analyses over the marts ------------------------------------------------
+
+
+def daily_city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.daily_city_kpis(orders_mart_over_given(spark, data_dir))
+
+
+def store_monthly_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.store_monthly_pnl(orders_mart_over_given(spark, data_dir))
+
+
+def top_items_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.top_items_by_city_month(items_mart_over_given(spark, data_dir))
+
+
+def category_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.category_turnover_rollup(items_mart_over_given(spark, data_dir))
+
+
+def turnover_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_core(spark, data_dir, ["order_lines", "order_headers", "catalog", "shops"])
+    return SA.turnover_cube(t["order_lines"], t["order_headers"], t["catalog"], t["shops"])
+
+
+def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.user_order_summary(
+        read_table(spark, data_dir, "app_users"), read_table(spark, data_dir, "order_headers"), orders_mart_over_given(spark, data_dir)
+    )
+
+
+def store_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.store_month_to_date(orders_mart_over_given(spark, data_dir))
+
+
+def store_profit_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.store_profit_rank(orders_mart_over_given(spark, data_dir), read_table(spark, data_dir, "shops"))
+
+
+def top_users_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.top_users_per_store(orders_mart_over_given(spark, data_dir))
+
+
+def store_item_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.store_item_rolling_7d(items_mart_over_given(spark, data_dir))
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.mart_reconciliation(orders_mart_over_given(spark, data_dir), items_mart_over_given(spark, data_dir))
+
+
+def items_mart_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.items_mart_key_clashes(items_mart_over_given(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.rfm_scores(orders_mart_over_given(spark, data_dir))
+
+
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.weekly_cohort_retention(read_table(spark, data_dir, "order_headers"))
+
+
+# --- operations over the core tables ----------------------------------------
+
+
+def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, n) for n in names]
+
+
+def courier_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.courier_daily_performance(*_t(spark, data_dir, "courier_assignments", "order_headers"))
+
+
+def delivery_duration_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.delivery_duration_by_city(*_t(spark, data_dir, "order_headers", "courier_assignments"))
+
+
+def cancellation_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.cancellation_reason_breakdown(*_t(spark, data_dir, "order_headers"))
+
+
+def payment_mix_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.payment_mix_pivot(*_t(spark, data_dir, "order_headers"))
+
+
+def order_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.order_funnel_daily(*_t(spark, data_dir, "order_headers", "courier_assignments"))
+
+
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.stage_durations(*_t(spark, data_dir, "order_headers", "courier_assignments"))
+
+
+def order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.order_anomalies(*_t(spark, data_dir, "order_headers", "courier_assignments", "order_lines"))
+
+
+def store_city_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.store_city_mismatch(*_t(spark, data_dir, "order_headers", "shops"))
+
+
+def hourly_demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.hourly_demand_heatmap(*_t(spark, data_dir, "order_headers"))
+
+
+def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.courier_shifts(*_t(spark, data_dir, "courier_assignments"))
+
+
+def replacement_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.replacement_pairs(*_t(spark, data_dir, "order_lines", "order_headers"))
+
+
+def item_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.item_fill_rate(*_t(spark, data_dir, "order_lines", "catalog"))
+
+
+def order_replacement_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.order_replacement_flags(*_t(spark, data_dir, "order_headers", "order_lines"))
+
+
+def number_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.number_order_lines(*_t(spark, data_dir, "order_lines"))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.city_name_variants(*_t(spark, data_dir, "order_headers", "shops"))
+
+
+# --- audits of the feed -----------------------------------------------------
+
+
+def feed_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.feed_file_profile(raw_feed(spark, data_dir))
+
+
+def duplicate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.duplicate_feed_rows(raw_feed(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.resent_files(raw_feed(spark, data_dir))
+
+
+def order_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.order_restatements(feed(spark, data_dir), read_table(spark, data_dir, "order_headers"))
+
+
+def split_store_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.split_store_addresses(raw_feed(spark, data_dir))
+
+
+def split_delivery_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.split_delivery_addresses(raw_feed(spark, data_dir))
+
+
+def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.item_price_history(feed(spark, data_dir))
+
+
+def user_phone_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.user_phone_history(feed(spark, data_dir))
+
+
+def shared_phone_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.shared_phone_users(read_table(spark, data_dir, "app_users"), feed(spark, data_dir))
+
+
+def check_numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.check_numeric_range(raw_feed(spark, data_dir))
+
+
+# --- integrity after the load -----------------------------------------------
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.check_core_not_null(lazy_loaded_core(spark, data_dir))
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.check_core_primary_keys(lazy_loaded_core(spark, data_dir))
+
+
+def check_line_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.check_unique(lazy_loaded_core(spark, data_dir)["order_lines"]).select(
+        "order_id", "item_id", "item_discount", "item_replaced_id", "occurrences"
+    )
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.check_core_foreign_keys(lazy_loaded_core(spark, data_dir))
+
+
+# Orders canceled before this moment are the default set to delete.
+CASCADE_CANCELED_BEFORE = _dt.datetime(2026, 3, 10)
+
+
+def cascade_delete_orders(spark: SparkSession, data_dir: str, order_ids: DataFrame | None = None) -> DataFrame:
+    """Delete orders (default: canceled before 2026-03-10) with their children; count what remains."""
+    tables = read_core(spark, data_dir, ["order_headers", "courier_assignments", "order_lines"])
+    if order_ids is None:
+        order_ids = tables["order_headers"].where(F.col("canceled_at") < F.lit(CASCADE_CANCELED_BEFORE)).select("order_id")
+    remaining = C.cascade_delete(tables, order_ids)
+    run = new_run_dir(spark, "cascade")
+    written = {n: publish_table(remaining[n], f"{run}/{n}") for n in tables}
+    parts = [
+        written[n].agg(F.count(F.lit(1)).alias("remaining_rows")).select(F.lit(n).alias("table_name"), "remaining_rows")
+        for n in ("order_headers", "courier_assignments", "order_lines")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def core_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    before = core(spark, data_dir)
+    return CH.core_snapshot_diff(before, L.load_feed(feed(spark, data_dir), before))
+
+
+def incremental_orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep an orders mart current after a load by recomputing only touched orders."""
+    run = new_run_dir(spark, "incremental")
+    before = core(spark, data_dir)
+    stored = publish_table(_orders_mart_of(before), f"{run}/mart_orders")
+    f = feed(spark, data_dir)
+    after = publish_core(L.load_feed(f, before), f"{run}/core")
+    updated = CH.incremental_orders_mart(stored, f, before, after)
+    return publish_table(updated, f"{run}/mart_orders")
