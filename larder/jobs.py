@@ -22,10 +22,14 @@ from larder.plans import feed_audit as FA
 from larder.plans import marts as M
 from larder.plans import operations as O
 from larder.plans import sales as SA
+from larder.plans import validity as V
+from larder.streaming import alerts as SAL
+from larder.streaming import feed_stream as FS
 from larder.sources.core import Core, publish_core, read_core, read_table
 from larder.sources.feed import read_feed_table
 from larder.sources.feed import typed_feed as _typed_feed
 from larder.sources.storage import new_run_dir, publish_table
+from larder.tables import SRC_FILE
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,3 +382,50 @@ def incremental_orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     after = publish_core(L.load_feed(f, before), f"{run}/core")
     updated = CH.incremental_orders_mart(stored, f, before, after)
     return publish_table(updated, f"{run}/mart_orders")
+
+
+# --- all-or-nothing and resumable loads ---------------------------------------
+
+
+def load_valid_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files in path order up to the first one breaking a constraint; report each file's fate.
+
+    The violations (file, constraint, detail) and the core tables left by
+    the loaded files are published next to each other.
+    """
+    run = new_run_dir(spark, "valid-prefix")
+    f, base = feed(spark, data_dir), core(spark, data_dir)
+    violations = publish_table(V.file_violations(raw_feed(spark, data_dir), f, base), f"{run}/violations")
+    failing = V.first_failing_file(violations)
+    loaded = f if failing is None else f.where(F.col(SRC_FILE) < F.lit(failing))
+    publish_core(L.load_feed(loaded, base), f"{run}/core")
+    return V.file_fates(f, failing)
+
+
+# --- streams ----------------------------------------------------------------
+
+
+def _feed_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/feed_rows.parquet"
+
+
+def stream_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed as a stream of arriving files; core row counts after the last file."""
+    return FS.stream_load_feed(spark, _feed_path(data_dir), core(spark, data_dir), new_run_dir(spark, "stream-load"))
+
+
+def stream_orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the orders mart current while the feed streams in."""
+    return FS.stream_orders_mart(spark, _feed_path(data_dir), core(spark, data_dir), new_run_dir(spark, "stream-mart"))
+
+
+def stream_hourly_city_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FS.stream_hourly_city_orders(spark, _feed_path(data_dir), new_run_dir(spark, "stream-hourly"))
+
+
+def stream_late_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SAL.stream_late_cancellations(spark, _feed_path(data_dir), new_run_dir(spark, "stream-alerts"))
+
+
+def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SAL.stream_dedup_feed(spark, _feed_path(data_dir), new_run_dir(spark, "stream-dedup"))
