@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from larder.operators import checks as C
 from larder.operators import load as L
+from larder.plans import baskets as BK
 from larder.plans import changes as CH
+from larder.plans import estimates as ES
 from larder.plans import feed_audit as FA
+from larder.plans import graphs as G
 from larder.plans import marts as M
 from larder.plans import operations as O
 from larder.plans import sales as SA
@@ -429,3 +432,45 @@ def stream_late_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return SAL.stream_dedup_feed(spark, _feed_path(data_dir), new_run_dir(spark, "stream-dedup"))
+
+
+def approx_distinct_users_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ES.approx_distinct_users_by_city_day(*_t(spark, data_dir, "order_headers"))
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ES.approx_delivery_quantiles(*_t(spark, data_dir, "order_headers", "courier_assignments"))
+
+
+def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ES.approx_top_items(*_t(spark, data_dir, "order_lines"))
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
+    return ES.stratified_order_sample(*_t(spark, data_dir, "order_headers"), fraction=fraction, seed=seed)
+
+
+def item_pair_counts(spark: SparkSession, data_dir: str, min_orders: int = BK.DEFAULT_MIN_ORDERS) -> DataFrame:
+    return BK.item_pair_counts(*_t(spark, data_dir, "order_lines"), min_orders=min_orders)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = BK.DEFAULT_MIN_SUPPORT) -> DataFrame:
+    return BK.frequent_itemsets(*_t(spark, data_dir, "order_lines"), min_support=min_support)
+
+
+def association_rules(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = BK.DEFAULT_MIN_SUPPORT,
+    min_confidence: float = BK.DEFAULT_MIN_CONFIDENCE,
+) -> DataFrame:
+    itemsets = BK.frequent_itemsets(*_t(spark, data_dir, "order_lines"), min_support=min_support)
+    return BK.association_rules(itemsets, min_confidence=min_confidence)
+
+
+def item_copurchase_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.item_copurchase_pagerank(*_t(spark, data_dir, "order_lines"))
+
+
+def courier_store_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.courier_store_components(*_t(spark, data_dir, "courier_assignments", "order_headers", "shops"))
