@@ -23,6 +23,7 @@ from larder.plans import estimates as ES
 from larder.plans import feed_audit as FA
 from larder.plans import graphs as G
 from larder.plans import marts as M
+from larder.plans import models as ML
 from larder.plans import operations as O
 from larder.plans import sales as SA
 from larder.plans import validity as V
@@ -474,3 +475,31 @@ def item_copurchase_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def courier_store_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.courier_store_components(*_t(spark, data_dir, "courier_assignments", "order_headers", "shops"))
+
+
+# --- learned models ---------------------------------------------------------------
+
+
+def user_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Users clustered by recency, frequency and spend from the orders mart."""
+    return ML.user_segments(orders_mart_over_given(spark, data_dir), k=k)
+
+
+def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day order forecast per shop, from the loaded order headers before the forecast week."""
+    return ML.store_demand_forecast(load_order_headers(spark, data_dir), read_table(spark, data_dir, "shops"))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-sample cancellation probability of the newest orders."""
+    return ML.cancellation_risk_model(*_t(spark, data_dir, "order_headers", "order_lines", "app_users"))
+
+
+def delivery_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-sample delivery minutes of the newest deliveries."""
+    return ML.delivery_eta_model(*_t(spark, data_dir, "order_headers", "order_lines", "courier_assignments"))
+
+
+def user_item_recommendations(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Top items per user from implicit-feedback ALS over past baskets."""
+    return ML.user_item_recommendations(*_t(spark, data_dir, "order_lines", "order_headers"), top_n=top_n)

@@ -110,7 +110,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_steps: int = 1000,
     steps_per_checkpoint: int = 10,
 ) -> DataFrame:
@@ -122,32 +122,43 @@ def pagerank(
     uniformly.  Both the teleport and the dangling jumps spread mass
     uniformly, so the rank vector is ``c * s`` where ``s`` solves
     ``s = 1/n + d * P^T s`` over the real edges only and ``c`` makes the
-    ranks sum to 1.  That iteration needs no global sum per step, so ten
-    steps are stacked in one plan between checkpoints.
+    ranks sum to 1.  That iteration needs no global sum per step, so
+    several steps are stacked in one plan between checkpoints.
+
+    The transitions are stored hash-partitioned by ``src`` and every step
+    ends in a ``groupBy`` on the node, which leaves the new vector
+    partitioned the same way; the join of the next step therefore reads
+    both sides in place, and a step costs one shuffle of partial sums.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nodes = nodes.select("node").repartition(parts, "node").checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, pagerank double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     trans = (
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).cast("double").alias("p"))
-    ).checkpoint(eager=True)
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("_out")).cast("double").alias("p"))
+        .repartition(parts, "src")
+        .checkpoint(eager=True)
+    )
     base = 1.0 / n
-    s = nodes.select("node", F.lit(base).alias("s")).checkpoint(eager=True)
+    zero = nodes.select("node", F.lit(0.0).alias("_in"))
 
     def step(cur: DataFrame) -> DataFrame:
-        flow = (
-            trans.join(cur.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("s")).alias("_in"))
+        flow = trans.join(cur.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("p") * F.col("s")).alias("_in")
         )
-        return nodes.join(flow, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("s")
+        return (
+            flow.unionByName(zero)
+            .groupBy("node")
+            .agg((F.lit(base) + F.lit(damping) * F.sum("_in")).alias("s"))
         )
 
-    done = 0
+    s = step(nodes.select("node", F.lit(base).alias("s"))).checkpoint(eager=True)
+    done = 1
     while done < max_steps:
         nxt = s
         for _ in range(steps_per_checkpoint):
