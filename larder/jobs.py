@@ -29,6 +29,7 @@ from larder.plans import sales as SA
 from larder.plans import validity as V
 from larder.streaming import alerts as SAL
 from larder.streaming import feed_stream as FS
+from larder.sources import jdbc as JD
 from larder.sources.core import Core, publish_core, read_core, read_table
 from larder.sources.feed import read_feed_table
 from larder.sources.feed import typed_feed as _typed_feed
@@ -503,3 +504,34 @@ def delivery_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_item_recommendations(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Top items per user from implicit-feedback ALS over past baskets."""
     return ML.user_item_recommendations(*_t(spark, data_dir, "order_lines", "order_headers"), top_n=top_n)
+
+
+# --- relational database ------------------------------------------------------------
+
+
+# Core tables read for the marts, with the key each is split on for a parallel read.
+JDBC_READ_KEYS = {
+    "order_headers": "order_id",
+    "order_lines": "order_id",
+    "courier_assignments": "order_id",
+    "catalog": "item_id",
+    "shops": "store_id",
+}
+
+
+def marts_over_jdbc(
+    spark: SparkSession, url: str, properties: dict[str, str] | None = None, num_partitions: int | None = None
+) -> DataFrame:
+    """Read the core tables from a database, rebuild both marts and write them back.
+
+    Each core table is read in ``num_partitions`` parallel key ranges; the
+    marts replace the rows of ``mart_orders`` and ``mart_items`` (array
+    columns as comma-joined text).  Returns the orders mart as written.
+    """
+    tables = {
+        name: JD.read_jdbc(spark, url, name, properties, partition_column=key, num_partitions=num_partitions)
+        for name, key in JDBC_READ_KEYS.items()
+    }
+    orders = JD.refresh_table(JD.flatten_arrays(_orders_mart_of(tables)), url, "mart_orders", properties)
+    JD.refresh_table(JD.flatten_arrays(_items_mart_of(tables)), url, "mart_items", properties)
+    return orders
