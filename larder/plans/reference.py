@@ -20,3 +20,16 @@ def reference_sql(name: str) -> str:
 def available() -> list[str]:
     """Names of every reference SQL file."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def standalone_sql(name: str) -> str:
+    """``sql/<name>.sql`` made runnable over the core tables alone.
+
+    Files that read the view ``orders_mart`` get the orders mart's own
+    reference SQL inlined as a common table expression.
+    """
+    body = reference_sql(name).strip().rstrip(";")
+    if name != "orders_mart" and "orders_mart" in body:
+        mart = reference_sql("orders_mart").strip().rstrip(";")
+        return f"WITH orders_mart AS (\n{mart}\n)\n{body}"
+    return body
