@@ -16,6 +16,9 @@ ANALYSES = [
     "hourly_demand_heatmap",
     "order_replacement_flags",
     "user_order_summary",
+    "payment_mix_pivot",
+    "order_funnel_daily",
+    "item_pair_counts",
 ]
 
 
