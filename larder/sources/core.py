@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_core(core: Core, root: str) -> Core:
-    """Publish every table of ``core`` below ``root`` and return them read back."""
-    return {name: publish_table(df, f"{root.rstrip('/')}/{name}") for name, df in core.items()}
+    """Publish every table of ``core`` below ``root`` and return them read back.
+
+    The tables are written by concurrent Spark jobs: each plan reads only
+    its own feed columns, and small dimension writes would otherwise leave
+    most of the cluster idle while they run one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(core))) as pool:
+        futures = {name: pool.submit(publish_table, df, f"{root.rstrip('/')}/{name}") for name, df in core.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def read_published_core(spark: SparkSession, root: str) -> Core:
