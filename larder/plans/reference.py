@@ -25,11 +25,12 @@ def available() -> list[str]:
 def standalone_sql(name: str) -> str:
     """``sql/<name>.sql`` made runnable over the core tables alone.
 
-    Files that read the view ``orders_mart`` get the orders mart's own
-    reference SQL inlined as a common table expression.
+    Files that read the views ``orders_mart`` or ``items_mart`` get those
+    marts' own reference SQL inlined as common table expressions.
     """
     body = reference_sql(name).strip().rstrip(";")
-    if name != "orders_mart" and "orders_mart" in body:
-        mart = reference_sql("orders_mart").strip().rstrip(";")
-        return f"WITH orders_mart AS (\n{mart}\n)\n{body}"
-    return body
+    marts = [m for m in ("orders_mart", "items_mart") if m != name and m in body]
+    if not marts:
+        return body
+    ctes = ",\n".join(f"{m} AS (\n{reference_sql(m).strip().rstrip(';')}\n)" for m in marts)
+    return f"WITH {ctes}\n{body}"

@@ -19,6 +19,13 @@ ANALYSES = [
     "payment_mix_pivot",
     "order_funnel_daily",
     "item_pair_counts",
+    "cancellation_reason_breakdown",
+    "top_items_by_city_month",
+    "store_profit_rank",
+    "top_users_per_store",
+    "store_month_to_date",
+    "mart_reconciliation",
+    "replacement_pairs",
 ]
 
 
