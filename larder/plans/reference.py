@@ -33,4 +33,9 @@ def standalone_sql(name: str) -> str:
     if not marts:
         return body
     ctes = ",\n".join(f"{m} AS (\n{reference_sql(m).strip().rstrip(';')}\n)" for m in marts)
-    return f"WITH {ctes}\n{body}"
+    lines = body.splitlines()
+    head = [ln for ln in lines if ln.startswith("--")]
+    rest = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    if rest[:5].upper() == "WITH ":
+        return "\n".join(head + [f"WITH {ctes},\n{rest[5:]}"])
+    return "\n".join(head + [f"WITH {ctes}\n{rest}"])

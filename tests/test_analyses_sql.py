@@ -26,6 +26,12 @@ ANALYSES = [
     "store_month_to_date",
     "mart_reconciliation",
     "replacement_pairs",
+    "courier_daily_performance",
+    "delivery_duration_by_city",
+    "category_turnover_rollup",
+    "turnover_cube",
+    "items_mart_key_clashes",
+    "store_item_rolling_7d",
 ]
 
 
