@@ -32,6 +32,12 @@ ANALYSES = [
     "turnover_cube",
     "items_mart_key_clashes",
     "store_item_rolling_7d",
+    "rfm_scores",
+    "weekly_cohort_retention",
+    "stage_durations",
+    "courier_shifts",
+    "order_restatements",
+    "feed_file_profile",
 ]
 
 
