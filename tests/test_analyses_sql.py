@@ -38,6 +38,10 @@ ANALYSES = [
     "courier_shifts",
     "order_restatements",
     "feed_file_profile",
+    "duplicate_feed_rows",
+    "resent_files",
+    "order_anomalies",
+    "check_numeric_range",
 ]
 
 
