@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.plans.baskets import basket_rows, co_purchase_counts
+from larder.plans.baskets import basket_rows
 from larder.sources.storage import ensure_checkpoint_dir
 
 STORE, COURIER = "store", "courier"
@@ -157,7 +157,20 @@ def pagerank(
             .agg((F.lit(base) + F.lit(damping) * F.sum("_in")).alias("s"))
         )
 
-    s = step(nodes.select("node", F.lit(base).alias("s"))).checkpoint(eager=True)
+    s = iterate_to_fixpoint(nodes.select("node", F.lit(base).alias("s")), step, "node", tol, max_steps, steps_per_checkpoint)
+    total = s.select(F.sum("s")).scalar()
+    return s.select("node", (F.col("s") / total).alias("pagerank"))
+
+
+def iterate_to_fixpoint(
+    start: DataFrame, step, key: str, tol: float, max_steps: int, steps_per_checkpoint: int
+) -> DataFrame:
+    """Apply ``step`` to a (``key``, ``s``) vector until it stops changing.
+
+    Several steps are stacked between checkpoints; convergence is checked
+    at each checkpoint as the L1 change relative to the vector's sum.
+    """
+    s = step(start).checkpoint(eager=True)
     done = 1
     while done < max_steps:
         nxt = s
@@ -166,25 +179,66 @@ def pagerank(
         nxt = nxt.checkpoint(eager=True)
         done += steps_per_checkpoint
         delta, total = (
-            nxt.join(s.withColumnRenamed("s", "_old"), "node")
+            nxt.join(s.withColumnRenamed("s", "_old"), key)
             .agg(F.sum(F.abs(F.col("s") - F.col("_old"))), F.sum("s"))
             .first()
         )
         s = nxt
         if delta <= tol * total:
-            break
-    else:
-        raise RuntimeError(f"PageRank did not converge within {max_steps} steps")
-    total = s.select(F.sum("s")).scalar()
-    return s.select("node", (F.col("s") / total).alias("pagerank"))
+            return s
+    raise RuntimeError(f"iteration did not converge within {max_steps} steps")
 
 
-def item_copurchase_pagerank(order_lines: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of items, linked in both directions by the number of orders holding both."""
-    baskets = basket_rows(order_lines)
-    pairs = co_purchase_counts(baskets).select("item_a", "item_b", F.col("orders").cast("double").alias("w"))
-    edges = pairs.select(F.col("item_a").alias("src"), F.col("item_b").alias("dst"), "w").unionByName(
-        pairs.select(F.col("item_b").alias("src"), F.col("item_a").alias("dst"), "w")
+def item_copurchase_pagerank(
+    order_lines: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-10,
+    max_steps: int = 1000,
+    steps_per_checkpoint: int = 1,
+) -> DataFrame:
+    """PageRank of items, linked in both directions by the number of orders holding both.
+
+    The weight ``w(a, b)`` counts the baskets holding both items, so the
+    flow into ``b``, ``sum over a != b of w(a, b) * x(a)`` with
+    ``x = s / out-weight``, equals the sum over ``b``'s baskets of the
+    basket's total ``x`` minus ``b``'s own term ``cnt(b) * x(b)``.  A step
+    therefore runs on the basket rows alone: one aggregation per order,
+    one per item.  No pair of items is ever formed, so a huge basket costs
+    its own rows, not their square.  An item's out-weight is the sum over
+    its baskets of the basket size minus one; an item that only appears
+    alone has none and jumps uniformly, as in :func:`pagerank`.
+
+    A step reads the current vector twice (for the basket totals and for
+    the item's own term), so steps are checkpointed one at a time: stacked
+    steps would double the plan with every step.
+    """
+    spark = order_lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    baskets = basket_rows(order_lines).checkpoint(eager=True)
+    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
+    items = (
+        baskets.join(sizes, "order_id")
+        .groupBy("item_id")
+        .agg(F.count(F.lit(1)).cast("double").alias("cnt"), F.sum(F.col("_k") - 1).cast("double").alias("deg"))
+        .checkpoint(eager=True)
     )
-    nodes = baskets.select(F.col("item_id").alias("node")).distinct()
-    return pagerank(nodes, edges, damping).select(F.col("node").alias("item_id"), "pagerank")
+    n = items.count()
+    if n == 0:
+        return spark.createDataFrame([], "item_id bigint, pagerank double")
+    base = 1.0 / n
+
+    def step(cur: DataFrame) -> DataFrame:
+        x = cur.join(items, "item_id").select(
+            "item_id", "cnt", F.when(F.col("deg") > 0, F.col("s") / F.col("deg")).otherwise(F.lit(0.0)).alias("x")
+        )
+        per_order = baskets.join(x.select("item_id", "x"), "item_id").groupBy("order_id").agg(F.sum("x").alias("_x"))
+        into = baskets.join(per_order, "order_id").groupBy("item_id").agg(F.sum("_x").alias("_in"))
+        return x.join(into, "item_id").select(
+            "item_id", (F.lit(base) + F.lit(damping) * (F.col("_in") - F.col("cnt") * F.col("x"))).alias("s")
+        )
+
+    s = iterate_to_fixpoint(
+        items.select("item_id", F.lit(base).alias("s")), step, "item_id", tol, max_steps, steps_per_checkpoint
+    )
+    total = s.select(F.sum("s")).scalar()
+    return s.select("item_id", (F.col("s") / total).alias("pagerank"))
