@@ -119,3 +119,13 @@ def test_heavy_hitters_meet_their_bounds(spark, which, request):
     assert {i for i, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[i] >= 0.009 * n for i in got)
     assert all(abs(est - exact[i]) <= 0.001 * n for i, est in got.items())
+
+
+@pytest.mark.parametrize("large", [1, 3, 8])
+def test_pair_counts_do_not_depend_on_the_large_basket_cut(spark, sf001, large):
+    from larder.plans.baskets import basket_rows, co_purchase_counts
+
+    baskets = basket_rows(spark.read.parquet(f"{sf001}/order_lines.parquet"))
+    want = {tuple(r) for r in co_purchase_counts(baskets, 2, large_basket_items=10**9).collect()}
+    got = {tuple(r) for r in co_purchase_counts(baskets, 2, large_basket_items=large).collect()}
+    assert got == want and want
