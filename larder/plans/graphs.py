@@ -163,27 +163,38 @@ def pagerank(
 
 
 def iterate_to_fixpoint(
-    start: DataFrame, step, key: str, tol: float, max_steps: int, steps_per_checkpoint: int
+    start: DataFrame,
+    step,
+    key: str,
+    tol: float,
+    max_steps: int,
+    steps_per_checkpoint: int,
+    checkpoints_per_check: int = 1,
 ) -> DataFrame:
     """Apply ``step`` to a (``key``, ``s``) vector until it stops changing.
 
-    Several steps are stacked between checkpoints; convergence is checked
-    at each checkpoint as the L1 change relative to the vector's sum.
+    ``steps_per_checkpoint`` steps are stacked between checkpoints, and
+    convergence is checked every ``checkpoints_per_check`` checkpoints as
+    the L1 change since the last check relative to the vector's sum.
     """
     s = step(start).checkpoint(eager=True)
-    done = 1
+    last = s
+    done, since_check = 1, 0
     while done < max_steps:
-        nxt = s
         for _ in range(steps_per_checkpoint):
-            nxt = step(nxt)
-        nxt = nxt.checkpoint(eager=True)
+            s = step(s)
+        s = s.checkpoint(eager=True)
         done += steps_per_checkpoint
+        since_check += 1
+        if since_check < checkpoints_per_check:
+            continue
+        since_check = 0
         delta, total = (
-            nxt.join(s.withColumnRenamed("s", "_old"), key)
+            s.join(last.withColumnRenamed("s", "_old"), key)
             .agg(F.sum(F.abs(F.col("s") - F.col("_old"))), F.sum("s"))
             .first()
         )
-        s = nxt
+        last = s
         if delta <= tol * total:
             return s
     raise RuntimeError(f"iteration did not converge within {max_steps} steps")
@@ -238,7 +249,13 @@ def item_copurchase_pagerank(
         )
 
     s = iterate_to_fixpoint(
-        items.select("item_id", F.lit(base).alias("s")), step, "item_id", tol, max_steps, steps_per_checkpoint
+        items.select("item_id", F.lit(base).alias("s")),
+        step,
+        "item_id",
+        tol,
+        max_steps,
+        steps_per_checkpoint,
+        checkpoints_per_check=5,
     )
     total = s.select(F.sum("s")).scalar()
     return s.select("item_id", (F.col("s") / total).alias("pagerank"))
