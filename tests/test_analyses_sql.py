@@ -42,6 +42,8 @@ ANALYSES = [
     "resent_files",
     "order_anomalies",
     "check_numeric_range",
+    "item_price_history",
+    "number_order_lines",
 ]
 
 

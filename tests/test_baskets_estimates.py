@@ -129,3 +129,32 @@ def test_pair_counts_do_not_depend_on_the_large_basket_cut(spark, sf001, large):
     want = {tuple(r) for r in co_purchase_counts(baskets, 2, large_basket_items=10**9).collect()}
     got = {tuple(r) for r in co_purchase_counts(baskets, 2, large_basket_items=large).collect()}
     assert got == want and want
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_distinct_user_estimates_meet_their_bound(spark, which, request):
+    folder = request.getfixturevalue(which)
+    exact = defaultdict(set)
+    for r in brute.read_rows(f"{folder}/order_headers.parquet"):
+        if r["created_at"] is not None:
+            exact[(r["created_at"].date(), r["delivery_city"])].add(r["user_id"])
+    got = [(r["order_date"], r["city"], r["users_estimate"]) for r in jobs.approx_distinct_users_by_city_day(spark, folder).collect()]
+    assert len(got) == len({(d, c) for d, c, _ in got}) == len(exact)
+    for day, city, est in got:
+        n = len(exact[(day, city)] - {None})
+        assert abs(est - n) <= (2 if n < 35 else 0.06 * n), (day, city, est, n)
+
+
+def test_stratified_sample_is_reproducible_and_within_bounds(spark, sf01):
+    p = 0.05
+    first = jobs.stratified_order_sample(spark, sf01, fraction=p, seed=11)
+    again = jobs.stratified_order_sample(spark, sf01, fraction=p, seed=11)
+    rows = [tuple(r) for r in first.select("order_id", "city").collect()]
+    assert sorted(rows) == sorted(tuple(r) for r in again.select("order_id", "city").collect())
+    assert len(rows) == len({o for o, _ in rows})
+    heads = {r["order_id"]: r["delivery_city"] for r in brute.read_rows(f"{sf01}/order_headers.parquet")}
+    assert all(heads.get(o, object()) == c for o, c in rows)
+    per_city = Counter(heads.values())
+    kept = Counter(c for _, c in rows)
+    for city, n in per_city.items():
+        assert abs(kept[city] - p * n) <= 4 * math.sqrt(n * p * (1 - p)) + 1, city
