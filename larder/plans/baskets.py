@@ -10,7 +10,8 @@ baskets are not expanded: their share of a pair's count is joined onto
 the candidate pairs instead (see ``co_purchase_counts``).
 
 Frequent item sets of any size use Spark ML's parallel FP-growth, which
-shards the conditional trees by item across tasks; association rules are
+shards the conditional trees by item across tasks; baskets reach it as
+arrays of their frequent items only; association rules are
 then derived from the item sets with joins on the (sorted) item arrays.
 """
 
@@ -118,16 +119,30 @@ def frequent_itemsets(order_lines: DataFrame, min_support: float = DEFAULT_MIN_S
     checkpointed, since rules and reports read it more than once.
     """
     spark = order_lines.sparkSession
-    baskets = basket_rows(order_lines).groupBy("order_id").agg(F.collect_list("item_id").alias("items"))
-    n_baskets = baskets.count()
+    empty = spark.createDataFrame([], "items array<bigint>, size int, orders bigint, support double")
+    rows = basket_rows(order_lines)
+    n_baskets = rows.select(F.count_distinct("order_id")).first()[0]
     if n_baskets == 0:
-        return spark.createDataFrame([], "items array<bigint>, size int, orders bigint, support double")
+        return empty
     t = support_threshold(min_support, n_baskets)
-    # FP-growth keeps sets with count >= ceil(minSupport * n); half a basket
-    # below t makes that ceiling exactly t.
+    # An item in fewer than t baskets is in no frequent set.  Dropping such
+    # items before the arrays are built bounds every basket array by the
+    # frequent items it holds, and baskets left empty are not shipped at all.
+    frequent = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= t)
+    baskets = (
+        rows.join(frequent.select("item_id"), "item_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.collect_list("item_id").alias("items"))
+    )
+    n_kept = baskets.count()
+    if n_kept == 0:
+        return empty
+    # FP-growth keeps sets with count >= ceil(minSupport * rows it is given);
+    # half a basket below t makes that ceiling exactly t.  Support stays a
+    # share of all baskets.
     model = FPGrowth(
         itemsCol="items",
-        minSupport=(t - 0.5) / n_baskets,
+        minSupport=(t - 0.5) / n_kept,
         minConfidence=1.0,
         numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
     ).fit(baskets)
