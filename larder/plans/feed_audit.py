@@ -185,7 +185,7 @@ def shared_phone_users(app_users: DataFrame, feed: DataFrame) -> DataFrame:
         feed.where(F.col("user_id").isNotNull() & F.col("user_phone").isNotNull()).select("user_id", "user_phone")
     )
     pairs = phones.select(phone_digits(F.col("user_phone")).alias("phone_digits"), "user_id").where(
-        F.col("phone_digits") != ""
+        (F.col("phone_digits") != "") & F.col("user_id").isNotNull()
     ).distinct()
     out = pairs.groupBy("phone_digits").agg(
         F.count(F.lit(1)).alias("users"), F.sort_array(F.collect_list("user_id")).alias("user_ids")
