@@ -13,7 +13,9 @@ shingles reaches 0.75. No linked pair is missed, by a pigeonhole argument:
 * Sets of a few shingles differ in one at most, and are indexed whole and
   with each single shingle left out.
 
-Sets that meet are then brought together in groups and compared exactly.
+Sets that meet are brought together in groups, first as small bitmaps of their
+shingles, which show most of them to be unlike all others there. Texts of the
+rest are then compared exactly.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ class Bands:
 
     def __init__(self, threshold: float) -> None:
         exact = Fraction(threshold).limit_denominator(1000)
+        if not 0.5 <= exact <= 1:
+            raise ValueError("the similarity threshold must lie between 0.5 and 1")
         self.num, self.den = exact.numerator, exact.denominator
         whole = 1
         while self.differ(whole + 1, whole + 1) <= 2 and self.differ(whole, whole + 1) <= 1:
@@ -100,7 +104,20 @@ def set_keys(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-PROFILE = "doc_id long, n_shingles long, set_key long, band int, fits int, common array<int>, seen array<int>"
+def set_maps(sets: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A bitmap of each set's hashes, of two to four bits per shingle and 64 at least."""
+    width = 1 << np.maximum(6, np.ceil(np.log2(2 * np.diff(bounds) + 1)).astype(np.int64))
+    ends = np.concatenate([[0], np.cumsum(width)])
+    bits = np.zeros(ends[-1], dtype=np.uint8)
+    place = (sets & np.repeat(width - 1, np.diff(bounds)).astype(np.uint64)).astype(np.int64)
+    bits[place + np.repeat(ends[:-1], np.diff(bounds))] = 1
+    packed, ends = np.packbits(bits).tobytes(), ends // 8
+    return [packed[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+
+PROFILE = (
+    "doc_id long, n_shingles long, set_key long, band int, fits int, map binary, common array<int>, seen array<int>"
+)
 
 
 def _profile(bands: Bands, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -133,7 +150,7 @@ def _profile(bands: Bands, width: int) -> Callable[[Iterator[pa.RecordBatch]], I
                         else:
                             enough = True
                         fits |= np.where(enough | ~inside, 1 << (shift + k), 0).astype(np.int32)
-                rows.append((part.column("doc_id"), sizes, set_keys(sets, bounds), own, fits))
+                rows.append((part.column("doc_id"), sizes, set_keys(sets, bounds), own, fits, set_maps(sets, bounds)))
                 seen.append(sets)
             shingles, counts = np.unique(np.concatenate(seen), return_counts=True)
             often = counts >= max(2, len(batch) // 1000)
@@ -144,10 +161,11 @@ def _profile(bands: Bands, width: int) -> Callable[[Iterator[pa.RecordBatch]], I
                     pa.concat_arrays([r[0] for r in rows]).cast(pa.int64()),
                     *(pa.array(np.concatenate([r[k] for r in rows])) for k in (1, 2)),
                     *(pa.array(np.concatenate([r[k] for r in rows]).astype(np.int32)) for k in (3, 4)),
+                    pa.array([m for r in rows for m in r[5]], pa.binary()),
                     pa.array([spots, *rest], pa.list_(pa.int32())),
                     pa.array([counts[often].astype(np.int32), *rest], pa.list_(pa.int32())),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "band", "fits", "common", "seen"],
+                names=["doc_id", "n_shingles", "set_key", "band", "fits", "map", "common", "seen"],
             )
 
     return run
@@ -268,6 +286,51 @@ def links(ids: np.ndarray, sets: np.ndarray, bounds: np.ndarray, bands: Bands) -
     return found
 
 
+def may_link(sizes: np.ndarray, maps: list[bytes], bands: Bands) -> np.ndarray:
+    """Which sets may link with another, going by their bitmaps.
+
+    Each bit that only one of two sets has stands for a shingle that the other lacks.
+    A wider map is folded, as it is a power of two times as long.
+    """
+    possible = np.zeros(len(sizes), dtype=bool)
+    lengths = np.array([len(m) for m in maps])
+    for length in np.unique(lengths):
+        near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        near = near[np.argsort(sizes[near], kind="stable")]
+        if len(near) < 2:
+            continue
+        size = sizes[near]
+        table = np.zeros((len(near), length // 8), dtype=np.uint64)
+        for row, k in enumerate(near):
+            for half in range(lengths[k] // length):
+                table[row] |= np.frombuffer(maps[k], np.uint64, length // 8, half * length)
+        for row in np.flatnonzero(lengths[near] == length):
+            end = np.searchsorted(size * bands.num, size[row] * bands.den, side="right")
+            others = table[row + 1 : end]
+            if len(others):
+                alone = np.bitwise_count(table[row] & ~others).sum(axis=1, dtype=np.int64)
+                other = np.bitwise_count(others & ~table[row]).sum(axis=1, dtype=np.int64)
+                shared = np.minimum(size[row] - alone, size[row + 1 : end] - other)
+                close = np.flatnonzero(shared * bands.den >= (size[row] + size[row + 1 : end] - shared) * bands.num)
+                possible[near[row + 1 + close]] = True
+                possible[near[row]] |= len(close) > 0
+    return possible
+
+
+def _prune(bands: Bands) -> Callable[[pa.Table], pa.Table]:
+    """Keep the rows (bin, grp, doc_id, n, map) that may link with another of their group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("grp")
+        groups, sizes, maps = table["grp"].to_numpy(), table["n"].to_numpy(), table["map"].to_pylist()
+        starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+        ends = [*starts[1:], len(groups)]
+        kept = [may_link(sizes[a:b], maps[a:b], bands) for a, b in zip(starts, ends, strict=True)]
+        return table.select(["bin", "grp", "doc_id"]).filter(pa.array(np.concatenate(kept)))
+
+    return run
+
+
 def _compare(bands: Bands, width: int) -> Callable[[pa.Table], pa.Table]:
     """Links (a, b) among the texts of each group in a table of (grp, doc_id, text)."""
 
@@ -322,15 +385,15 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     met = met.mapInArrow(_gather, "leader long, set_key long").distinct().checkpoint()
 
     firsts = profile.where("set_key <> 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n")
+        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.max("map").alias("map")
     )
     members = met.union(met.select("leader", F.col("leader").alias("set_key")).distinct())
-    members = members.join(firsts, "set_key").select(F.col("leader").alias("grp"), F.col("first_id").alias("doc_id"), "n")
+    members = members.join(firsts, "set_key").select(F.col("leader").alias("grp"), F.col("first_id").alias("doc_id"), "n", "map")
     members = members.checkpoint()
     edges = _edges(texts, members, bands, width)
     groups = connected_components(edges)
 
-    named = profile.select("doc_id", "n_shingles", "set_key").join(firsts.drop("n"), "set_key", "left")
+    named = profile.select("doc_id", "n_shingles", "set_key").join(firsts.select("set_key", "first_id"), "set_key", "left")
     named = named.join(groups, F.col("first_id") == F.col("node"), "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
 
@@ -345,6 +408,8 @@ def _edges(texts: DataFrame, members: DataFrame, bands: Bands, width: int) -> Da
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.select(
         "doc_id",
+        "n",
+        "map",
         F.when(F.col("blocks") == 1, F.col("grp"))
         .otherwise(F.xxhash64("grp", F.least("block", "other"), F.greatest("block", "other")))
         .alias("grp"),
@@ -352,5 +417,5 @@ def _edges(texts: DataFrame, members: DataFrame, bands: Bands, width: int) -> Da
         .otherwise(F.xxhash64("grp", F.least("block", "other"), F.greatest("block", "other")))
         .alias("bin"),
     )
-    placed = placed.join(texts, "doc_id")
-    return placed.groupBy("bin").applyInArrow(_compare(bands, width), "a long, b long")
+    placed = placed.groupBy("bin").applyInArrow(_prune(bands), "bin long, grp long, doc_id long").checkpoint()
+    return placed.join(texts, "doc_id").groupBy("bin").applyInArrow(_compare(bands, width), "a long, b long")
