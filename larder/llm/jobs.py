@@ -10,7 +10,9 @@ from larder.llm.embeddings import near_duplicate_vectors
 from larder.llm.jaccard import near_duplicates
 from larder.llm.language_model import score_texts
 from larder.llm.languages import fit_languages, predict_languages
+from larder.llm.licenses import find_licenses
 from larder.llm.mixing import mix_plan
+from larder.llm.pages import extract_main_text
 from larder.llm.sharding import shard_documents
 
 
@@ -18,6 +20,16 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document's whole text is, and those that its lines declare."""
+    return find_licenses(_read(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(_read(spark, data_dir, "pages"))
+
+
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, in any order of its passages."""
     return find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
