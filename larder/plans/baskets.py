@@ -5,9 +5,8 @@ self-join of the basket rows on ``order_id``: each order emits the pairs
 of its own items, and the following ``groupBy`` combines them map-side
 before the shuffle.  Items below the count threshold are removed before
 the join (a pair is never more frequent than either of its items), which
-bounds the pairs an order can emit by the frequent items it holds.  Large
-baskets are not expanded: their share of a pair's count is joined onto
-the candidate pairs instead (see ``co_purchase_counts``).
+bounds the pairs an order can emit by the frequent items it holds.  The
+pairs of a large order are formed in several tasks (see ``_pairs_within``).
 
 Frequent item sets of any size use Spark ML's parallel FP-growth, which
 shards the conditional trees by item across tasks; baskets reach it as
@@ -28,8 +27,8 @@ from larder.sources.storage import ensure_checkpoint_dir
 DEFAULT_MIN_ORDERS = 5
 DEFAULT_MIN_SUPPORT = 0.002
 DEFAULT_MIN_CONFIDENCE = 0.1
-# Baskets with more frequent items than this are never expanded into all their pairs.
-LARGE_BASKET_ITEMS = 500
+# Items of one order that a task pairs with the order's others.
+PART_ITEMS = 256
 
 
 def basket_rows(order_lines: DataFrame) -> DataFrame:
@@ -42,57 +41,35 @@ def basket_rows(order_lines: DataFrame) -> DataFrame:
 
 
 def _pairs_within(rows: DataFrame) -> DataFrame:
-    """(item_a < item_b, count) over every basket of ``rows``: a self-join on ``order_id``."""
-    left = rows.select("order_id", F.col("item_id").alias("item_a"))
-    right = rows.select("order_id", F.col("item_id").alias("item_b"))
+    """(item_a < item_b, count) over every basket of ``rows``: a self-join on ``order_id``.
+
+    An order's items are dealt into parts of about ``PART_ITEMS``, and each part
+    meets all items of the order under a join key of its own, so a very large
+    order is spread over many tasks.
+    """
+    parts = rows.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / PART_ITEMS).alias("_parts"))
+    dealt = rows.join(parts, "order_id")
+    left = dealt.select("order_id", F.col("item_id").alias("item_a"), F.pmod(F.xxhash64("item_id"), "_parts").alias("_part"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
+    right = dealt.select("order_id", F.col("item_id").alias("item_b"), every_part.alias("_part"))
     return (
-        left.join(right, "order_id")
+        left.join(right, ["order_id", "_part"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
 
 
-def co_purchase_counts(
-    baskets: DataFrame, min_orders: int = 1, large_basket_items: int = LARGE_BASKET_ITEMS
-) -> DataFrame:
+def co_purchase_counts(baskets: DataFrame, min_orders: int = 1) -> DataFrame:
     """Unordered pairs ``item_a < item_b`` with the number of baskets holding both.
 
     ``baskets`` has one row per (order_id, item_id).  Pairs found in fewer
     than ``min_orders`` baskets are dropped.
-
-    Baskets holding more than ``large_basket_items`` (frequent) items are
-    never expanded into all their pairs.  A pair's count is its count in
-    the small baskets plus its count in the large ones; the latter is
-    looked up per candidate pair by joining the large baskets' rows on
-    each of the two items.  Pairs that occur in no small basket can only
-    reach ``min_orders`` through that many large baskets, so only items
-    found in at least ``min_orders`` large baskets are paired there: one
-    huge order on its own forms no pairs at all.
     """
     if min_orders > 1:
         frequent = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
         baskets = baskets.join(frequent.select("item_id"), "item_id", "left_semi")
-    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    tagged = baskets.join(sizes, "order_id")
-    small = tagged.where(F.col("_k") <= large_basket_items).select("order_id", "item_id")
-    large = tagged.where(F.col("_k") > large_basket_items).select("order_id", "item_id")
-    small_pairs = _pairs_within(small)
-    in_large = (
-        small_pairs.select("item_a", "item_b")
-        .join(large.select("order_id", F.col("item_id").alias("item_a")), "item_a")
-        .join(large.select("order_id", F.col("item_id").alias("item_b")), ["order_id", "item_b"], "left_semi")
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("_large"))
-    )
-    seen = small_pairs.join(in_large, ["item_a", "item_b"], "left").select(
-        "item_a", "item_b", (F.col("orders") + F.coalesce("_large", F.lit(0))).alias("orders")
-    )
-    if min_orders > 1:
-        hot = large.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
-        large = large.join(hot.select("item_id"), "item_id", "left_semi")
-    only_large = _pairs_within(large).join(small_pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_anti")
-    pairs = seen.unionByName(only_large)
+    pairs = _pairs_within(baskets)
     if min_orders > 1:
         pairs = pairs.where(F.col("orders") >= min_orders)
     return pairs

@@ -121,14 +121,21 @@ def test_heavy_hitters_meet_their_bounds(spark, which, request):
     assert all(abs(est - exact[i]) <= 0.001 * n for i, est in got.items())
 
 
-@pytest.mark.parametrize("large", [1, 3, 8])
-def test_pair_counts_do_not_depend_on_the_large_basket_cut(spark, sf001, large):
-    from larder.plans.baskets import basket_rows, co_purchase_counts
-
-    baskets = basket_rows(spark.read.parquet(f"{sf001}/order_lines.parquet"))
-    want = {tuple(r) for r in co_purchase_counts(baskets, 2, large_basket_items=10**9).collect()}
-    got = {tuple(r) for r in co_purchase_counts(baskets, 2, large_basket_items=large).collect()}
-    assert got == want and want
+def test_pairs_of_very_large_orders_match_plain_counts(spark, monkeypatch):
+    from collections import Counter
+    from itertools import combinations
+
+    from larder.plans.baskets import co_purchase_counts
+
+    monkeypatch.setattr("larder.plans.baskets.PART_ITEMS", 40)
+    orders = {1: range(400), 2: range(100, 350), 3: range(0, 300, 2), 4: [5, 7], 5: [7], 6: range(250, 420)}
+    rows = [(order, item) for order, items in orders.items() for item in items]
+    want = Counter(pair for items in orders.values() for pair in combinations(sorted(items), 2))
+    for least in (1, 2):
+        got = co_purchase_counts(spark.createDataFrame(rows, "order_id long, item_id long"), least).collect()
+        assert {(r.item_a, r.item_b): r.orders for r in got} == {p: n for p, n in want.items() if n >= least}
+        assert len(got) == len({(r.item_a, r.item_b) for r in got})
+
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
