@@ -9,17 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder import jobs
+from tests.conftest import data_root
 
 FIRST_DAY = dt.date(2026, 3, 23)
 
 
-def test_demand_forecast_beats_same_weekday_last_week(spark, sf01):
-    forecast = jobs.store_demand_forecast(spark, sf01)
-    shops = spark.read.parquet(f"{sf01}/shops.parquet").select("store_id").distinct().count()
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_demand_forecast_beats_same_weekday_last_week(spark, folder):
+    data_dir = str(data_root() / folder)
+    forecast = jobs.store_demand_forecast(spark, data_dir)
+    shops = spark.read.parquet(f"{data_dir}/shops.parquet").select("store_id").distinct().count()
     assert forecast.count() == 7 * shops
     assert forecast.where(F.col("forecast") < 0).count() == 0
     counts = (
-        jobs.load_order_headers(spark, sf01)
+        jobs.load_order_headers(spark, data_dir)
         .groupBy("store_id", F.to_date("created_at").alias("day"))
         .agg(F.count(F.lit(1)).cast("double").alias("n"))
     )
@@ -35,7 +38,7 @@ def test_demand_forecast_beats_same_weekday_last_week(spark, sf01):
         .agg(F.sum("err"), F.sum("base_err"))
         .first()
     )
-    assert scored[0] <= scored[1]
+    assert scored[0] <= scored[1], (scored[0], scored[1])
 
 
 def test_cancellation_risk_is_no_worse_than_the_base_rate(spark, sf01):
