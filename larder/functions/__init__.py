@@ -15,7 +15,7 @@ from larder.functions.text import (
     split_store_address,
     strip_whitespace,
 )
-from larder.functions.timefns import calendar_parts, hours_between, minutes_between, truncate_to_seconds
+from larder.functions.timefns import calendar_parts, hours_between, minutes_between, seconds_between, truncate_to_seconds, wall_clock
 
 __all__ = [
     "apply_order_discount",
@@ -26,6 +26,8 @@ __all__ = [
     "fulfilled_quantity",
     "hours_between",
     "minutes_between",
+    "seconds_between",
+    "wall_clock",
     "money_sum",
     "outside_int32",
     "phone_digits",

@@ -6,6 +6,8 @@ so results do not move across daylight-saving changes.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,17 +26,28 @@ def truncate_to_seconds(col: Column, dtype: T.DataType | None = None) -> Column:
     )
 
 
-def minutes_between(later: Column, earlier: Column) -> Column:
-    """(later - earlier) in minutes as a double; NULL if either end is NULL.
+def wall_clock(value: _dt.datetime) -> Column:
+    """A constant time without a zone; ``F.lit`` would read it in the session's."""
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """(later - earlier) in seconds, to the microsecond; NULL if either end is NULL.
 
-    ``timestamp_diff`` on zoneless values counts wall-clock microseconds.
+    Zoneless values are subtracted as they are. ``timestamp_diff`` would take
+    them through the session zone and lose or gain an hour at clock changes.
     """
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(60_000_000.0)
+    return (later - earlier).cast("interval second").cast("decimal(18,6)")
+
+
+def minutes_between(later: Column, earlier: Column) -> Column:
+    """(later - earlier) in minutes as a double."""
+    return seconds_between(later, earlier).cast("double") / 60
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in hours as a double."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3_600_000_000.0)
+    return seconds_between(later, earlier).cast("double") / 3600
 
 
 def calendar_parts(ts: Column, prefix: str) -> list[Column]:

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.timefns import wall_clock
 from larder.operators import checks as C
 from larder.operators import load as L
 from larder.plans import baskets as BK
@@ -33,7 +34,7 @@ from larder.sources import jdbc as JD
 from larder.sources.core import Core, publish_core, read_core, read_table
 from larder.sources.feed import read_feed_table
 from larder.sources.feed import typed_feed as _typed_feed
-from larder.sources.storage import new_run_dir, publish_table
+from larder.sources.storage import new_run_dir, publish_table, tables_dir
 from larder.tables import SRC_FILE
 
 
@@ -126,27 +127,27 @@ def core_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the orders mart from the given core tables and publish it."""
+    """Rebuild the orders mart from the given core tables and replace the current one."""
     mart = orders_mart_over_given(spark, data_dir)
-    return publish_table(mart, f"{new_run_dir(spark, 'marts')}/mart_orders")
+    return publish_table(mart, f"{tables_dir(spark, data_dir)}/mart_orders")
 
 
 def build_items_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the items mart from the given core tables and publish it."""
+    """Rebuild the items mart from the given core tables and replace the current one."""
     mart = items_mart_over_given(spark, data_dir)
-    return publish_table(mart, f"{new_run_dir(spark, 'marts')}/mart_items")
+    return publish_table(mart, f"{tables_dir(spark, data_dir)}/mart_items")
 
 
 def orders_mart_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: load the feed, publish the core tables, then the orders mart."""
-    run = new_run_dir(spark, "daily")
+    run = f"{tables_dir(spark, data_dir)}/daily"
     tables = publish_core(L.load_feed(feed(spark, data_dir), core(spark, data_dir)), f"{run}/core")
     return publish_table(_orders_mart_of(tables), f"{run}/mart_orders")
 
 
 def items_mart_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, publish the core tables, then the items mart."""
-    run = new_run_dir(spark, "daily")
+    run = f"{tables_dir(spark, data_dir)}/daily"
     tables = publish_core(L.load_feed(feed(spark, data_dir), core(spark, data_dir)), f"{run}/core")
     return publish_table(_items_mart_of(tables), f"{run}/mart_items")
 
@@ -362,7 +363,7 @@ def cascade_delete_orders(spark: SparkSession, data_dir: str, order_ids: DataFra
     """Delete orders (default: canceled before 2026-03-10) with their children; count what remains."""
     tables = read_core(spark, data_dir, ["order_headers", "courier_assignments", "order_lines"])
     if order_ids is None:
-        order_ids = tables["order_headers"].where(F.col("canceled_at") < F.lit(CASCADE_CANCELED_BEFORE)).select("order_id")
+        order_ids = tables["order_headers"].where(F.col("canceled_at") < wall_clock(CASCADE_CANCELED_BEFORE)).select("order_id")
     remaining = C.cascade_delete(tables, order_ids)
     run = new_run_dir(spark, "cascade")
     written = {n: publish_table(remaining[n], f"{run}/{n}") for n in tables}
@@ -408,32 +409,35 @@ def load_valid_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- streams ----------------------------------------------------------------
+#
+# ``root`` is the folder that holds a stream's state; a second call with the
+# same one goes on where the first ended. Without it a call starts afresh.
 
 
 def _feed_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/feed_rows.parquet"
 
 
-def stream_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the feed as a stream of arriving files; core row counts after the last file."""
-    return FS.stream_load_feed(spark, _feed_path(data_dir), core(spark, data_dir), new_run_dir(spark, "stream-load"))
+    return FS.stream_load_feed(spark, _feed_path(data_dir), core(spark, data_dir), root or new_run_dir(spark, "stream-load"))
 
 
-def stream_orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orders_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the orders mart current while the feed streams in."""
-    return FS.stream_orders_mart(spark, _feed_path(data_dir), core(spark, data_dir), new_run_dir(spark, "stream-mart"))
+    return FS.stream_orders_mart(spark, _feed_path(data_dir), core(spark, data_dir), root or new_run_dir(spark, "stream-mart"))
 
 
-def stream_hourly_city_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FS.stream_hourly_city_orders(spark, _feed_path(data_dir), new_run_dir(spark, "stream-hourly"))
+def stream_hourly_city_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return FS.stream_hourly_city_orders(spark, _feed_path(data_dir), root or new_run_dir(spark, "stream-hourly"))
 
 
-def stream_late_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SAL.stream_late_cancellations(spark, _feed_path(data_dir), new_run_dir(spark, "stream-alerts"))
+def stream_late_cancellations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return SAL.stream_late_cancellations(spark, _feed_path(data_dir), root or new_run_dir(spark, "stream-alerts"))
 
 
-def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SAL.stream_dedup_feed(spark, _feed_path(data_dir), new_run_dir(spark, "stream-dedup"))
+def stream_dedup_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return SAL.stream_dedup_feed(spark, _feed_path(data_dir), root or new_run_dir(spark, "stream-dedup"))
 
 
 def approx_distinct_users_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:

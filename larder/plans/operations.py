@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.money import discounted_price, fulfilled_quantity, money_sum
 from larder.functions.text import canonical_city
-from larder.functions.timefns import minutes_between
+from larder.functions.timefns import minutes_between, seconds_between
 from larder.plans.marts import SERVICE_ERROR_REASONS, order_has_replacements
 from larder.operators.ordering import rank_within
 
@@ -256,8 +256,9 @@ def courier_shifts(courier_assignments: DataFrame, gap_micros: int = SHIFT_GAP_M
         "driver_id", "delivered_at", F.col("delivered_at").cast("date").alias("_day")
     )
     w_day = Window.partitionBy("driver_id", "_day").orderBy("delivered_at")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("delivered_at").over(w_day), F.col("delivered_at"))
-    local = d.withColumn("_start", F.coalesce((gap > gap_micros).cast("int"), F.lit(0))).withColumn(
+    longest = F.lit(gap_micros) / 1_000_000
+    gap = seconds_between(F.col("delivered_at"), F.lag("delivered_at").over(w_day))
+    local = d.withColumn("_start", F.coalesce((gap > longest).cast("int"), F.lit(0))).withColumn(
         "_local", F.sum("_start").over(w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     days = local.groupBy("driver_id", "_day").agg(
@@ -268,7 +269,7 @@ def courier_shifts(courier_assignments: DataFrame, gap_micros: int = SHIFT_GAP_M
     w_courier = Window.partitionBy("driver_id").orderBy("_day")
     prev_last = F.lag("_last").over(w_courier)
     opens = F.when(
-        prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > gap_micros), 1
+        prev_last.isNull() | (seconds_between(F.col("_first"), prev_last) > longest), 1
     ).otherwise(0)
     days = days.withColumn("_opens", opens).withColumn(
         "_before",

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/larder/{label}-{_stamp()}"
 
 
+def tables_dir(spark: SparkSession, data_dir: str) -> str:
+    """The lasting folder of the tables that jobs build from one data folder."""
+    name = data_dir.rstrip("/").rsplit("/", 1)[-1]
+    return f"{shared_dir(spark)}/larder/tables/{name}-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

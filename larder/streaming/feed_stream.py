@@ -1,12 +1,13 @@
 """Structured Streaming over arriving export files.
 
 Export files land in a folder (or one table holding many files) and are
-read with Spark's file stream.  Each micro-batch holds whole files; a
-``foreachBatch`` handler applies the batch's new files in path order and
-commits them through the manifest of ``larder.plans.resumable``.  The
-manifest, not the stream's own checkpoint, decides which files are done,
-so a batch replayed after a stop skips the files it already committed and
-no file is ever applied twice.
+read with Spark's file stream.  Each micro-batch is stored as it arrives,
+since it may hold only part of an export file.  Once the stream has taken
+in all that is available, the stored rows of all new files are applied in
+path order, in one step that commits through the manifest of
+``larder.plans.resumable``.  A run that stops half way leaves its rows
+stored, and the next run on the same folder goes on from there.  Rows that
+arrive for a file already applied, or for one before it, raise an error.
 
 Per-file semantics that Spark's built-in watermark cannot express (a
 watermark that moves between files of one micro-batch) are computed
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import split_delivery_address
+from larder.functions.timefns import wall_clock
 from larder.operators.load import load_feed, table_row_counts
 from larder.plans.changes import incremental_orders_mart
 from larder.plans.marts import mart_orders
@@ -34,6 +36,7 @@ from larder.tables import SRC_FILE, SRC_ROW
 # A handler gets the session, the batch's new files (typed or raw rows),
 # their names in path order and the committed state, and writes its tables
 # below the step folder it is given.
+PART = "_part"
 Handler = Callable[[DataFrame, list[str], LoadState, str], None]
 
 
@@ -52,25 +55,32 @@ def feed_source(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 
 def run_file_stream(spark: SparkSession, source: DataFrame, root: str, handler: Handler) -> LoadState:
-    """Drive ``source`` to the end of the available files, one committed step per batch."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state = committed_state(spark, root)
-        done = set(state.applied)
-        files = sorted(r[0] for r in batch.select(SRC_FILE).distinct().collect() if r[0] not in done)
-        if not files:
-            return
-        rows = batch.where(F.col(SRC_FILE).isin(files))
-        commit_step(spark, root, files, lambda step_dir: handler(rows, files, state, step_dir))
-
+    """Take in all that ``source`` has, then apply the new files in one committed step."""
+    landed = f"{root}/landed"
     query = (
-        source.writeStream.foreachBatch(on_batch)
+        source.writeStream.format("parquet")
+        .option("path", landed)
         .option("checkpointLocation", f"{root}/_stream_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return committed_state(spark, root)
+    state = committed_state(spark, root)
+    # Each part is one file that the stream has written and never changes.
+    parts = spark.read.schema(source.schema).parquet(landed).withColumn(PART, F.input_file_name())
+    if state.core_dir is not None:
+        parts = parts.join(read_published(spark, f"{state.core_dir}/applied_parts"), PART, "left_anti")
+    rows = publish_table(parts, f"{root}/arrived")
+    files = sorted(r[0] for r in rows.select(SRC_FILE).distinct().collect())
+
+    def write(step_dir: str) -> None:
+        handler(rows.drop(PART), files, state, step_dir)
+        done = rows.select(PART).distinct()
+        if state.core_dir is not None:
+            done = done.union(read_published(spark, f"{state.core_dir}/applied_parts"))
+        publish_table(done, f"{step_dir}/applied_parts")
+
+    return commit_step(spark, root, files, write)
 
 
 # --- keeping the core tables current -------------------------------------------
@@ -174,7 +184,7 @@ def hourly_handler(spark: SparkSession, root: str) -> Handler:
         if watermark is None:
             done = F.lit(False)
         else:
-            done = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) <= F.lit(watermark)
+            done = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) <= wall_clock(watermark)
         newly_closed = merged.where(done).groupBy("window_start", "city").agg(F.count(F.lit(1)).alias("orders"))
         publish_table(merged.where(~done), f"{step_dir}/open_windows")
         publish_table(closed.unionByName(newly_closed), f"{step_dir}/closed_windows")

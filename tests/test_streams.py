@@ -48,3 +48,36 @@ def test_stream_dedup_passes_the_first_row_of_each_content(spark, which, request
     got = jobs.stream_dedup_feed(spark, folder).select("src_file", F.col("src_row").cast("long")).collect()
     assert len(got) == len(want)
     assert {tuple(r) for r in got} == want
+
+
+def test_stream_keeps_files_that_arrive_in_parts_and_resumes(spark, sf001, tmp_path):
+    """The feed spread over parts, one per trigger; then more files and a second call on the same folder."""
+    from larder.streaming import feed_stream
+
+    feed = jobs.raw_feed(spark, sf001)
+    cut = sorted(r[0] for r in feed.select("src_file").distinct().collect())[20]
+    arriving, root = str(tmp_path / "arriving"), str(tmp_path / "state")
+    counts = []
+    for part in (F.col("src_file") < cut, F.col("src_file") >= cut):
+        rows = feed.where(part).repartition(3, F.rand(1))
+        rows.write.mode("append").parquet(arriving)
+        base = jobs.core(spark, sf001)
+        found = feed_stream.stream_load_feed(spark, arriving, base, root, files_per_trigger=1)
+        counts.append({r.table_name: r.row_count for r in found.collect()})
+    assert counts[0] != counts[1]
+    assert counts[1] == {r.table_name: r.row_count for r in jobs.load_core_from_feed(spark, sf001).collect()}
+    again = feed_stream.stream_load_feed(spark, arriving, jobs.core(spark, sf001), root)
+    assert {r.table_name: r.row_count for r in again.collect()} == counts[1]
+
+
+def test_rows_for_an_applied_file_are_an_error(spark, sf001, tmp_path):
+    from larder.streaming import feed_stream
+
+    feed, arriving, root = jobs.raw_feed(spark, sf001), str(tmp_path / "arriving"), str(tmp_path / "state")
+    for _ in range(2):
+        feed.limit(50).coalesce(1).write.mode("append").parquet(arriving)
+        if _:
+            with pytest.raises(ValueError, match="not after the last applied"):
+                feed_stream.stream_load_feed(spark, arriving, jobs.core(spark, sf001), root)
+        else:
+            feed_stream.stream_load_feed(spark, arriving, jobs.core(spark, sf001), root)
