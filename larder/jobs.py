@@ -11,11 +11,12 @@ the new one is complete.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.timefns import wall_clock
+from larder.functions.timefns import calendar_parts, wall_clock
 from larder.operators import checks as C
 from larder.operators import load as L
 from larder.plans import baskets as BK
@@ -26,16 +27,17 @@ from larder.plans import graphs as G
 from larder.plans import marts as M
 from larder.plans import models as ML
 from larder.plans import operations as O
+from larder.plans import repricing as RP
 from larder.plans import sales as SA
 from larder.plans import validity as V
 from larder.streaming import alerts as SAL
 from larder.streaming import feed_stream as FS
 from larder.sources import jdbc as JD
-from larder.sources.core import Core, publish_core, read_core, read_table
-from larder.sources.feed import read_feed_table
+from larder.sources.core import Core, publish_core, read_core, read_published_core, read_table
+from larder.sources.feed import read_feed_table, scan_feed_files
 from larder.sources.feed import typed_feed as _typed_feed
-from larder.sources.storage import new_run_dir, publish_table, tables_dir
-from larder.tables import SRC_FILE
+from larder.sources.storage import create_table, insert_rows, new_run_dir, publish_table, read_published, tables_dir
+from larder.tables import CORE_TABLES, MART_TABLES, SRC_FILE
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +164,56 @@ def lazy_loaded_core(spark: SparkSession, data_dir: str) -> Core:
     return L.load_feed(feed(spark, data_dir), core(spark, data_dir))
 
 
+def nightly_run(spark: SparkSession, exports: str, root: str, core: Core | None = None) -> DataFrame:
+    """Load a folder of raw export files and rebuild both marts in their lasting place.
+
+    ``root`` holds the nine declared tables, created where absent; readers
+    find each under its own name there.  The files are applied to ``core``,
+    by default the tables that the last run left.  A run that fails before a
+    table is complete leaves that table's old rows current.  Returns each
+    table's row count and its number of NULL values.
+    """
+    specs = CORE_TABLES | MART_TABLES
+    for name, spec in specs.items():
+        create_table(spark, spec, f"{root}/{name}")
+    new_rows = scan_feed_files(spark, exports)
+    tables = publish_core(L.load_feed(new_rows, core or read_published_core(spark, root)), root)
+    publish_table(_orders_mart_of(tables), f"{root}/mart_orders")
+    publish_table(_items_mart_of(tables), f"{root}/mart_items")
+    return C.table_profile({name: read_published(spark, f"{root}/{name}") for name in specs})
+
+
+def register_new_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Enter the feed's new orders in the orders mart at once, with default measures until the next rebuild.
+
+    ``root`` is the mart's folder; without it a new one is made.  Orders that
+    the mart already holds keep their rows.
+    """
+    given = read_table(spark, data_dir, "order_headers").select("order_id")
+    new = load_order_headers(spark, data_dir).join(given, "order_id", "left_anti")
+    stores = load_shops(spark, data_dir).select("store_id", "store_name")
+    rows = new.join(stores, "store_id").select(
+        "order_id",
+        *calendar_parts(F.col("created_at"), "order"),
+        F.col("delivery_city").alias("city"),
+        "store_name",
+        "store_id",
+        "user_id",
+    )
+    mart = insert_rows(rows, MART_TABLES["mart_orders"], root or f"{new_run_dir(spark, 'register')}/mart_orders")
+    return mart.join(given, "order_id", "left_anti").select(*MART_TABLES["mart_orders"].columns)
+
+
+def restated_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store days already reported whose orders, revenue or profit change with the new exports."""
+    return RP.restated_store_days(orders_mart_over_given(spark, data_dir), _orders_mart_of(loaded_core(spark, data_dir)))
+
+
+def revenue_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's revenue at first recorded prices, and how far later price changes moved it."""
+    return RP.revenue_as_ordered(feed(spark, data_dir), core(spark, data_dir), loaded_core(spark, data_dir))
+
+
 # --- analyses over the marts ------------------------------------------------
 
 
@@ -271,6 +323,11 @@ def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.courier_shifts(*_t(spark, data_dir, "courier_assignments"))
 
 
+def peak_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most deliveries under way at one moment, per store and day."""
+    return O.peak_deliveries(*_t(spark, data_dir, "order_headers", "courier_assignments"))
+
+
 def replacement_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.replacement_pairs(*_t(spark, data_dir, "order_lines", "order_headers"))
 
@@ -338,11 +395,11 @@ def check_numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_core_not_null(lazy_loaded_core(spark, data_dir))
+    return C.check_core_not_null(loaded_core(spark, data_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_core_primary_keys(lazy_loaded_core(spark, data_dir))
+    return C.check_core_primary_keys(loaded_core(spark, data_dir))
 
 
 def check_line_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +409,7 @@ def check_line_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_core_foreign_keys(lazy_loaded_core(spark, data_dir))
+    return C.check_core_foreign_keys(loaded_core(spark, data_dir))
 
 
 # Orders canceled before this moment are the default set to delete.
@@ -374,6 +431,52 @@ def cascade_delete_orders(spark: SparkSession, data_dir: str, order_ids: DataFra
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+# Couriers without a delivery since this moment count as departed.
+DEPARTED_SINCE = _dt.datetime(2026, 3, 15, 21)
+DISCONTINUED_CATEGORY = "Household"
+
+
+def cascade_delete_items_couriers(
+    spark: SparkSession, data_dir: str, item_ids: DataFrame | None = None, driver_ids: DataFrame | None = None
+) -> DataFrame:
+    """Delete discontinued items and departed couriers with the rows that name them; count both sides.
+
+    The default items are those of the household category, the default
+    couriers those without a delivery since ``DEPARTED_SINCE``.
+    """
+    tables = read_core(spark, data_dir, ["catalog", "order_lines", "couriers", "courier_assignments"])
+    if item_ids is None:
+        item_ids = tables["catalog"].where(F.col("item_category") == DISCONTINUED_CATEGORY)
+    if driver_ids is None:
+        active = tables["courier_assignments"].where(F.col("delivered_at") >= wall_clock(DEPARTED_SINCE))
+        driver_ids = tables["couriers"].join(active.select("driver_id"), "driver_id", "left_anti")
+    remaining = C.cascade_delete_couriers(C.cascade_delete_items(tables, item_ids), driver_ids)
+    run = new_run_dir(spark, "cascade")
+    written = {n: publish_table(remaining[n], f"{run}/{n}") for n in tables}
+    counts = [
+        rows.select(F.lit(n).alias("table_name"), F.lit(kept).alias("_kept"))
+        for n in tables
+        for kept, rows in ((False, tables[n]), (True, written[n]))
+    ]
+    left = F.count_if(F.col("_kept"))
+    return (
+        reduce(DataFrame.unionByName, counts)
+        .groupBy("table_name")
+        .agg((F.count_if(~F.col("_kept")) - left).alias("deleted_rows"), left.alias("remaining_rows"))
+    )
+
+
+def check_mart_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart values too large for their declared type, and how close the largest comes."""
+    t = read_core(spark, data_dir, ["order_headers", "order_lines", "catalog", "courier_assignments", "shops"])
+    orders = M.exact_orders(t["order_headers"], t["order_lines"], t["catalog"], t["courier_assignments"], t["shops"])
+    items = M.exact_items(t["order_lines"], t["order_headers"], t["catalog"], t["shops"])
+    checked = ["turnover", "revenue", "expenses", "profit"]
+    return C.check_declared_range(orders.select(*checked), MART_TABLES["mart_orders"]).unionByName(
+        C.check_declared_range(items, MART_TABLES["mart_items"])
+    )
+
+
 def core_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     before = core(spark, data_dir)
     return CH.core_snapshot_diff(before, L.load_feed(feed(spark, data_dir), before))
@@ -386,7 +489,8 @@ def incremental_orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = publish_table(_orders_mart_of(before), f"{run}/mart_orders")
     f = feed(spark, data_dir)
     after = publish_core(L.load_feed(f, before), f"{run}/core")
-    updated = CH.incremental_orders_mart(stored, f, before, after)
+    touched = publish_table(CH.touched_orders(f, before, after), f"{run}/touched")
+    updated = CH.incremental_orders_mart(stored, touched, after)
     return publish_table(updated, f"{run}/mart_orders")
 
 

@@ -8,12 +8,13 @@ here, over whole tables, as aggregations and anti joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.sources.core import Core
-from larder.tables import CORE_TABLE_NAMES, CORE_TABLES, LINE_NATURAL_KEY
+from larder.tables import CORE_TABLE_NAMES, CORE_TABLES, LINE_NATURAL_KEY, TableSpec
 
 
 def check_not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -33,6 +34,19 @@ def check_core_not_null(core: Core) -> DataFrame:
     return out
 
 
+def table_profile(tables: Core) -> DataFrame:
+    """(table_name, row_count, null_values) per table, NULLs counted over all columns."""
+    parts = []
+    for name, df in tables.items():
+        nulls = sum((F.col(c).isNull().cast("int") for c in df.columns), F.lit(0))
+        parts.append(
+            df.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_values")).select(
+                F.lit(name).alias("table_name"), "row_count", "null_values"
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def key_text(keys: Sequence[str]):
     """A key's values in decimal joined by '|', NULL written as empty."""
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
@@ -97,6 +111,30 @@ def check_core_foreign_keys(core: Core) -> DataFrame:
     return out
 
 
+def check_declared_range(exact: DataFrame, spec: TableSpec) -> DataFrame:
+    """How many values of each measure do not fit its declared type, and the largest one.
+
+    ``exact`` holds the table's rows with measures not yet cut to their
+    stored types; the measures are the columns with a declared default.  A
+    value that even 38 digits cannot hold is NULL there: it violates, and
+    leaves ``largest`` NULL.
+    """
+    measures = [f for f in spec.schema.fields if f.name in spec.defaults and f.name in exact.columns]
+    counts = exact.agg(
+        *[
+            F.struct(
+                F.count_if(F.col(f.name).try_cast(f.dataType).isNull()).alias("violations"),
+                F.when(F.count_if(F.col(f.name).isNull()) == 0, F.max(F.abs(F.col(f.name))))
+                .try_cast("decimal(38,2)")
+                .alias("largest"),
+            ).alias(f.name)
+            for f in measures
+        ]
+    )
+    rows = counts.unpivot([], [f.name for f in measures], "column_name", "_found")
+    return rows.select(F.lit(spec.name).alias("table_name"), "column_name", "_found.violations", "_found.largest")
+
+
 def cascade_delete(core: Core, order_ids: DataFrame) -> Core:
     """Delete orders and, by cascade, their courier rows and lines; other tables unchanged."""
     keys = order_ids.select("order_id").distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from larder.tables import CORE_TABLES, MART_ORDERS
 PARENTS = [("app_users", "user_id"), ("couriers", "driver_id"), ("shops", "store_id"), ("catalog", "item_id"), ("order_headers", "order_id")]
 
 
-def row_changes(before: DataFrame, after: DataFrame, key: str, table: str) -> DataFrame:
+def row_changes(
+    before: DataFrame, after: DataFrame, key: str, table: str, columns: list[str] | None = None
+) -> DataFrame:
     """(table_name, key_id, change) for keys inserted or updated between two versions.
 
-    Columns are compared NULL-safely; unchanged keys give no row and
+    ``columns`` (default: all) are compared NULL-safely; unchanged keys give no row and
     nothing is ever deleted by a load, so there is no 'delete'.
     """
-    cols = [c for c in CORE_TABLES[table].columns if c != key]
+    cols = columns or [c for c in CORE_TABLES[table].columns if c != key]
     b = before.select(F.col(key), *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_was"))
     rows = after.join(b, key, "left")
     same = None
@@ -41,30 +45,43 @@ def core_snapshot_diff(before: Core, after: Core) -> DataFrame:
     return out
 
 
+def changed_orders(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Orders whose rows differ between two versions of a table, repeated rows counted."""
+    rows = before.select(*columns, F.lit(-1).alias("_n")).unionByName(after.select(*columns, F.lit(1).alias("_n")))
+    return rows.groupBy(*columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0).select("order_id")
+
+
 def touched_orders(feed: DataFrame, before: Core, after: Core) -> DataFrame:
     """Orders whose mart row may change in a load of ``feed`` onto ``before``.
 
-    A load changes the header or children only of orders that appear in
-    the feed; beyond those, an order is touched when its store's row or the
-    catalog row of an item on its lines changed.  Parent changes are found
-    on the small shop and catalog tables, then semi-joined to the orders.
+    Only orders in the feed can have a changed header, lines or courier rows,
+    so just their rows are compared, old against new; an order that is resent
+    unchanged is not touched.  Beyond those, an order is touched when its
+    store's name or the price of an item on its lines changed, found on the
+    small shop and catalog tables.
     """
     in_feed = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    shop_changes = row_changes(before["shops"], after["shops"], "store_id", "shops").select(F.col("key_id").alias("store_id"))
-    by_store = after["order_headers"].select("order_id", "store_id").join(shop_changes, "store_id", "left_semi")
-    item_changes = row_changes(before["catalog"], after["catalog"], "item_id", "catalog").select(F.col("key_id").alias("item_id"))
-    by_item = after["order_lines"].select("order_id", "item_id").join(item_changes, "item_id", "left_semi")
-    return in_feed.unionByName(by_store.select("order_id")).unionByName(by_item.select("order_id")).distinct()
-
-
-def incremental_orders_mart(stored_mart: DataFrame, feed: DataFrame, before: Core, after: Core) -> DataFrame:
-    """The stored orders mart with the touched orders recomputed over ``after``.
+    parts = []
+    for table in ("order_headers", "order_lines", "courier_assignments"):
+        columns = [c for c in CORE_TABLES[table].columns if c != "line_no"]
+        old, new = (core[table].join(in_feed, "order_id", "left_semi") for core in (before, after))
+        parts.append(changed_orders(old, new, columns))
+    for parent, key, column, child in (
+        ("shops", "store_id", "store_name", "order_headers"),
+        ("catalog", "item_id", "item_price", "order_lines"),
+    ):
+        changes = row_changes(before[parent], after[parent], key, parent, [column]).select(F.col("key_id").alias(key))
+        parts.append(after[child].select("order_id", key).join(changes, key, "left_semi").select("order_id"))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def incremental_orders_mart(stored_mart: DataFrame, touched: DataFrame, after: Core) -> DataFrame:
+    """The stored orders mart with the ``touched`` orders recomputed over ``after``.
 
     Untouched rows are kept as stored; touched orders are rebuilt from the
     new core tables (restricted to those orders before the joins), and a
     touched order whose store is gone leaves the mart.
     """
-    touched = touched_orders(feed, before, after)
     kept = stored_mart.join(touched, "order_id", "left_anti")
 
     def restrict(df: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.money import (
+    WIDE,
     apply_order_discount,
     discounted_price,
     fulfilled_quantity,
@@ -36,7 +37,10 @@ from larder.functions.money import (
     times,
 )
 from larder.functions.timefns import calendar_parts
-from larder.tables import MART_ITEMS, MART_ORDERS, MONEY
+from larder.tables import MART_ITEMS, MART_ORDERS, TableSpec
+
+# Wide enough for any amount the marts can sum; stored money is narrower.
+WIDE_MONEY = T.DecimalType(38, 2)
 
 # Cancellation reasons that count as the service's own fault: an app error
 # and payment problems, matched exactly as stored.
@@ -56,13 +60,17 @@ def order_line_totals(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     unit = discounted_price(F.col("item_price"), F.col("item_discount"))
     return priced.groupBy("order_id").agg(
         F.try_sum(times(unit, F.col("item_quantity"))).alias("gross"),
-        F.try_sum(times(unit, fulfilled_quantity(F.col("item_quantity"), F.col("item_canceled_quantity")))).alias(
-            "net"
-        ),
+        net_total(F.col("item_price")).alias("net"),
         F.lit(True).alias("has_lines"),
     )
 
 
+def net_total(price: Column) -> Column:
+    """Sum over lines of price × (100 − item discount) × units not canceled."""
+    units = fulfilled_quantity(F.col("item_quantity"), F.col("item_canceled_quantity"))
+    return F.try_sum(times(discounted_price(price, F.col("item_discount")), units))
+
+
 def order_has_replacements(order_lines: DataFrame) -> DataFrame:
     """Per order with lines: 1 if any line names a replacement item, and how many do."""
     return order_lines.groupBy("order_id").agg(
@@ -109,6 +117,22 @@ def mart_orders(
     without lines has zero turnover and revenue; without couriers, zero
     expenses, no delivery and an empty courier list.
     """
+    return _stored(exact_orders(order_headers, order_lines, catalog, courier_assignments, shops), MART_ORDERS)
+
+
+def _stored(exact: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns in their declared types; a value that does not fit is NULL."""
+    return exact.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+
+def exact_orders(
+    order_headers: DataFrame,
+    order_lines: DataFrame,
+    catalog: DataFrame,
+    courier_assignments: DataFrame,
+    shops: DataFrame,
+) -> DataFrame:
+    """The rows of ``mart_orders`` with money rounded to cents but not yet cut to its stored range."""
     orders = order_headers.select(
         "order_id",
         "user_id",
@@ -135,17 +159,17 @@ def mart_orders(
     delivered = F.coalesce(F.col("delivered"), F.lit(0)) == 1
     ids = ids_or_empty(F.col("driver_ids"))
 
-    out = joined.select(
+    return joined.select(
         F.col("order_id").cast("long").alias("order_id"),
         *calendar_parts(F.col("created_at"), "order"),
         F.col("delivery_city").alias("city"),
         "store_name",
         F.col("store_id").cast("long").alias("store_id"),
         F.col("user_id").cast("long").alias("user_id"),
-        ten_thousandths_to_money(apply_order_discount(gross, d)).alias("turnover"),
-        ten_thousandths_to_money(revenue_exact).alias("revenue"),
-        expenses.cast("decimal(38,0)").try_cast(MONEY).alias("expenses"),
-        ten_thousandths_to_money(profit_exact).alias("profit"),
+        ten_thousandths_to_money(apply_order_discount(gross, d), WIDE_MONEY).alias("turnover"),
+        ten_thousandths_to_money(revenue_exact, WIDE_MONEY).alias("revenue"),
+        expenses.cast("decimal(38,0)").try_cast(WIDE_MONEY).alias("expenses"),
+        ten_thousandths_to_money(profit_exact, WIDE_MONEY).alias("profit"),
         F.lit(1).alias("orders_created"),
         _flag(delivered).alias("orders_delivered"),
         _flag(canceled).alias("orders_canceled"),
@@ -156,7 +180,6 @@ def mart_orders(
         _flag(F.size(ids) > 1).alias("courier_changed"),
         ids.alias("driver_ids"),
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in MART_ORDERS.schema.fields])
 
 
 def sales_lines(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
@@ -184,8 +207,8 @@ def item_daily_totals(sales: DataFrame) -> DataFrame:
     grain = ["report_date", "store_id", "item_id", "city"]
     per_order = sales.groupBy(*grain, "order_id").agg(
         F.try_sum(times(percent_left(F.col("item_discount")), F.col("item_quantity"))).alias("units"),
-        F.try_sum("item_quantity").alias("ordered"),
-        F.try_sum("item_canceled_quantity").alias("canceled"),
+        F.try_sum(F.col("item_quantity").cast(WIDE)).alias("ordered"),
+        F.try_sum(F.col("item_canceled_quantity").cast(WIDE)).alias("canceled"),
         F.max(F.col("item_canceled_quantity") > 0).alias("any_canceled"),
     )
     return per_order.groupBy(*grain).agg(
@@ -209,11 +232,18 @@ def mart_items(
     lines are aggregated first and joined to the catalog and shops once per
     row; that equals joining every line.  Counts or sums beyond int are NULL.
     """
+    return _stored(exact_items(order_lines, order_headers, catalog, shops), MART_ITEMS)
+
+
+def exact_items(
+    order_lines: DataFrame, order_headers: DataFrame, catalog: DataFrame, shops: DataFrame
+) -> DataFrame:
+    """The rows of ``mart_items`` before sums and counts are cut to their stored range."""
     totals = item_daily_totals(sales_lines(order_lines, order_headers))
     named = totals.join(
         catalog.select("item_id", "item_title", "item_category", "item_price"), "item_id", "inner"
     ).join(shops.select("store_id", "store_name"), "store_id", "inner")
-    out = named.select(
+    return named.select(
         "report_date",
         "store_id",
         "item_id",
@@ -224,10 +254,9 @@ def mart_items(
         "store_name",
         F.col("item_category").alias("category"),
         F.col("item_title").alias("item"),
-        hundredths_to_money(times(F.col("units"), F.col("item_price"))).alias("turnover"),
-        F.col("ordered").try_cast("int").alias("ordered_quantity"),
-        F.col("canceled").try_cast("int").alias("canceled_quantity"),
-        F.col("orders").try_cast("int").alias("orders_with_item_count"),
-        F.col("canceled_orders").try_cast("int").alias("canceled_orders_with_item_count"),
+        hundredths_to_money(times(F.col("units"), F.col("item_price")), WIDE_MONEY).alias("turnover"),
+        F.col("ordered").alias("ordered_quantity"),
+        F.col("canceled").alias("canceled_quantity"),
+        F.col("orders").alias("orders_with_item_count"),
+        F.col("canceled_orders").alias("canceled_orders_with_item_count"),
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in MART_ITEMS.schema.fields])

@@ -240,6 +240,52 @@ def hourly_demand_heatmap(order_headers: DataFrame) -> DataFrame:
     )
 
 
+def peak_deliveries(order_headers: DataFrame, courier_assignments: DataFrame) -> DataFrame:
+    """Per store and day: the most deliveries under way at one moment, and when first.
+
+    A delivery lasts from its order's start up to, but not including, its
+    first hand-over.  Starts and ends are counted per store and moment before
+    any sorting, so a day holds at most as many rows as it has seconds,
+    however busy the store; deliveries left over from earlier days come from
+    a running sum over the store's days.
+    """
+    ends = courier_assignments.where(F.col("delivered_at").isNotNull()).select("order_id", "delivered_at")
+    deliveries = (
+        order_headers.where(F.col("delivery_started_at").isNotNull())
+        .select("order_id", "store_id", "delivery_started_at")
+        .join(ends, "order_id")
+        .groupBy("order_id", "store_id", "delivery_started_at")
+        .agg(F.min("delivered_at").alias("_end"))
+        .where(F.col("_end") > F.col("delivery_started_at"))
+    )
+    changes = F.array(
+        F.struct(F.col("delivery_started_at").alias("at"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+        F.struct(F.col("_end").alias("at"), F.lit(0).alias("started"), F.lit(1).alias("ended")),
+    )
+    moments = (
+        deliveries.select("store_id", F.inline(changes))
+        .groupBy("store_id", "at")
+        .agg(F.sum("started").alias("_started"), F.sum(F.col("started") - F.col("ended")).alias("_change"))
+        .withColumn("day", F.to_date("at"))
+    )
+    earlier = Window.partitionBy("store_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        moments.groupBy("store_id", "day")
+        .agg(F.sum("_change").alias("_change"))
+        .select(F.col("store_id").alias("_store"), F.col("day").alias("_day"), F.sum("_change").over(earlier).alias("_carried"))
+    )
+    so_far = Window.partitionBy("store_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    under_way = moments.withColumn("_today", F.sum("_change").over(so_far)).where(F.col("_started") > 0)
+    same_day = F.col("store_id").eqNullSafe(F.col("_store")) & (F.col("day") == F.col("_day"))
+    active = F.col("_today") + F.coalesce("_carried", F.lit(0))
+    return (
+        under_way.join(carried, same_day)
+        .groupBy("store_id", "day")
+        .agg(F.min(F.struct((-active).alias("least"), F.col("at"))).alias("_top"))
+        .select("store_id", "day", (-F.col("_top.least")).alias("peak"), F.col("_top.at").alias("peak_at"))
+    )
+
+
 SHIFT_GAP_MICROS = 2 * 3600 * 1_000_000
 
 

@@ -4,7 +4,7 @@ The feed is a sequence of export files.  It reaches Spark either as raw
 files (``scan_feed_files``), where the file path and the row position come
 from Parquet metadata, or as one table that already carries them
 (``read_feed_table``).  Both give the 25 data columns plus ``src_file`` and
-``src_row``; ``typed_feed`` then casts them to the stored types.
+``src_row``, and ``typed_feed`` casts them to the stored types.
 
 "Later" always means later in (src_file, src_row) order, binary string
 order on the path, never a later timestamp.
@@ -13,9 +13,13 @@ order on the path, never a later timestamp.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.functions.numbers import cut_to_bigint
 from larder.functions.timefns import truncate_to_seconds
@@ -28,6 +32,10 @@ from larder.tables import (
 )
 
 
+# Files whose footers are read at the same time.
+FOOTER_READERS = 16
+
+
 class FeedError(ValueError):
     """The feed is missing, or lacks a required column."""
 
@@ -47,29 +55,52 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(SRC_FILE, SRC_ROW, *FEED_COLUMNS)
 
 
-def scan_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw export files, each row tagged with its file path and 0-based position.
-
-    The position is Parquet's ``row_index``, which counts across row groups,
-    so "last row of a file" is well defined.  Extra columns are ignored; a
-    missing column, or no matching file, is an error that names the path.
-    All files read in one call must share column types; groups of files
-    with different types are read one call each and combined with
-    ``unionByName`` after ``typed_feed``.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    if not paths:
-        raise FeedError("no feed files given")
+def export_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all Parquet files at any depth below ``folder``, in path order."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
     try:
-        df = spark.read.parquet(*paths)
-    except Exception as exc:  # the analyser's error for an empty glob
-        raise FeedError(f"no readable feed files at {paths}: {exc}") from exc
-    require_columns(df, FEED_COLUMNS, ",".join(paths))
-    return df.select(
-        F.col("_metadata.file_path").alias(SRC_FILE),
-        F.col("_metadata.row_index").alias(SRC_ROW),
-        *FEED_COLUMNS,
-    )
+        found = listing.load(folder).select("path").collect()
+    except AnalysisException as exc:
+        raise FeedError(f"cannot list the export folder {folder}: {exc}") from exc
+    return sorted(row.path for row in found)
+
+
+def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed feed of all raw export files below ``folder``.
+
+    Each row is tagged with its file path and its 0-based position, which is
+    Parquet's ``row_index`` and so counts across row groups.  Exporters do not
+    agree on column types (a whole number may come as a double), so files are
+    read in groups of equal types, as few as there are kinds of exporter, and
+    each group is cast to the stored types.  Extra columns are ignored.  An
+    empty folder, or a file lacking one of the 25 columns, is an error that
+    names it.  Only the files' footers pass through the calling process.
+    """
+    files = export_files(spark, folder)
+    if not files:
+        raise FeedError(f"no export file below {folder}")
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, files))
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path, schema in zip(files, schemas):
+        for name in FEED_COLUMNS:
+            if name not in schema.names:
+                raise FeedError(f"{path}: missing column {name!r}")
+        columns = T.StructType([T.StructField(c, schema[c].dataType) for c in FEED_COLUMNS])
+        groups.setdefault(columns.json(), (columns, []))[1].append(path)
+    parts = [
+        typed_feed(
+            spark.read.schema(columns)
+            .parquet(*paths)
+            .select(
+                F.col("_metadata.file_path").alias(SRC_FILE),
+                F.col("_metadata.row_index").alias(SRC_ROW),
+                *FEED_COLUMNS,
+            )
+        )
+        for columns, paths in groups.values()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def typed_column(df: DataFrame, name: str) -> Column:

@@ -17,6 +17,9 @@ import uuid
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.tables import TableSpec
 
 VERSION_PREFIX = "v-"
 
@@ -101,6 +104,33 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(versions[-1])
 
 
+def create_table(spark: SparkSession, spec: TableSpec, root: str) -> None:
+    """Create the declared table at ``root``, empty, unless it already exists."""
+    if not list_versions(spark, root):
+        publish_table(spark.createDataFrame([], spec.schema), root)
+
+
+def insert_rows(rows: DataFrame, spec: TableSpec, root: str) -> DataFrame:
+    """Append ``rows`` to the declared table at ``root`` and return the whole table.
+
+    Columns that ``rows`` lacks take their declared default, or NULL without
+    one.  Rows that break a required column, or whose key the table already
+    holds, are left out, so inserting the same rows again changes nothing.
+    """
+    spark = rows.sparkSession
+    create_table(spark, spec, root)
+    stored = read_published(spark, root)
+    filled = rows.select(
+        *[
+            (F.col(f.name) if f.name in rows.columns else F.lit(spec.defaults.get(f.name))).cast(f.dataType).alias(f.name)
+            for f in spec.schema.fields
+        ]
+    )
+    new = filled.dropna(subset=list(spec.required)).join(stored.select(*spec.key), list(spec.key), "left_anti")
+    new.select(*spec.columns).write.mode("append").parquet(list_versions(spark, root)[-1])
+    return read_published(spark, root)
+
+
 def write_new_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a path that must not exist yet and return it, read back."""
     df.write.mode("errorifexists").parquet(path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import split_delivery_address
 from larder.functions.timefns import wall_clock
 from larder.operators.load import load_feed, table_row_counts
-from larder.plans.changes import incremental_orders_mart
+from larder.plans.changes import incremental_orders_mart, touched_orders
 from larder.plans.marts import mart_orders
 from larder.plans.resumable import LoadState, commit_step, committed_state, current_core
 from larder.sources.core import Core, publish_core, read_published_core
@@ -115,7 +115,8 @@ def mart_handler(spark: SparkSession, root: str, base: Core) -> Handler:
             stored = read_published(spark, f"{state.core_dir}/mart_orders")
         feed = typed_feed(rows)
         after = publish_core(load_feed(feed, before), step_dir)
-        publish_table(incremental_orders_mart(stored, feed, before, after), f"{step_dir}/mart_orders")
+        touched = publish_table(touched_orders(feed, before, after), f"{step_dir}/touched")
+        publish_table(incremental_orders_mart(stored, touched, after), f"{step_dir}/mart_orders")
 
     return handle
 

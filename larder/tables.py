@@ -87,12 +87,16 @@ TYPED_FEED_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A core or mart table: columns in declared order, key and required columns."""
+    """A core or mart table: columns in declared order, key, required columns and defaults.
+
+    A row inserted without a column takes its default; without one, NULL.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     required: tuple[str, ...] = field(default=())
+    defaults: dict[str, int] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -216,6 +220,18 @@ MART_ORDERS = TableSpec(
     ),
     ("order_id",),
     ("order_id", "order_year", "order_month", "order_day", "order_date", "city", "store_name", "store_id", "user_id"),
+    {
+        "turnover": 0,
+        "revenue": 0,
+        "expenses": 0,
+        "profit": 0,
+        "orders_created": 1,
+        "orders_delivered": 0,
+        "orders_canceled": 0,
+        "orders_canceled_after_delivery": 0,
+        "orders_canceled_service_error": 0,
+        "courier_changed": 0,
+    },
 )
 MART_ITEMS = TableSpec(
     "mart_items",
@@ -238,6 +254,13 @@ MART_ITEMS = TableSpec(
     ),
     ("report_date", "store_id", "item_id", "city"),
     ("report_date", "store_id", "item_id", "report_year", "report_month", "report_day", "city", "store_name", "item"),
+    {
+        "turnover": 0,
+        "ordered_quantity": 0,
+        "canceled_quantity": 0,
+        "orders_with_item_count": 0,
+        "canceled_orders_with_item_count": 0,
+    },
 )
 
 MART_TABLES: dict[str, TableSpec] = {t.name: t for t in (MART_ORDERS, MART_ITEMS)}

@@ -46,6 +46,10 @@ ANALYSES = [
     "number_order_lines",
     "user_phone_history",
     "shared_phone_users",
+    "peak_deliveries",
+    "cascade_delete_items_couriers",
+    "store_city_mismatch",
+    "cascade_delete_orders",
 ]
 
 
