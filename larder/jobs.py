@@ -610,10 +610,34 @@ def delivery_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_item_recommendations(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
-    """Top items per user from implicit-feedback ALS over past baskets."""
+    """Top items per user from their own past baskets and those of similar users."""
     return ML.user_item_recommendations(*_t(spark, data_dir, "order_lines", "order_headers"), top_n=top_n)
 
 
+def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The closed orders of earlier weeks and their lines, with ``order_id`` as their key."""
+    orders, lines = _t(spark, data_dir, "past_orders", "past_lines")
+    return orders.withColumnRenamed("past_order_id", "order_id"), lines.withColumnRenamed("past_order_id", "order_id")
+
+
+def archive_cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of the newest archived orders, learned from the habits in older ones."""
+    orders, lines = archive(spark, data_dir)
+    return ML.cancellation_risk_model(orders, lines, orders.select("user_id"), penalty=0.01)
+
+
+def archive_delivery_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery minutes of the newest archived orders, learned from older ones."""
+    orders, lines = archive(spark, data_dir)
+    return ML.delivery_eta_model(orders, lines, orders.select("order_id", "delivered_at"))
+
+
+def archive_next_items(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """The items that each archived user is most likely to buy next."""
+    orders, lines = archive(spark, data_dir)
+    return ML.user_item_recommendations(lines, orders, top_n=top_n)
+
+
 # --- relational database ------------------------------------------------------------
 
 

@@ -6,9 +6,12 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from larder import jobs
+from larder.plans.models import user_item_counts, user_item_recommendations
 from tests.conftest import data_root
 
 FIRST_DAY = dt.date(2026, 3, 23)
@@ -88,3 +91,41 @@ def test_recommendations_are_ranked_lists(spark, sf001, top_n):
     assert per_user.where(F.col("ranks") != F.sequence(F.lit(1), F.col("n"))).count() == 0
     items = spark.read.parquet(f"{sf001}/order_lines.parquet").select("item_id").distinct()
     assert recs.join(items, "item_id", "left_anti").count() == 0
+
+
+def test_archived_cancellations_are_ranked_and_calibrated(spark, sf01):
+    scored = jobs.archive_cancellation_risk(spark, sf01).withColumn("label", F.col("canceled").cast("double")).cache()
+    assert BinaryClassificationEvaluator(rawPredictionCol="cancel_probability").evaluate(scored) >= 0.7
+    p, rate = F.col("cancel_probability"), scored.agg(F.avg("label")).first()[0]
+    loss = scored.agg(F.avg(-F.when(F.col("canceled"), F.log(p)).otherwise(F.log1p(-p)))).first()[0]
+    assert loss <= 0.95 * -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
+
+
+def test_archived_delivery_minutes_beat_the_median(spark, sf01):
+    scored = jobs.archive_delivery_minutes(spark, sf01).cache()
+    median = scored.agg(F.median("actual_minutes")).first()[0]
+    error, constant = scored.agg(
+        F.avg(F.abs(F.col("predicted_minutes") - F.col("actual_minutes"))), F.avg(F.abs(F.lit(median) - F.col("actual_minutes")))
+    ).first()
+    assert error <= 0.8 * constant
+
+
+def test_recommendations_find_the_last_basket(spark, sf01):
+    """Learned without each user's last basket, ten items must hold as much of it as the user's ten most bought."""
+    orders, lines = jobs.archive(spark, sf01)
+    newest = Window.partitionBy("user_id").orderBy(F.desc("created_at"), F.desc("order_id"))
+    last = (
+        orders.join(lines, "order_id", "left_semi")
+        .withColumn("_n", F.row_number().over(newest))
+        .where("_n = 1")
+        .select("order_id", "user_id")
+    )
+    basket = lines.join(last, "order_id").select("user_id", "item_id").distinct().cache()
+    train = lines.join(last, "order_id", "left_anti")
+    often = Window.partitionBy("user_id").orderBy(F.desc("orders"), "item_id")
+    most_bought = user_item_counts(train, orders).withColumn("_n", F.row_number().over(often)).where("_n <= 10")
+    hits, bar = (
+        basket.join(found, ["user_id", "item_id"]).count()
+        for found in (user_item_recommendations(train, orders), most_bought)
+    )
+    assert hits >= bar and hits >= 0.45 * basket.count(), (hits, bar, basket.count())
