@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.llm.columns import unused_name
 from larder.sources.storage import ensure_checkpoint_dir
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -73,6 +74,17 @@ def source_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> Dat
     return sources.select("source", "source_size", "target", F.col("whole").cast("int"), F.coalesce("last", F.lit(-1)).alias("last"))
 
 
+def _planned(documents: DataFrame, max_epochs: int, seed: int) -> tuple[DataFrame, str]:
+    """Documents with the plan of their source, and the name of the column that holds it."""
+    name = unused_name(documents, "plan")
+    plan = source_plan(documents, max_epochs, seed).select(F.struct("*").alias(name))
+    return documents.join(plan, documents["source"].cast("string").eqNullSafe(F.col(name)["source"])), name
+
+
+def _copies(plan: Column, seed: int) -> Column:
+    return plan["whole"] + (_draw(seed) <= plan["last"]).cast("int")
+
+
 def mix_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to documents: how the mix takes each.
 
@@ -86,22 +98,19 @@ def mix_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFr
     A source without words gives none. Columns of the input that have the names
     of added ones are replaced.
     """
-    plan = source_plan(documents, max_epochs, seed).select(F.struct("*").alias("_plan"))
-    rows = documents.join(plan, documents["source"].cast("string").eqNullSafe(F.col("_plan.source")))
+    rows, plan = _planned(documents, max_epochs, seed)
     return rows.withColumns(
         {
             "size": _size(),
-            "source_size": F.col("_plan.source_size"),
-            "target": F.col("_plan.target"),
-            "copies": F.col("_plan.whole") + (_draw(seed) <= F.col("_plan.last")).cast("int"),
+            "source_size": F.col(plan)["source_size"],
+            "target": F.col(plan)["target"],
+            "copies": _copies(F.col(plan), seed),
         }
-    ).drop("_plan")
+    ).drop(plan)
 
 
 def mix_documents(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of documents, each as often as ``mix_plan`` takes it."""
-    plan = source_plan(documents, max_epochs, seed).select(F.struct("*").alias("_plan"))
-    rows = documents.join(plan, documents["source"].cast("string").eqNullSafe(F.col("_plan.source")))
-    copies = F.col("_plan.whole") + (_draw(seed) <= F.col("_plan.last")).cast("int")
-    rows = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-    return rows.drop("_plan", "_copy")
+    rows, plan = _planned(documents, max_epochs, seed)
+    copy = unused_name(rows, "copy")
+    return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _copies(F.col(plan), seed)))).drop(plan, copy)

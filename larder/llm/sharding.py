@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.llm.columns import unused_name
 from larder.sources.storage import ensure_checkpoint_dir
 
 KEY_BITS = 63
@@ -105,7 +106,7 @@ def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
     for part in range(shards * per_shard):
         offsets.append(0 if part % per_shard == 0 else offsets[-1] + before.get(part - 1, 0))
 
-    part_name, key_name = (_unused(documents, name) for name in ("part", "key"))
+    part_name, key_name = (unused_name(documents, name) for name in ("part", "key"))
     placed = documents.withColumn(key_name, key).withColumn("size", size)
     placed = placed.withColumn(part_name, _part(F.col(key_name), splitters))
     place = F.row_number().over(Window.partitionBy(part_name).orderBy(key_name, "doc_id"))
@@ -113,10 +114,3 @@ def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
     placed = placed.withColumn("slot", place - 1 + offset)
     placed = placed.withColumn("shard", F.floor(F.col(part_name) / per_shard).cast("int"))
     return placed.drop(part_name, key_name)
-
-
-def _unused(table: DataFrame, name: str) -> str:
-    """A column name that the table doesn't have."""
-    while name.lower() in (c.lower() for c in table.columns):
-        name += "_"
-    return name
