@@ -28,6 +28,7 @@ from larder.plans import marts as M
 from larder.plans import models as ML
 from larder.plans import operations as O
 from larder.plans import repricing as RP
+from larder.plans import resumable as R
 from larder.plans import sales as SA
 from larder.plans import validity as V
 from larder.streaming import alerts as SAL
@@ -512,6 +513,26 @@ def load_valid_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.file_fates(f, failing)
 
 
+def resumable_load(spark: SparkSession, data_dir: str, root: str, files_per_step: int | None = None, max_files: int | None = None) -> DataFrame:
+    """Load the files that the load at ``root`` has not applied yet; row counts of its core tables.
+
+    A call may stop anywhere, or after ``max_files``; the next one with the
+    same ``root`` goes on after the last step that was committed.
+    """
+    base = core(spark, data_dir)
+    R.resume_load(spark, feed(spark, data_dir), root, base, files_per_step, max_files)
+    return L.table_row_counts(R.current_core(spark, root, base))
+
+
+def restart_load_after_stop(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Load the first ``k`` files (default: half of them), stop, and load the rest in a second run."""
+    root = new_run_dir(spark, "restart")
+    if k is None:
+        k = feed(spark, data_dir).select(SRC_FILE).distinct().count() // 2
+    resumable_load(spark, data_dir, root, max_files=k)
+    return resumable_load(spark, data_dir, root)
+
+
 # --- streams ----------------------------------------------------------------
 #
 # ``root`` is the folder that holds a stream's state; a second call with the

@@ -1,20 +1,21 @@
 """Loading export files in steps that survive a stop at any point.
 
-A load keeps, below its own folder, a manifest: the applied files in path
-order, each with the step that applied it and the folder of the core
-tables that step left.  A step loads the next files onto the current core
-tables, publishes the resulting tables in a fresh folder, and only then
-publishes a new manifest version, which is the commit.  A stop before the
-commit leaves an unreferenced folder that no reader ever sees; the next
-run starts again from the last committed manifest, so every file is
-applied exactly once.
-
-Applying a contiguous run of files in one step equals applying them one by
-one (``larder.operators.load``), so a step may take any number of files.
+A load keeps, below its own folder, a manifest with one row per step: the
+last file the step applied and the folder of the core tables it left.  A
+step loads the next files onto the current core tables, publishes the
+resulting tables in a folder of its own, and only then publishes a new
+manifest version, which is the commit.  A stop before the commit leaves an
+unreferenced folder that no reader ever sees; the next run starts again
+from the last committed manifest, so every file is applied exactly once.
+
+Files apply in path order, so all files up to the last applied one are
+done.  Applying a contiguous run of files in one step equals applying them
+one by one (``larder.operators.load``), so a step may take any number.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,27 +28,30 @@ from larder.sources.storage import list_versions, publish_table
 from larder.tables import SRC_FILE
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "step int, last_file string, core_dir string"
 
 
 @dataclass(frozen=True)
 class LoadState:
-    """The committed state of a resumable load."""
+    """The committed state of a resumable load: its last file, and each step's folder, oldest first."""
 
-    applied: list[str]
-    step: int
-    core_dir: str | None
+    last_file: str | None = None
+    step_dirs: tuple[str, ...] = ()
 
+    @property
+    def core_dir(self) -> str | None:
+        return self.step_dirs[-1] if self.step_dirs else None
 
-def committed_state(spark: SparkSession, root: str) -> LoadState:
-    """The last committed manifest of the load at ``root`` (empty if none)."""
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
     versions = list_versions(spark, f"{root}/{MANIFEST}")
-    if not versions:
-        return LoadState([], 0, None)
-    rows = spark.read.parquet(versions[-1]).orderBy(SRC_FILE).collect()
-    if not rows:
-        return LoadState([], 0, None)
-    last = max(rows, key=lambda r: r["step"])
-    return LoadState([r[SRC_FILE] for r in rows], last["step"], last["core_dir"])
+    return spark.read.parquet(versions[-1]) if versions else spark.createDataFrame([], MANIFEST_SCHEMA)
+
+
+def committed_state(spark: SparkSession, root: str) -> LoadState:
+    """The last committed state of the load at ``root`` (one row per step reaches the driver)."""
+    steps = _manifest(spark, root).orderBy("step").collect()
+    return LoadState(steps[-1].last_file, tuple(r.core_dir for r in steps)) if steps else LoadState()
 
 
 def current_core(spark: SparkSession, root: str, base: Core) -> Core:
@@ -56,52 +60,36 @@ def current_core(spark: SparkSession, root: str, base: Core) -> Core:
     return base if state.core_dir is None else read_published_core(spark, state.core_dir)
 
 
-def pending_files(feed: DataFrame, applied: list[str]) -> list[str]:
-    """Export files of ``feed`` not applied yet, in path order (names only reach the driver)."""
-    names = [r[0] for r in feed.select(SRC_FILE).distinct().collect()]
-    done = set(applied)
-    return sorted(n for n in names if n not in done)
+def pending_rows(feed: DataFrame, state: LoadState, files: int | None = None) -> DataFrame:
+    """Rows of the files not applied yet, or of the next ``files`` of them."""
+    rows = feed if state.last_file is None else feed.where(F.col(SRC_FILE) > state.last_file)
+    if files is None:
+        return rows
+    last = rows.select(SRC_FILE).distinct().orderBy(SRC_FILE).limit(files).agg(F.max(SRC_FILE)).first()[0]
+    return rows.where(F.col(SRC_FILE) <= F.lit(last))
 
 
-def commit_step(spark: SparkSession, root: str, files: list[str], write: Callable[[str], None]) -> LoadState:
-    """Run one step: ``write(step_dir)`` stores the step's tables, then the manifest commits.
+def commit_step(spark: SparkSession, root: str, rows: DataFrame, write: Callable[[str], None]) -> LoadState:
+    """Run one step over ``rows``: ``write(step_dir)`` stores its tables, then the manifest commits.
 
-    ``files`` must all come after the last applied file.  Until the
+    All files of ``rows`` must come after the last applied one.  Until the
     manifest version is published, nothing the step wrote is visible.
     """
     state = committed_state(spark, root)
-    if not files:
+    first, last = rows.agg(F.min(SRC_FILE), F.max(SRC_FILE)).first()
+    if last is None:
         return state
-    files = sorted(files)
-    if state.applied and files[0] <= state.applied[-1]:
-        raise ValueError(f"{files[0]} is not after the last applied file {state.applied[-1]}")
-    step = state.step + 1
-    step_dir = f"{root}/step-{step:06d}"
+    if state.last_file is not None and first.encode() <= state.last_file.encode():
+        raise ValueError(f"{first} is not after the last applied file {state.last_file}")
+    step = len(state.step_dirs) + 1
+    # A folder of its own per attempt: what a stopped attempt left is never mixed in.
+    step_dir = f"{root}/step-{step:06d}-{uuid.uuid4().hex[:8]}"
     write(step_dir)
-    entries = _manifest_rows(spark, root) + [(f, step, step_dir) for f in files]
-    manifest = spark.createDataFrame(entries, f"{SRC_FILE} string, step int, core_dir string")
-    publish_table(manifest.coalesce(1), f"{root}/{MANIFEST}")
+    manifest = _manifest(spark, root).union(spark.createDataFrame([(step, last, step_dir)], MANIFEST_SCHEMA))
+    publish_table(manifest.coalesce(1), f"{root}/{MANIFEST}", number=step)
     return committed_state(spark, root)
 
 
-def apply_step(spark: SparkSession, feed: DataFrame, root: str, base: Core, files: list[str]) -> LoadState:
-    """Apply ``files`` (the next ones in path order) onto the current core tables in one step."""
-    current = current_core(spark, root, base)
-    batch = feed.where(F.col(SRC_FILE).isin(files))
-
-    def write(step_dir: str) -> None:
-        publish_core(load_feed(batch, current), step_dir)
-
-    return commit_step(spark, root, files, write)
-
-
-def _manifest_rows(spark: SparkSession, root: str) -> list[tuple]:
-    versions = list_versions(spark, f"{root}/{MANIFEST}")
-    if not versions:
-        return []
-    return [(r[SRC_FILE], r["step"], r["core_dir"]) for r in spark.read.parquet(versions[-1]).collect()]
-
-
 def resume_load(
     spark: SparkSession, feed: DataFrame, root: str, base: Core, files_per_step: int | None = None, max_files: int | None = None
 ) -> LoadState:
@@ -111,10 +99,13 @@ def resume_load(
     stop would.  Returns the committed state.
     """
     state = committed_state(spark, root)
-    todo = pending_files(feed, state.applied)
-    if max_files is not None:
-        todo = todo[:max_files]
-    step = files_per_step or max(len(todo), 1)
-    for i in range(0, len(todo), step):
-        state = apply_step(spark, feed, root, base, todo[i : i + step])
+    while max_files is None or max_files > 0:
+        files = min((n for n in (files_per_step, max_files) if n is not None), default=None)
+        rows, current = pending_rows(feed, state, files), current_core(spark, root, base)
+        after = commit_step(spark, root, rows, lambda step_dir: publish_core(load_feed(rows, current), step_dir))
+        if after == state:
+            break
+        state = after
+        if max_files is not None:
+            max_files -= files
     return state

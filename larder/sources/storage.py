@@ -81,18 +81,18 @@ def list_versions(spark: SparkSession, root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{n}" for n in sorted(names)]
 
 
-def publish_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish_table(df: DataFrame, root: str, number: int | None = None) -> DataFrame:
     """Write ``df`` as a new version of the table at ``root`` and return it, read back.
 
     The version becomes current only once its write has committed, so a
     failure anywhere in computing ``df`` keeps the previous version
-    current.  Reading back cuts the lineage of the computation.
+    current.  Reading back cuts the lineage of the computation.  Where all
+    versions are given a ``number``, the highest is current, whatever the
+    clocks of their writers say.
     """
-    path = f"{root.rstrip('/')}/{VERSION_PREFIX}{_stamp()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    order = "" if number is None else f"{number:08d}-"
+    path = f"{root.rstrip('/')}/{VERSION_PREFIX}{order}{_stamp()}"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

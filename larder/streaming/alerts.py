@@ -27,7 +27,7 @@ def late_cancellation_handler(spark: SparkSession) -> Handler:
     by a window per order, so files of one batch apply in path order.
     """
 
-    def handle(rows: DataFrame, files: list[str], state: LoadState, step_dir: str) -> None:
+    def handle(rows: DataFrame, state: LoadState, step_dir: str) -> None:
         if state.core_dir is None:
             watch = spark.createDataFrame([], WATCH_SCHEMA)
             alerts = spark.createDataFrame([], ALERTS_SCHEMA)
@@ -78,7 +78,7 @@ def dedup_handler(spark: SparkSession) -> Handler:
     all 25 columns (Spark plans ``<=>`` keys as an equi-join).
     """
 
-    def handle(rows: DataFrame, files: list[str], state: LoadState, step_dir: str) -> None:
+    def handle(rows: DataFrame, state: LoadState, step_dir: str) -> None:
         first = rows.groupBy(*FEED_COLUMNS).agg(F.min(F.struct(SRC_FILE, SRC_ROW)).alias("_first"))
         candidates = first.select(
             F.col("_first").getField(SRC_FILE).alias(SRC_FILE), F.col("_first").getField(SRC_ROW).alias(SRC_ROW), *FEED_COLUMNS
@@ -99,18 +99,7 @@ def passed_so_far(spark: SparkSession, state: LoadState) -> DataFrame | None:
     """The rows passed by every committed step, or None before the first."""
     if state.core_dir is None:
         return None
-    steps = sorted({d for d in _step_dirs(spark, state)})
-    parts = [read_published(spark, f"{d}/passed") for d in steps]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _step_dirs(spark: SparkSession, state: LoadState) -> list[str]:
-    root = state.core_dir.rsplit("/", 1)[0]
-    manifest = list_versions(spark, f"{root}/_manifest")[-1]
-    return [r[0] for r in spark.read.parquet(manifest).select("core_dir").distinct().collect()]
+    return spark.read.parquet(*(list_versions(spark, f"{d}/passed")[-1] for d in state.step_dirs))
 
 
 def stream_dedup_feed(spark: SparkSession, source_path: str, root: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import split_delivery_address
@@ -33,11 +33,10 @@ from larder.sources.feed import typed_feed
 from larder.sources.storage import publish_table, read_published
 from larder.tables import SRC_FILE, SRC_ROW
 
-# A handler gets the session, the batch's new files (typed or raw rows),
-# their names in path order and the committed state, and writes its tables
-# below the step folder it is given.
+# A handler gets the rows of the new files and the committed state, and writes
+# its tables below the step folder it is given.
 PART = "_part"
-Handler = Callable[[DataFrame, list[str], LoadState, str], None]
+Handler = Callable[[DataFrame, LoadState, str], None]
 
 
 def feed_source(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -71,16 +70,15 @@ def run_file_stream(spark: SparkSession, source: DataFrame, root: str, handler:
     if state.core_dir is not None:
         parts = parts.join(read_published(spark, f"{state.core_dir}/applied_parts"), PART, "left_anti")
     rows = publish_table(parts, f"{root}/arrived")
-    files = sorted(r[0] for r in rows.select(SRC_FILE).distinct().collect())
 
     def write(step_dir: str) -> None:
-        handler(rows.drop(PART), files, state, step_dir)
+        handler(rows.drop(PART), state, step_dir)
         done = rows.select(PART).distinct()
         if state.core_dir is not None:
             done = done.union(read_published(spark, f"{state.core_dir}/applied_parts"))
         publish_table(done, f"{step_dir}/applied_parts")
 
-    return commit_step(spark, root, files, write)
+    return commit_step(spark, root, rows, write)
 
 
 # --- keeping the core tables current -------------------------------------------
@@ -89,7 +87,7 @@ def run_file_stream(spark: SparkSession, source: DataFrame, root: str, handler:
 def load_handler(spark: SparkSession, root: str, base: Core) -> Handler:
     """Apply a batch's files onto the current core tables."""
 
-    def handle(rows: DataFrame, files: list[str], state: LoadState, step_dir: str) -> None:
+    def handle(rows: DataFrame, state: LoadState, step_dir: str) -> None:
         publish_core(load_feed(typed_feed(rows), current_core(spark, root, base)), step_dir)
 
     return handle
@@ -105,7 +103,7 @@ def stream_load_feed(spark: SparkSession, source_path: str, base: Core, root: st
 def mart_handler(spark: SparkSession, root: str, base: Core) -> Handler:
     """Apply a batch and bring the orders mart up to date for the orders it touched."""
 
-    def handle(rows: DataFrame, files: list[str], state: LoadState, step_dir: str) -> None:
+    def handle(rows: DataFrame, state: LoadState, step_dir: str) -> None:
         before = current_core(spark, root, base)
         if state.core_dir is None:
             stored = mart_orders(
@@ -134,20 +132,16 @@ def stream_orders_mart(spark: SparkSession, source_path: str, base: Core, root:
 LATENESS = _dt.timedelta(hours=24)
 
 
-def _file_watermarks(spark: SparkSession, rows: DataFrame, files: list[str], clock: _dt.datetime | None) -> tuple[DataFrame, _dt.datetime | None]:
-    """Each file's watermark (latest created_at of all earlier files minus the lateness).
+def _file_watermarks(rows: DataFrame, clock: _dt.datetime | None) -> DataFrame:
+    """Each file's watermark: the latest created_at of all earlier files, less the lateness.
 
-    Per-file maxima are one value per file of the batch; they and the
-    carried clock are folded on the driver in path order.
+    The window orders one row per new file; ``clock`` stands for the files of earlier steps.
     """
-    maxima = {r[0]: r[1] for r in rows.groupBy(SRC_FILE).agg(F.max("created_at")).collect()}
-    marks, seen = [], clock
-    for f in files:
-        marks.append((f, None if seen is None else seen - LATENESS))
-        m = maxima.get(f)
-        if m is not None and (seen is None or m > seen):
-            seen = m
-    return spark.createDataFrame(marks, f"{SRC_FILE} string, _watermark timestamp_ntz"), seen
+    latest = rows.groupBy(SRC_FILE).agg(F.max("created_at").alias("_latest"))
+    before = F.max("_latest").over(Window.orderBy(SRC_FILE).rowsBetween(Window.unboundedPreceding, -1))
+    if clock is not None:
+        before = F.greatest(before, wall_clock(clock))
+    return latest.select(SRC_FILE, (before - F.lit(LATENESS)).alias("_watermark"))
 
 
 def hour_start(ts):
@@ -162,7 +156,7 @@ def hourly_handler(spark: SparkSession, root: str) -> Handler:
     final and its state is dropped.
     """
 
-    def handle(rows: DataFrame, files: list[str], state: LoadState, step_dir: str) -> None:
+    def handle(rows: DataFrame, state: LoadState, step_dir: str) -> None:
         if state.core_dir is None:
             clock = None
             open_w = spark.createDataFrame([], "window_start timestamp_ntz, city string, order_id long")
@@ -171,16 +165,16 @@ def hourly_handler(spark: SparkSession, root: str) -> Handler:
             clock = read_published(spark, f"{state.core_dir}/clock").first()[0]
             open_w = read_published(spark, f"{state.core_dir}/open_windows")
             closed = read_published(spark, f"{state.core_dir}/closed_windows")
-        marks, clock = _file_watermarks(spark, rows, files, clock)
         city, _ = split_delivery_address(F.col("address_text"))
         raw_events = rows.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull()).select(
             SRC_FILE, SRC_ROW, F.col("created_at").alias("_event_time"), "order_id", city.alias("city")
         )
-        kept = raw_events.join(F.broadcast(marks), SRC_FILE, "left").where(
+        kept = raw_events.join(_file_watermarks(rows, clock), SRC_FILE, "left").where(
             F.col("_watermark").isNull() | (F.col("_event_time") >= F.col("_watermark"))
         )
         fresh = kept.select(hour_start(F.col("_event_time")).alias("window_start"), "city", "order_id")
         merged = open_w.unionByName(fresh).distinct()
+        clock = max((t for t in (clock, rows.agg(F.max("created_at")).first()[0]) if t is not None), default=None)
         watermark = None if clock is None else clock - LATENESS
         if watermark is None:
             done = F.lit(False)

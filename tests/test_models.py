@@ -129,3 +129,13 @@ def test_recommendations_find_the_last_basket(spark, sf01):
         for found in (user_item_recommendations(train, orders), most_bought)
     )
     assert hits >= bar and hits >= 0.45 * basket.count(), (hits, bar, basket.count())
+
+
+def test_recommendations_take_any_ids(spark):
+    """Ids beyond 32 bits and below zero, and no orders at all."""
+    ids, far = range(6), 1 << 40
+    orders = spark.createDataFrame([(k, far + k % 3) for k in ids], "order_id long, user_id long")
+    lines = spark.createDataFrame([(k, -far - k % 3) for k in ids] + [(0, 5)], "order_id long, item_id long")
+    found = user_item_recommendations(lines, orders, top_n=2).collect()
+    assert {(r.user_id, r.item_id) for r in found if r["rank"] == 1} == {(far + k, -far - k) for k in range(3)}
+    assert user_item_recommendations(lines.limit(0), orders).count() == 0
