@@ -187,3 +187,18 @@ def test_incremental_mart_equals_a_full_rebuild(spark, sf001):
     updated, full = jobs.incremental_orders_mart(spark, sf001), jobs.orders_mart_from_feed(spark, sf001)
     assert updated.columns == MART_ORDERS.columns
     assert updated.exceptAll(full).count() == 0 and full.exceptAll(updated).count() == 0
+
+
+LOADED_ALONE = {
+    "app_users": jobs.load_users, "couriers": jobs.load_couriers, "catalog": jobs.load_catalog, "shops": jobs.load_shops,
+    "order_headers": jobs.load_order_headers, "courier_assignments": jobs.load_courier_assignments,
+    "order_lines": jobs.load_order_lines,
+}
+
+
+@pytest.mark.parametrize("name", LOADED_ALONE)
+def test_each_table_loads_alone(spark, loaded, name):
+    folder, _, _, after = loaded
+    found = LOADED_ALONE[name](spark, folder)
+    columns = [c for c in found.columns if c != "line_id"]
+    assert Counter(tuple(r[c] for c in columns) for r in found.collect()) == Counter(tuple(r[c] for c in columns) for r in after[name])
