@@ -36,8 +36,9 @@ def _size() -> Column:
 
 
 def _draw(seed: int) -> Column:
-    """A document's place in the seeded random order, from 0 to 2**63 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
+    """A document's place in the seeded random order, from 0 to 2**63 - 1; one without an id is named by its text."""
+    by_text = F.xxhash64(F.lit(seed), F.col("text"))
+    return F.shiftrightunsigned(F.when(F.col("doc_id").isNull(), by_text).otherwise(F.xxhash64(F.lit(seed), F.col("doc_id"))), 1)
 
 
 def source_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFrame:
@@ -94,7 +95,8 @@ def mix_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFr
     Each source is taken a whole number of times; what its target then lacks
     comes from one more copy of documents in a seeded random order, up to the
     document that would overshoot by more than it fills. So a source misses its
-    target by half a document at most. Rows that repeat a doc_id go together.
+    target by half a document at most. Rows that repeat a doc_id go together, and
+    so do rows without one that repeat a text.
     A source without words gives none. Columns of the input that have the names
     of added ones are replaced.
     """

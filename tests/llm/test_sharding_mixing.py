@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from larder.llm.mixing import mix_documents, mix_plan
 from larder.llm.sharding import shard_documents
 
@@ -80,3 +82,12 @@ def test_targets_and_sampled_copies(spark):
     assert again == {(r.doc_id, r.source): r.copies for r in found}
     mixed = Counter((r.doc_id, r.source, r.slot) for r in mix_documents(docs).collect())
     assert mixed == Counter({(r.doc_id, r.source, r.slot): r.copies for r in found if r.copies})
+
+
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"word{k} " * 10, "a", None) for k in range(300)] + [(k, "some words " * 5, "b", None) for k in range(300)]
+    found = mix_plan(spark.createDataFrame(rows, SCHEMA)).where("doc_id is null").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")
+    ).first()
+    assert found.target == 2000
+    assert abs(found.taken - found.target) <= 5
