@@ -8,7 +8,9 @@ languages falls into spans, and a word that looks foreign by itself does not.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,9 @@ SCRIPTS = {
     "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)],
     "hangul": [(0xAC00, 0xD7A3)],
 }
-_RANGES = sorted((low, high, k + 1) for k, ranges in enumerate(SCRIPTS.values()) for low, high in ranges)
-_LOWS, _HIGHS, _KINDS = (np.array(x) for x in zip(*_RANGES, strict=True))
+#: Numbers of scripts: 0 for no letter, then those above in order, and one for all other letters.
+OTHER_SCRIPT = len(SCRIPTS) + 1
+SCRIPT_COUNT = OTHER_SCRIPT + 1
 
 RUN_BITS = 16
 #: A script is a language's own if at least this share of its words are in it.
@@ -43,6 +46,17 @@ SCRIPT_SHARE = 0.01
 SWITCH_COST = 12.0
 
 
+@cache
+def _script_table() -> np.ndarray:
+    """The script number of every code point."""
+    letters = np.fromiter((chr(k).isalpha() for k in range(sys.maxunicode + 1)), dtype=bool, count=sys.maxunicode + 1)
+    table = np.where(letters, OTHER_SCRIPT, 0).astype(np.int8)
+    for number, ranges in enumerate(SCRIPTS.values(), 1):
+        for low, high in ranges:
+            table[low : high + 1] = number
+    return table
+
+
 def letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all four-byte runs, the first of each word, each word's script, each text's first word.
 
@@ -61,19 +75,13 @@ def letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         runs = runs * np.uint32(0x01000193) + np.where(left > k, lower[at + k], 0)
     runs = (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - RUN_BITS)
 
-    lead = data[at]
-    wide = np.where(
-        lead < 0x80,
-        lead,
-        np.where(
-            lead < 0xE0,
-            (lead & 0x1F) << 6 | data[at + 1] & 0x3F,
-            (lead & 0xF) << 12 | (data[at + 1] & 0x3F) << 6 | data[at + 2] & 0x3F,
-        ),
+    lead, second, third, fourth = data[at], data[at + 1] & 0x3F, data[at + 2] & 0x3F, data[at + 3] & 0x3F
+    wide = np.select(
+        [lead < 0x80, lead < 0xC0, lead < 0xE0, lead < 0xF0],
+        [lead, np.zeros_like(lead), (lead & 0x1F) << 6 | second, (lead & 0xF) << 12 | second << 6 | third],
+        (lead & 0x7) << 18 | second << 12 | third << 6 | fourth,
     )
-    wide[((lead >= 0x80) & (lead < 0xC0)) | (lead >= 0xF0)] = 0
-    spot = np.maximum(np.searchsorted(_LOWS, wide, side="right") - 1, 0)
-    script = np.where((wide >= _LOWS[spot]) & (wide <= _HIGHS[spot]), _KINDS[spot], 0).astype(np.int8)
+    script = _script_table()[wide]
     scripts = np.maximum.reduceat(script, first[:-1]) if len(starts) else script
     return runs, first, scripts, words
 
@@ -138,7 +146,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMode
     labelled = labelled.where("lang is not null")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return LanguageModel({"und": np.zeros((1 << RUN_BITS) + len(SCRIPTS) + 1)})
+        return LanguageModel({"und": np.zeros((1 << RUN_BITS) + SCRIPT_COUNT)})
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     sample = labelled.select("lang", "text").where(drawn < share[F.col("lang")]).repartition(8)
@@ -150,13 +158,13 @@ def fit_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMode
                 names = np.array(part.column("lang").to_pylist(), dtype=object)
                 for name in set(names):
                     runs, _, scripts, _ = letter_runs(part.column("text").filter(pa.array(names == name)))
-                    table = found.setdefault(name, np.zeros((1 << RUN_BITS) + len(SCRIPTS) + 1, dtype=np.int64))
+                    table = found.setdefault(name, np.zeros((1 << RUN_BITS) + SCRIPT_COUNT, dtype=np.int64))
                     table[: 1 << RUN_BITS] += np.bincount(runs, minlength=1 << RUN_BITS)
-                    table[1 << RUN_BITS :] += np.bincount(scripts, minlength=len(SCRIPTS) + 1)
+                    table[1 << RUN_BITS :] += np.bincount(scripts, minlength=SCRIPT_COUNT)
         for name, table in found.items():
             yield pa.RecordBatch.from_pydict({"lang": [name], "counts": [table.tobytes()]})
 
-    counts: dict[str, np.ndarray] = {name: np.zeros((1 << RUN_BITS) + len(SCRIPTS) + 1) for name in sizes}
+    counts: dict[str, np.ndarray] = {name: np.zeros((1 << RUN_BITS) + SCRIPT_COUNT) for name in sizes}
     for row in sample.mapInArrow(count, "lang string, counts binary").toLocalIterator():
         counts[row.lang] = counts[row.lang] + np.frombuffer(row.counts, dtype=np.int64)
     return LanguageModel(counts)

@@ -57,6 +57,17 @@ def test_script_rules_languages_out(spark):
     assert letters.tolist() == [True, True, False]
 
 
+def test_languages_in_less_common_scripts(spark):
+    texts = {
+        "te": "నేను ప్రతి రోజు ఉదయం నది దగ్గర నడుస్తాను", "km": "ខ្ញុំ ដើរ នៅ ក្បែរ ទន្លេ រៀងរាល់ ព្រឹក",
+        "am": "በየቀኑ ጠዋት በወንዙ አጠገብ እሄዳለሁ", "ff": "𞤀𞤣𞤤𞤢𞤥 𞤨𞤵𞤤𞤢𞤪 𞤬𞤵𞤤𞤬𞤵𞤤𞤣𞤫", "en": "i walk by the river every morning",
+    }
+    model = fit_languages(spark.createDataFrame([(t, lang) for lang, t in texts.items()] * 5, "text string, lang string"))
+    words = [(lang, " ".join(text.split()[::-1])) for lang, text in texts.items()]
+    found = predict_languages(spark.createDataFrame(words, "lang string, text string"), model).collect()
+    assert {r.lang: (r.lang_pred, r.score) for r in found} == {lang: (lang, 1.0) for lang in texts}
+
+
 def test_search_finds_the_best_path():
     rng = np.random.default_rng(2)
     sizes = [5, 0, 7, 1, 6]
