@@ -55,12 +55,12 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, learned from three quarters of them and told from its text."""
+    """Each document's language and its spans in one, learned from three quarters of them and told from its text."""
     documents = _read(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = fit_languages(documents.where(~held_out))
     rows = documents.select("doc_id", "text", held_out.alias("held_out"))
-    return predict_languages(rows, model).select("doc_id", "held_out", "lang_pred", "score")
+    return predict_languages(rows, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

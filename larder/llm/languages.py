@@ -170,6 +170,27 @@ def fit_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMode
     return LanguageModel(counts)
 
 
+#: Columns that predictions add, with their types.
+ADDED = {"lang_pred": "string", "score": "double", "spans": "array<struct<lang: string, first_word: int, words: int>>"}
+
+
+def _spans(model: LanguageModel, labels: np.ndarray, words: np.ndarray) -> pa.Array:
+    """Each text's runs of words of one language, in order."""
+    new = np.ones(len(labels), dtype=bool)
+    new[1:] = labels[1:] != labels[:-1]
+    new[words[:-1][words[:-1] < len(labels)]] = True
+    starts = np.flatnonzero(new)
+    text = np.searchsorted(words, starts, side="right") - 1
+    lengths = np.diff(np.append(starts, len(labels)))
+    fields = {
+        "lang": pa.array(model.languages, pa.string()).take(pa.array(labels[starts])),
+        "first_word": pa.array((starts - words[text]).astype(np.int32)),
+        "words": pa.array(lengths.astype(np.int32)),
+    }
+    spans = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, words).astype(np.int32)), spans)
+
+
 def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,30 +203,34 @@ def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 total = np.maximum(votes.sum(axis=1), 1)
                 top = votes.argmax(axis=1)
                 names = pa.array(model.languages, pa.string()).take(pa.array(top))
-                arrays = [names, pa.array(votes[np.arange(len(part)), top] / total)]
+                arrays = [names, pa.array(votes[np.arange(len(part)), top] / total), _spans(model, labels, words)]
                 kept = [part.column(k) for k in range(part.num_columns)]
                 yield pa.RecordBatch.from_arrays(
-                    [*kept, *arrays], names=[*part.schema.names, "lang_pred", "score"]
+                    [*kept, *arrays], names=[*part.schema.names, *ADDED]
                 )
 
     return run
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to documents, from ``text`` alone.
+    """Add ``lang_pred``, ``score`` and ``spans`` to documents, from ``text`` alone.
 
     ``lang_pred`` is the language of most words, and ``score`` their share of all
-    words with letters. A null text, or one without any letter, is ``und`` with a
-    score of 0. Words in a script that no learned language uses can be in any.
-    Columns of the input that have the names of added ones are replaced.
+    words with letters. ``spans`` lists the runs of words in one language: lang,
+    first_word (from 0) and words, where white space separates words. A null text,
+    or one without any letter, is ``und`` with a score of 0 and no spans. Words in
+    a script that no learned language uses can be in any. If no language was
+    learned, texts with letters are ``und`` with a score of 1. Columns of the input
+    that have the names of added ones are replaced.
     """
-    documents = documents.drop("lang_pred", "score")
-    schema = f"{documents._jdf.schema().toDDL()}, lang_pred string, score double"
+    documents = documents.drop(*ADDED)
+    schema = ", ".join([documents._jdf.schema().toDDL(), *(f"{name} {kind}" for name, kind in ADDED.items())])
     labelled = documents.mapInArrow(_predict(model), schema)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return labelled.withColumns(
         {
             "lang_pred": F.when(letters, F.col("lang_pred")).otherwise("und"),
             "score": F.when(letters, F.col("score")).otherwise(0.0),
+            "spans": F.when(letters, F.col("spans")).otherwise(F.array().cast(ADDED["spans"])),
         }
     )

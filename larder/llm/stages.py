@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from larder.llm.columns import unused_name
 from larder.llm.decontamination import find_leaks
 from larder.llm.jaccard import near_duplicates
-from larder.llm.languages import fit_languages, predict_languages
+from larder.llm.languages import ADDED, fit_languages, predict_languages
 from larder.llm.mixing import mix_documents
 from larder.llm.sharding import shard_documents
 from larder.sources.storage import ensure_checkpoint_dir
 
-#: Texts of which no language has this share of the words are rejected.
-LEAST_SHARE = 0.5
-
 
 def _name() -> Column:
     """The document's id; a row without one gets a number above all usual ids from its text."""
@@ -37,11 +34,13 @@ def _named(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents without letters or a main language; the others get theirs where ``lang`` is null."""
-    aside = {c: unused_name(docs, c) for c in docs.columns if c.lower() in ("lang_pred", "score")}
-    told = predict_languages(docs.withColumnsRenamed(aside), fit_languages(docs))
-    told = told.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE))
-    told = told.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score")
+    """Reject documents without letters; the others get their main language where ``lang`` is null.
+
+    Texts in several languages stay. If no document has a ``lang``, there is none to learn, and it stays null.
+    """
+    aside = {c: unused_name(docs, c) for c in docs.columns if c.lower() in ADDED}
+    told = predict_languages(docs.withColumnsRenamed(aside), fit_languages(docs)).where("score > 0")
+    told = told.withColumn("lang", F.expr("coalesce(lang, nullif(lang_pred, 'und'))")).drop(*ADDED)
     return told.withColumnsRenamed({new: old for old, new in aside.items()})
 
 

@@ -40,6 +40,14 @@ def test_mixed_text_falls_into_spans(documents, model):
     assert sum(a != b for a, b in zip(names[: len(both.split())], names[1:])) <= 3
 
 
+def test_spans_are_returned(spark):
+    texts = {"ru": "мама мыла раму", "en": "mother washed the frame", "el": "η μητέρα έπλυνε"}
+    model = fit_languages(spark.createDataFrame([(t, lang) for lang, t in texts.items()] * 3, "text string, lang string"))
+    docs = spark.createDataFrame([(1, " ".join(texts.values())), (2, "12"), (3, None), (4, texts["en"])], "doc_id int, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in predict_languages(docs, model).collect()}
+    assert found == {1: [("ru", 0, 3), ("en", 3, 4), ("el", 7, 3)], 2: [], 3: [], 4: [("en", 0, 4)]}
+
+
 def test_odd_texts_have_defined_results(spark, model):
     rows = [(1, None), (2, ""), (3, "123 --- €"), (4, "\n\t "), (5, "мир"), (6, "a" * 300_000), (7, "𝄞"), (8, "é")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, score string")

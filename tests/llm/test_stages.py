@@ -11,6 +11,7 @@ import pytest
 from larder.llm import stages
 
 WORDS = {
+    "fr": "la une maison rivière matin les gens marchent souvent avec leurs vieux amis dans des champs verts et calmes",
     "en": "the a house river morning people often walk with their old friends through green fields and quiet streets",
     "de": "das ein haus fluss morgen leute gehen oft mit ihren alten freunden durch grüne felder und ruhige straßen",
 }
@@ -43,6 +44,16 @@ def test_language_stage_rejects_texts_without_letters_and_names_the_rest(spark):
     assert kept.where("doc_id is null").first().lang == "de"
 
 
+def test_language_stage_keeps_mixed_texts_and_unlabelled_corpora(spark):
+    rows = [(k, prose(k, lang), lang, "web") for k, lang in enumerate(["en", "de", "fr"] * 20)]
+    rows += [(100, " ".join(prose(90 + k, lang) for k, lang in enumerate(["en", "de", "fr"])), None, "web")]
+    assert ids(stages.in_known_language(spark, table(spark, rows), "")) == [*range(60), 100]
+    plain = [(k, text, None, source) for k, text, _, source in rows] + [(101, "12 !!", None, "web")]
+    kept = stages.in_known_language(spark, table(spark, plain), "")
+    assert ids(kept) == [*range(60), 100]
+    assert kept.where("lang is not null").isEmpty()
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, words=100)
     rows = [
