@@ -39,20 +39,32 @@ NOTICES = [
 #: Spellings that mean the same, as patterns over lower-case words, with the one kept.
 SPELLINGS = [
     (r"\blicenc", "licens"),
-    (r"\bsub licens", "sublicens"),
-    (r"\bnon ?(commercial|infringement)", "non$1"),
+    (r"\bsub\s+licens", "sublicens"),
+    (r"\bnon\s*(commercial|infringement)", "non$1"),
     (r"\backnowledgement", "acknowledgment"),
     (r"\b(recogni|organi|authori)s(?=e|ing|ation)", "$1z"),
-    (r"\bcopyright (owner|holder)s?\b", "copyright holder"),
+    (r"\bcopyright(\s+)(?:owner|holder)s?\b", "copyright$1holder"),
     (r"\bv(?=\d)", ""),
-    (r"\b(?:the|version|terms of|terms and conditions of|and or) ", ""),
+    (r"\b(?:(?:the|version)\b ?|(?:terms of|terms and conditions of|and or) )", ""),
 ]
+#: Left out too where a line ends within them.
+PHRASES = r"\b(?:terms of|terms and conditions of|and or) "
+
+#: What follows "copyright" in the sentences of licences, whose lines may start anywhere, but not in copyright lines.
+PROSE = (
+    r"\s+(?:holder|owner|notice|law|interest|disclaimer|doctrine|licen[cs]e|permission|statement|treaty|resulting|the software"
+    r"|(?:and|are|if|including|on|or)\b)|\W+(?:also means|line and)|-(?:-|like)|\.\s|,\s+(?:patent|moral|related|database|trademark|publicity)"
+)
+#: Further lines of a copyright line: only signs, years and placeholders.
+REST = r"\n[^\p{L}\n]*(?:\(c\)|<[^<>\n]{1,40}>|\d{4})[^\p{L}\n]*$"
+#: Ends the terms of some licences; advice on how to apply them may follow.
+TERMS_END = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words without punctuation or copyright lines, one spelling each; lines stay apart."""
     text = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n©]*(?:copyright\b(?!\s+(?:holder|owner|notice|law|interest))|©|c\) \d|all rights reserved)[^\n]*$", "")
+    text = F.regexp_replace(text, rf"(?m)^[^\p{{L}}\n©]*(?:copyright\b(?!{PROSE})|©|c\) \d|all rights reserved)[^\n]*$(?:{REST})*", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, kept in SPELLINGS:
         text = F.regexp_replace(text, pattern, kept)
@@ -62,6 +74,9 @@ def canonical(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Digests of all known texts and notices: (digest, whole, license_id, words)."""
     texts = [(path.stem, True, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    for key, _, text in texts[:]:
+        terms, end, _ = text.partition(TERMS_END)
+        texts += [(key, True, terms), (key, True, terms + end)] if end else []
     texts += [(key, False, form.format(name)) for key, names in NAMES.items() for name in names for form in NOTICES]
     known = spark.createDataFrame(texts, "license_id string, whole boolean, text string")
     # A whole text counts with and without the licence's name above it.
@@ -72,7 +87,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def _one_line(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, r"\s+", " "), PHRASES, ""))
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from larder.llm.licenses import TEXTS, find_licenses
+import re
+import textwrap
+
+from larder.llm.licenses import NAMES, TEXTS, find_licenses
 
 
 def test_whole_texts_and_notices(spark):
@@ -25,5 +28,22 @@ def test_whole_texts_and_notices(spark):
     }
 
 
+def test_every_stored_text_is_known_in_any_line_width(spark):
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in TEXTS.glob("*.txt")}
+    assert set(NAMES) - set(texts) == {"AGPL-3.0", "CC-BY-NC-4.0"}
+
+    def wrapped(text: str, width: int) -> str:
+        parts = re.split(r"\n\s*\n", text)
+        keep = re.compile(r"copyright \(c\)|copyright \[", re.IGNORECASE)
+        fill = lambda part: textwrap.fill(part, width, break_on_hyphens=False, break_long_words=False)
+        return "\n\n".join(part if keep.search(part) else fill(part) for part in parts)
+
+    rows = [(key, wrapped(text, width)) for key, text in texts.items() for width in (50, 61, 72, 83, 10_000)]
+    rows += [(key, texts[key].split("END OF TERMS")[0]) for key in ("Apache-2.0", "GPL-2.0", "GPL-3.0")]
+    table = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id int, text string")
+    found = {r.doc_id: r.license_id for r in find_licenses(table).collect()}
+    assert [(key, found[k]) for k, (key, _) in enumerate(rows) if found[k] != key] == []
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
