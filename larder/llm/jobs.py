@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.decontamination import find_leaks
+from larder.llm.divergence import source_divergence
 from larder.llm.embeddings import near_duplicate_vectors
 from larder.llm.jaccard import near_duplicates
 from larder.llm.language_model import score_texts
@@ -78,3 +79,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near-duplicates, its group, and whether it stays for the group."""
     return near_duplicate_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def source_word_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words stray from the other sources of its language, and by which terms."""
+    return source_divergence(_read(spark, data_dir, "documents"))
