@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,11 @@ _TERM = re.compile(rb"[a-z\x80-\xff]+")
 _GAP = re.compile(rb"[^a-z\x80-\xff]")
 
 
+def reference_sql() -> str:
+    """What ``source_divergence`` returns for the view ``documents``, in DuckDB SQL."""
+    return (Path(__file__).parent / "sql" / "source_divergence.sql").read_text(encoding="utf-8")
+
+
 def _terms(text: bytes) -> Iterator[list[bytes]]:
     """The lower-cased terms of a text, a few million bytes at a time."""
     start = 0

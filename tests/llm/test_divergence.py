@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import random
-from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
 
-import larder.llm
-from larder.llm.divergence import ADDED, SCALE, CountTrees, shares, source_divergence
+from larder.llm.divergence import ADDED, SCALE, CountTrees, reference_sql, shares, source_divergence
 from tests import oracle
 
-SQL = (Path(larder.llm.__file__).parent / "sql" / "source_divergence.sql").read_text(encoding="utf-8")
 SCHEMA = "doc_id long, text string, lang string, source string, value int, term int"
 
 
@@ -41,7 +38,7 @@ def test_matches_reference_sql(spark, monkeypatch, tmp_path, block):
     table.write.parquet(str(tmp_path / "documents"))
     con.execute(f"create view documents as select * from read_parquet('{tmp_path}/documents/*.parquet')")
     found = source_divergence(table)
-    oracle.assert_same(found, con, SQL)
+    oracle.assert_same(found, con, reference_sql())
     assert found.where("lang = 'fr' and value = 0 and part = 'pair'").count() == 2
 
 
@@ -49,7 +46,7 @@ def test_stored_documents_match_reference_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         con = duckdb.connect()
         con.execute(f"create view documents as select * from read_parquet('{folder}/documents.parquet')")
-        oracle.assert_same(source_divergence(spark.read.parquet(f"{folder}/documents.parquet")), con, SQL)
+        oracle.assert_same(source_divergence(spark.read.parquet(f"{folder}/documents.parquet")), con, reference_sql())
 
 
 def test_shares_are_exact_for_large_counts():
