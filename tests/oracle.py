@@ -13,6 +13,7 @@ import pyarrow as pa
 
 TABLES = [
     "feed_rows", "app_users", "couriers", "shops", "catalog", "order_headers", "courier_assignments", "order_lines",
+    "past_orders", "past_lines", "documents", "embeddings", "pages",
 ]
 
 
