@@ -49,12 +49,17 @@ def split_delivery_address(col: Column) -> tuple[Column, Column]:
     return city, rest
 
 
-def canonical_city(col: Column) -> Column:
+def canonical_spelling(col: Column) -> Column:
     """Lower case, outer white space removed and inner runs of it as one space."""
     inner = F.regexp_replace(col, _WS_CLASS + "+", " ")
     return F.lower(strip_whitespace(inner))
 
 
+def canonical_city(col: Column) -> Column:
+    """A city's name without differences in case and white space."""
+    return canonical_spelling(col)
+
+
 def phone_digits(col: Column) -> Column:
     """Keep the ASCII digits; an 11-digit number starting with 8 starts with 7."""
     digits = F.regexp_replace(col, "[^0-9]", "")

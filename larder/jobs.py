@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 from larder.functions.timefns import calendar_parts, wall_clock
 from larder.operators import checks as C
 from larder.operators import load as L
+from larder.plans import active_users as AU
 from larder.plans import baskets as BK
 from larder.plans import changes as CH
+from larder.plans import deliveries as D
+from larder.plans import demand_periods as DP
 from larder.plans import estimates as ES
 from larder.plans import feed_audit as FA
 from larder.plans import graphs as G
+from larder.plans import habits as H
 from larder.plans import marts as M
 from larder.plans import models as ML
 from larder.plans import operations as O
 from larder.plans import repricing as RP
 from larder.plans import resumable as R
 from larder.plans import sales as SA
+from larder.plans import streets as ST
 from larder.plans import validity as V
 from larder.streaming import alerts as SAL
 from larder.streaming import feed_stream as FS
@@ -215,6 +220,12 @@ def revenue_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.revenue_as_ordered(feed(spark, data_dir), core(spark, data_dir), loaded_core(spark, data_dir))
 
 
+def sales_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each item sold at each of its prices, every order at the price valid when it was placed."""
+    prices = RP.listed_prices(feed(spark, data_dir), read_table(spark, data_dir, "catalog"))
+    return RP.sales_by_price(prices, load_order_headers(spark, data_dir), load_order_lines(spark, data_dir))
+
+
 # --- analyses over the marts ------------------------------------------------
 
 
@@ -329,6 +340,26 @@ def peak_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.peak_deliveries(*_t(spark, data_dir, "order_headers", "courier_assignments"))
 
 
+def courier_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that shared time with others of the same courier: shared trips and doubtful records."""
+    return D.courier_overlaps(*_t(spark, data_dir, "order_headers", "courier_assignments"))
+
+
+def street_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every street spelling of the delivery addresses and its correct form."""
+    return ST.street_corrections(*_t(spark, data_dir, "order_headers"))
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active per store on each day and in the 7 and 28 days up to it.
+
+    Each day's summary is stored in the lasting folder of the tables, where
+    ``active_users_between`` answers any other range of days.
+    """
+    sketches = AU.daily_user_sketches(load_order_headers(spark, data_dir))
+    return AU.rolling_active_users(publish_table(sketches, f"{tables_dir(spark, data_dir)}/daily_users"))
+
+
 def replacement_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.replacement_pairs(*_t(spark, data_dir, "order_lines", "order_headers"))
 
@@ -659,6 +690,22 @@ def archive_next_items(spark: SparkSession, data_dir: str, top_n: int = 10) -> D
     return ML.user_item_recommendations(lines, orders, top_n=top_n)
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.2) -> DataFrame:
+    """Which categories archived users buy after which others."""
+    purchases = H.category_purchases(*archive(spark, data_dir), read_table(spark, data_dir, "catalog"))
+    return H.purchase_sequences(purchases, min_support)
+
+
+def reorder_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long archived users waited before ordering again, by how their order went."""
+    return H.reorder_survival(archive(spark, data_dir)[0])
+
+
+def store_demand_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady demand in each store's archived orders."""
+    return DP.store_demand_periods(archive(spark, data_dir)[0])
+
+
 # --- relational database ------------------------------------------------------------
 
 

@@ -6,10 +6,11 @@ old orders.  These plans set the rewritten figures beside the original ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.money import apply_order_discount, money_sum, ten_thousandths_to_money
+from larder.operators.asof import asof_join, valid_until
 from larder.plans.marts import net_total
 from larder.sources.core import Core
 from larder.tables import MONEY, SRC_FILE, SRC_ROW
@@ -82,3 +83,45 @@ def revenue_as_ordered(feed: DataFrame, before: Core, after: Core) -> DataFrame:
     return orders.select("order_id", revenue("_now").alias("revenue"), revenue("_then").alias("revenue_as_ordered")).withColumn(
         "repricing_effect", (F.col("revenue") - F.col("revenue_as_ordered")).cast("decimal(13,2)")
     )
+
+
+def listed_prices(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Price periods of each item: (item_id, valid_from, valid_until, item_price).
+
+    Export files with a time in their path list prices: the last row of an item
+    among one time's files sets its price from then on. The first listed price
+    also holds before; an item never listed keeps its catalog price. Equal
+    neighbouring prices are one period, and the first has no ``valid_from``.
+    """
+    time = F.regexp_replace(F.regexp_extract(SRC_FILE, r"(\d{4}-\d\d-\d\dT\d\d)", 1), "T(..)", " $1:00:00")
+    rows = feed.where("item_id is not null and item_price is not null").select(
+        "item_id", time.try_cast("timestamp_ntz").alias("time"), F.struct(SRC_FILE, SRC_ROW).alias("place"), "item_price"
+    )
+    listed = rows.where("time is not null").groupBy("item_id", "time").agg(F.max_by("item_price", "place").alias("item_price"))
+    known = catalog.where("item_price is not null").groupBy("item_id").agg(F.max("item_price").cast("long").alias("item_price"))
+    unlisted = known.join(listed, "item_id", "left_anti")
+    by_time = Window.partitionBy("item_id").orderBy("time")
+    before = F.lag("item_price").over(by_time)
+    changes = listed.withColumn("_before", before).where("_before is null or _before <> item_price")
+    valid_from = F.when(F.col("_before").isNotNull(), F.col("time")).alias("valid_from")
+    periods = changes.select("item_id", valid_from, "item_price").unionByName(unlisted, allowMissingColumns=True)
+    return valid_until(periods, ["item_id"], "valid_from")
+
+
+def sales_by_price(prices: DataFrame, order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Orders and units that each item sold in each of its price periods, unsold periods included.
+
+    An order counts at the price valid when it was placed. Lines are summed per
+    order and item before they meet the prices.
+    """
+    units = F.greatest(F.col("item_quantity") - F.coalesce("item_canceled_quantity", F.lit(0)), F.lit(0))
+    sold = order_lines.groupBy("order_id", "item_id").agg(F.sum(units).alias("units"))
+    placed = order_headers.where("created_at is not null").select("order_id", "created_at")
+    priced = asof_join(sold.join(placed, "order_id"), prices, ["item_id"], "created_at", "valid_from", "valid_until")
+    periods = prices.select("item_id", "valid_from", "item_price", F.lit(0).cast("long").alias("orders"), F.lit(0).cast("long").alias("units"))
+    return (
+        priced.select("item_id", "valid_from", "item_price", F.lit(1).cast("long").alias("orders"), F.coalesce("units", F.lit(0)).alias("units"))
+        .unionByName(periods)
+        .groupBy("item_id", "valid_from", "item_price")
+        .agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
+    )

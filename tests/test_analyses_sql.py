@@ -47,6 +47,8 @@ ANALYSES = [
     "user_phone_history",
     "shared_phone_users",
     "peak_deliveries",
+    "courier_overlaps",
+    "reorder_survival",
     "cascade_delete_items_couriers",
     "store_city_mismatch",
     "cascade_delete_orders",
