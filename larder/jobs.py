@@ -592,6 +592,11 @@ def stream_late_cancellations(spark: SparkSession, data_dir: str, root: str | No
     return SAL.stream_late_cancellations(spark, _feed_path(data_dir), root or new_run_dir(spark, "stream-alerts"))
 
 
+def stream_overdue_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One alert per order neither handed over nor canceled within 90 minutes."""
+    return SAL.stream_overdue_orders(spark, _feed_path(data_dir), root or new_run_dir(spark, "stream-overdue"))
+
+
 def stream_dedup_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     return SAL.stream_dedup_feed(spark, _feed_path(data_dir), root or new_run_dir(spark, "stream-dedup"))
 

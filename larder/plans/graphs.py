@@ -1,10 +1,9 @@
 """Graph analyses expressed as iterated DataFrame joins.
 
-Both algorithms keep one row per node and one row per edge and advance by
-joining node values onto edges and aggregating per target node, so every
-step is a pair of shuffles sized by the graph, never by one node's degree
-in one task (partial aggregation combines a hub's incoming values
-map-side).  State is checkpointed to the shared checkpoint folder every
+They advance by joining node values onto edges and aggregating per target
+node, so every step is a pair of shuffles sized by the graph, never by one
+node's degree in one task (partial aggregation combines a hub's incoming
+values map-side).  State is checkpointed to the shared checkpoint folder every
 few steps, which cuts the lineage and lets a job that loses an executor
 recompute only from the last checkpoint.
 """
@@ -14,33 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.components import connected_components
 from larder.plans.baskets import basket_rows
 from larder.sources.storage import ensure_checkpoint_dir
 
 STORE, COURIER = "store", "courier"
 
 
-def _label(kind: int, col: F.Column) -> F.Column:
-    """A component label ordered first by node kind (stores 0, couriers 1), then id."""
-    return F.struct(F.lit(kind).alias("k"), col.alias("v"))
-
-
-def courier_store_edges(courier_assignments: DataFrame, order_headers: DataFrame, shops: DataFrame) -> DataFrame:
-    """Distinct (driver_id, store_id) links: the courier carried an order of that shop."""
-    orders = order_headers.select("order_id", "store_id")
-    stores = shops.select("store_id")
-    return (
-        courier_assignments.select("order_id", "driver_id")
-        .join(orders, "order_id")
-        .join(stores, "store_id", "left_semi")
-        .select(F.col("driver_id").cast("long").alias("driver_id"), F.col("store_id").cast("long").alias("store_id"))
-        .distinct()
-    )
-
-
-def courier_store_components(
-    courier_assignments: DataFrame, order_headers: DataFrame, shops: DataFrame, max_rounds: int = 1000
-) -> DataFrame:
+def courier_store_components(courier_assignments: DataFrame, order_headers: DataFrame, shops: DataFrame) -> DataFrame:
     """Connected components of the bipartite courier-store graph.
 
     Nodes are every shop and every courier with an assignment on a known
@@ -49,117 +29,21 @@ def courier_store_components(
     smallest courier id where it holds no store (a courier whose orders
     all name unknown shops).
 
-    Labels are ``(is_courier, id)`` pairs, so any store id beats any
-    courier id under ``min``.  Each round passes the smallest label from
-    couriers to shops and back; the rounds stop once no label changes.
-    """
-    spark = order_headers.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = courier_store_edges(courier_assignments, order_headers, shops).checkpoint(eager=True)
-    stores = shops.select(F.col("store_id").cast("long").alias("store_id")).distinct()
-    store_lab = stores.select("store_id", _label(0, F.col("store_id")).alias("lab"))
-    couriers = (
-        courier_assignments.select("order_id", F.col("driver_id").cast("long").alias("driver_id"))
-        .join(order_headers.select("order_id"), "order_id", "left_semi")
-        .select("driver_id")
-        .distinct()
-    )
-    courier_lab = couriers.select("driver_id", _label(1, F.col("driver_id")).alias("lab"))
-    store_lab = store_lab.checkpoint(eager=True)
-    courier_lab = courier_lab.checkpoint(eager=True)
-
-    for _ in range(max_rounds):
-        to_courier = edges.join(store_lab, "store_id").groupBy("driver_id").agg(F.min("lab").alias("_in"))
-        new_courier = (
-            courier_lab.join(to_courier, "driver_id", "left")
-            .select("driver_id", F.least("lab", F.coalesce("_in", "lab")).alias("lab"))
-            .checkpoint(eager=True)
-        )
-        to_store = edges.join(new_courier, "driver_id").groupBy("store_id").agg(F.min("lab").alias("_in"))
-        new_store = (
-            store_lab.join(to_store, "store_id", "left")
-            .select("store_id", F.least("lab", F.coalesce("_in", "lab")).alias("lab"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            new_store.join(store_lab.withColumnRenamed("lab", "_old"), "store_id")
-            .where(F.col("lab") != F.col("_old"))
-            .limit(1)
-            .count()
-            + new_courier.join(courier_lab.withColumnRenamed("lab", "_old"), "driver_id")
-            .where(F.col("lab") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        store_lab, courier_lab = new_store, new_courier
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-    return store_lab.select(
-        F.lit(STORE).alias("node_type"), F.col("store_id").alias("node_id"), F.col("lab.v").alias("component_id")
-    ).unionByName(
-        courier_lab.select(
-            F.lit(COURIER).alias("node_type"), F.col("driver_id").alias("node_id"), F.col("lab.v").alias("component_id")
-        )
-    )
-
-
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_steps: int = 1000,
-    steps_per_checkpoint: int = 10,
-) -> DataFrame:
-    """PageRank on a weighted directed graph with uniform jumps from dangling nodes.
-
-    ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and a positive
-    weight ``w``.  The walker follows an edge with probability
-    proportional to its weight and, from a node without edges, jumps
-    uniformly.  Both the teleport and the dangling jumps spread mass
-    uniformly, so the rank vector is ``c * s`` where ``s`` solves
-    ``s = 1/n + d * P^T s`` over the real edges only and ``c`` makes the
-    ranks sum to 1.  That iteration needs no global sum per step, so
-    several steps are stacked in one plan between checkpoints.
-
-    The transitions are stored hash-partitioned by ``src`` and every step
-    ends in a ``groupBy`` on the node, which leaves the new vector
-    partitioned the same way; the join of the next step therefore reads
-    both sides in place, and a step costs one shuffle of partial sums.
+    Nodes are (is_courier, id) pairs, so any store precedes any courier.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = nodes.select("node").repartition(parts, "node").checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node bigint, pagerank double")
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    trans = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("_out")).cast("double").alias("p"))
-        .repartition(parts, "src")
-        .checkpoint(eager=True)
+    store = F.struct(F.lit(0).alias("kind"), F.col("store_id").cast("long").alias("id"))
+    courier = F.struct(F.lit(1).alias("kind"), F.col("driver_id").cast("long").alias("id"))
+    stores = shops.where("store_id is not null").select("store_id").distinct()
+    carried = courier_assignments.select("order_id", "driver_id").join(order_headers.select("order_id", "store_id"), "order_id")
+    links = carried.select("driver_id", "store_id").distinct()
+    nodes = stores.select(store.alias("node")).union(links.where("driver_id is not null").select(courier.alias("node")).distinct())
+    edges = links.dropna().join(stores, "store_id", "left_semi").select(courier.alias("a"), store.alias("b"))
+    grouped = nodes.join(connected_components(edges), "node", "left")
+    return grouped.select(
+        F.when(F.col("node.kind") == 0, STORE).otherwise(COURIER).alias("node_type"),
+        F.col("node.id").alias("node_id"),
+        F.coalesce("component.id", "node.id").alias("component_id"),
     )
-    base = 1.0 / n
-    zero = nodes.select("node", F.lit(0.0).alias("_in"))
-
-    def step(cur: DataFrame) -> DataFrame:
-        flow = trans.join(cur.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("p") * F.col("s")).alias("_in")
-        )
-        return (
-            flow.unionByName(zero)
-            .groupBy("node")
-            .agg((F.lit(base) + F.lit(damping) * F.sum("_in")).alias("s"))
-        )
-
-    s = iterate_to_fixpoint(nodes.select("node", F.lit(base).alias("s")), step, "node", tol, max_steps, steps_per_checkpoint)
-    total = s.select(F.sum("s")).scalar()
-    return s.select("node", (F.col("s") / total).alias("pagerank"))
 
 
 def iterate_to_fixpoint(

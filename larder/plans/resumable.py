@@ -28,15 +28,20 @@ from larder.sources.storage import list_versions, publish_table
 from larder.tables import SRC_FILE
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "step int, last_file string, core_dir string"
+MANIFEST_SCHEMA = "step int, last_file string, core_dir string, last_batch long"
 
 
 @dataclass(frozen=True)
 class LoadState:
-    """The committed state of a resumable load: its last file, and each step's folder, oldest first."""
+    """The committed state of a resumable load.
+
+    Its last file, each step's folder, oldest first, and for a load that is fed
+    by a stream the last micro-batch taken in.
+    """
 
     last_file: str | None = None
     step_dirs: tuple[str, ...] = ()
+    last_batch: int = -1
 
     @property
     def core_dir(self) -> str | None:
@@ -51,7 +56,11 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame:
 def committed_state(spark: SparkSession, root: str) -> LoadState:
     """The last committed state of the load at ``root`` (one row per step reaches the driver)."""
     steps = _manifest(spark, root).orderBy("step").collect()
-    return LoadState(steps[-1].last_file, tuple(r.core_dir for r in steps)) if steps else LoadState()
+    if not steps:
+        return LoadState()
+    # A step without rows to apply names the folder of the one before.
+    dirs = dict.fromkeys(r.core_dir for r in steps if r.core_dir is not None)
+    return LoadState(steps[-1].last_file, tuple(dirs), steps[-1].last_batch)
 
 
 def current_core(spark: SparkSession, root: str, base: Core) -> Core:
@@ -69,23 +78,30 @@ def pending_rows(feed: DataFrame, state: LoadState, files: int | None = None) ->
     return rows.where(F.col(SRC_FILE) <= F.lit(last))
 
 
-def commit_step(spark: SparkSession, root: str, rows: DataFrame, write: Callable[[str], None]) -> LoadState:
+def commit_step(
+    spark: SparkSession, root: str, rows: DataFrame, write: Callable[[str], None], last_batch: int = -1
+) -> LoadState:
     """Run one step over ``rows``: ``write(step_dir)`` stores its tables, then the manifest commits.
 
     All files of ``rows`` must come after the last applied one.  Until the
-    manifest version is published, nothing the step wrote is visible.
+    manifest version is published, nothing the step wrote is visible.  A step
+    without rows is committed only to record a new ``last_batch``.
     """
     state = committed_state(spark, root)
     first, last = rows.agg(F.min(SRC_FILE), F.max(SRC_FILE)).first()
-    if last is None:
+    if last is None and last_batch <= state.last_batch:
         return state
-    if state.last_file is not None and first.encode() <= state.last_file.encode():
+    if None not in (first, state.last_file) and first.encode() <= state.last_file.encode():
         raise ValueError(f"{first} is not after the last applied file {state.last_file}")
-    step = len(state.step_dirs) + 1
-    # A folder of its own per attempt: what a stopped attempt left is never mixed in.
-    step_dir = f"{root}/step-{step:06d}-{uuid.uuid4().hex[:8]}"
-    write(step_dir)
-    manifest = _manifest(spark, root).union(spark.createDataFrame([(step, last, step_dir)], MANIFEST_SCHEMA))
+    manifest = _manifest(spark, root)
+    step = manifest.count() + 1
+    if last is None:
+        last, step_dir = state.last_file, state.core_dir
+    else:
+        # A folder of its own per attempt: what a stopped attempt left is never mixed in.
+        step_dir = f"{root}/step-{step:06d}-{uuid.uuid4().hex[:8]}"
+        write(step_dir)
+    manifest = manifest.union(spark.createDataFrame([(step, last, step_dir, last_batch)], MANIFEST_SCHEMA))
     publish_table(manifest.coalesce(1), f"{root}/{MANIFEST}", number=step)
     return committed_state(spark, root)
 

@@ -12,10 +12,13 @@ order on the path, never a later timestamp.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+import json
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +35,6 @@ from larder.tables import (
 )
 
 
-# Files whose footers are read at the same time.
-FOOTER_READERS = 16
-
-
 class FeedError(ValueError):
     """The feed is missing, or lacks a required column."""
 
@@ -55,14 +54,48 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(SRC_FILE, SRC_ROW, *FEED_COLUMNS)
 
 
-def export_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of all Parquet files at any depth below ``folder``, in path order."""
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (path, kind): the types of each file's feed columns as text, from its footer alone."""
+    for batch in batches:
+        kinds = []
+        for path, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            if content is None:
+                system, name = _file_system(path)
+                schema = pq.read_schema(name, filesystem=system)
+            else:
+                schema = pq.read_schema(pa.BufferReader(content))
+            kinds.append(json.dumps({f.name: str(f.type) for f in schema if f.name in FEED_COLUMNS}, sort_keys=True))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kinds, pa.string())], names=["path", "kind"])
+
+
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path within."""
+    return fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1).replace("file://////", "file:///").replace("s3a:", "s3:", 1))
+
+
+def export_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """All Parquet files at any depth below ``folder``, in path order, by the types of their columns.
+
+    Footers are read where tasks run, in one job for all files. On a file system
+    that only Spark can open, that job takes in whole files.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
     try:
-        found = listing.load(folder).select("path").collect()
+        found = listing.load(folder)
+        first = found.select("path").first()
     except AnalysisException as exc:
         raise FeedError(f"cannot list the export folder {folder}: {exc}") from exc
-    return sorted(row.path for row in found)
+    if first is None:
+        raise FeedError(f"no export file below {folder}")
+    try:
+        _file_system(first.path)
+        content = F.lit(None).cast("binary")
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, ImportError, OSError):
+        content = F.col("content")
+    files: dict[str, list[str]] = {}
+    for row in sorted(found.select("path", content.alias("content")).mapInArrow(_footers, "path string, kind string").collect()):
+        files.setdefault(row.kind, []).append(row.path)
+    return files
 
 
 def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,23 +107,16 @@ def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     read in groups of equal types, as few as there are kinds of exporter, and
     each group is cast to the stored types.  Extra columns are ignored.  An
     empty folder, or a file lacking one of the 25 columns, is an error that
-    names it.  Only the files' footers pass through the calling process.
+    names it.  Only the files' names and types pass through the calling process.
     """
     files = export_files(spark, folder)
-    if not files:
-        raise FeedError(f"no export file below {folder}")
-    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, files))
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for path, schema in zip(files, schemas):
-        for name in FEED_COLUMNS:
-            if name not in schema.names:
-                raise FeedError(f"{path}: missing column {name!r}")
-        columns = T.StructType([T.StructField(c, schema[c].dataType) for c in FEED_COLUMNS])
-        groups.setdefault(columns.json(), (columns, []))[1].append(path)
+    lacking = [(paths[0], name) for kind, paths in files.items() for name in FEED_COLUMNS if name not in json.loads(kind)]
+    if lacking:
+        path, name = min(lacking, key=lambda found: found[0])
+        raise FeedError(f"{path}: missing column {name!r}")
     parts = [
         typed_feed(
-            spark.read.schema(columns)
+            spark.read.schema(spark.read.parquet(paths[0]).select(*FEED_COLUMNS).schema)
             .parquet(*paths)
             .select(
                 F.col("_metadata.file_path").alias(SRC_FILE),
@@ -98,7 +124,7 @@ def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
                 *FEED_COLUMNS,
             )
         )
-        for columns, paths in groups.values()
+        for paths in files.values()
     ]
     return reduce(DataFrame.unionByName, parts)
 

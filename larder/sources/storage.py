@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.tables import TableSpec
 
-VERSION_PREFIX = "v-"
+VERSION_PREFIX, ADDED_PREFIX = "v-", "added-to-"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -66,6 +66,14 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders right below ``root``, in order; none if it doesn't exist."""
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jroot) if s.isDirectory())
+
+
 def list_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed versions of a published table, oldest first."""
     fs, jroot = _fs(spark, root)
@@ -97,11 +105,17 @@ def publish_table(df: DataFrame, root: str, number: int | None = None) -> DataFr
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The current (newest committed) version of a published table."""
+    """The current (newest committed) version of a published table, with the rows added to it."""
     versions = list_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no committed version of the table at {root}")
-    return spark.read.parquet(versions[-1])
+    return spark.read.parquet(versions[-1], *list_versions(spark, _added_to(versions[-1])))
+
+
+def _added_to(version: str) -> str:
+    """The folder of the rows added to a version, each insert a committed folder of its own."""
+    root, name = version.rsplit("/", 1)
+    return f"{root}/{ADDED_PREFIX}{name}"
 
 
 def create_table(spark: SparkSession, spec: TableSpec, root: str) -> None:
@@ -116,6 +130,9 @@ def insert_rows(rows: DataFrame, spec: TableSpec, root: str) -> DataFrame:
     Columns that ``rows`` lacks take their declared default, or NULL without
     one.  Rows that break a required column, or whose key the table already
     holds, are left out, so inserting the same rows again changes nothing.
+    Of new rows that share a key, the least by its values enters.  All rows of
+    an insert become visible at once, when its write has committed; one that
+    fails leaves the table as it was.
     """
     spark = rows.sparkSession
     create_table(spark, spec, root)
@@ -127,7 +144,8 @@ def insert_rows(rows: DataFrame, spec: TableSpec, root: str) -> DataFrame:
         ]
     )
     new = filled.dropna(subset=list(spec.required)).join(stored.select(*spec.key), list(spec.key), "left_anti")
-    new.select(*spec.columns).write.mode("append").parquet(list_versions(spark, root)[-1])
+    once = new.groupBy(*spec.key).agg(F.min(F.struct(*spec.columns)).alias("_row")).select("_row.*")
+    publish_table(once, _added_to(list_versions(spark, root)[-1]))
     return read_published(spark, root)
 
 

@@ -1,13 +1,14 @@
 """Structured Streaming over arriving export files.
 
 Export files land in a folder (or one table holding many files) and are
-read with Spark's file stream.  Each micro-batch is stored as it arrives,
-since it may hold only part of an export file.  Once the stream has taken
-in all that is available, the stored rows of all new files are applied in
-path order, in one step that commits through the manifest of
-``larder.plans.resumable``.  A run that stops half way leaves its rows
-stored, and the next run on the same folder goes on from there.  Rows that
-arrive for a file already applied, or for one before it, raise an error.
+read with Spark's file stream.  Each micro-batch is stored as it arrives, in
+a folder of its own, since it may hold only part of an export file.  Once the
+stream has taken in all that is available, the rows of the micro-batches not
+applied yet are applied in path order, in one step that commits through the
+manifest of ``larder.plans.resumable``; older ones are never opened again.  A
+run that stops half way leaves its rows stored, and the next run on the same
+folder goes on from there.  Rows that arrive for a file already applied, or
+for one before it, come too late: they are set aside for ``late_rows``.
 
 Per-file semantics that Spark's built-in watermark cannot express (a
 watermark that moves between files of one micro-batch) are computed
@@ -30,12 +31,11 @@ from larder.plans.marts import mart_orders
 from larder.plans.resumable import LoadState, commit_step, committed_state, current_core
 from larder.sources.core import Core, publish_core, read_published_core
 from larder.sources.feed import typed_feed
-from larder.sources.storage import publish_table, read_published
+from larder.sources.storage import folder_names, list_versions, publish_table, read_published
 from larder.tables import SRC_FILE, SRC_ROW
 
 # A handler gets the rows of the new files and the committed state, and writes
 # its tables below the step folder it is given.
-PART = "_part"
 Handler = Callable[[DataFrame, LoadState, str], None]
 
 
@@ -55,30 +55,33 @@ def feed_source(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 def run_file_stream(spark: SparkSession, source: DataFrame, root: str, handler: Handler) -> LoadState:
     """Take in all that ``source`` has, then apply the new files in one committed step."""
-    landed = f"{root}/landed"
+
+    def land(rows: DataFrame, batch: int) -> None:
+        # A micro-batch that a stopped run wrote is written again; readers take the newest version.
+        publish_table(rows, f"{root}/landed/{batch:012d}")
+
     query = (
-        source.writeStream.format("parquet")
-        .option("path", landed)
+        source.writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{root}/_stream_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     state = committed_state(spark, root)
-    # Each part is one file that the stream has written and never changes.
-    parts = spark.read.schema(source.schema).parquet(landed).withColumn(PART, F.input_file_name())
-    if state.core_dir is not None:
-        parts = parts.join(read_published(spark, f"{state.core_dir}/applied_parts"), PART, "left_anti")
-    rows = publish_table(parts, f"{root}/arrived")
+    new = [name for name in folder_names(spark, f"{root}/landed") if int(name) > state.last_batch]
+    if not new:
+        return state
+    rows = spark.read.parquet(*(list_versions(spark, f"{root}/landed/{name}")[-1] for name in new))
+    if state.last_file is not None:
+        publish_table(rows.where(F.col(SRC_FILE) <= state.last_file), f"{root}/late/{new[-1]}")
+        rows = rows.where(F.col(SRC_FILE) > state.last_file)
+    return commit_step(spark, root, rows, lambda step_dir: handler(rows, state, step_dir), int(new[-1]))
 
-    def write(step_dir: str) -> None:
-        handler(rows.drop(PART), state, step_dir)
-        done = rows.select(PART).distinct()
-        if state.core_dir is not None:
-            done = done.union(read_published(spark, f"{state.core_dir}/applied_parts"))
-        publish_table(done, f"{step_dir}/applied_parts")
 
-    return commit_step(spark, root, rows, write)
+def late_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows that arrived too late for the stream at ``root`` to apply, or None before its second step."""
+    steps = [f"{root}/late/{name}" for name in folder_names(spark, f"{root}/late")]
+    return spark.read.parquet(*(list_versions(spark, step)[-1] for step in steps)) if steps else None
 
 
 # --- keeping the core tables current -------------------------------------------
@@ -132,8 +135,8 @@ def stream_orders_mart(spark: SparkSession, source_path: str, base: Core, root:
 LATENESS = _dt.timedelta(hours=24)
 
 
-def _file_watermarks(rows: DataFrame, clock: _dt.datetime | None) -> DataFrame:
-    """Each file's watermark: the latest created_at of all earlier files, less the lateness.
+def file_clocks(rows: DataFrame, clock: _dt.datetime | None) -> DataFrame:
+    """(src_file, before, clock): the latest created_at of all earlier files, and with the file's own.
 
     The window orders one row per new file; ``clock`` stands for the files of earlier steps.
     """
@@ -141,7 +144,7 @@ def _file_watermarks(rows: DataFrame, clock: _dt.datetime | None) -> DataFrame:
     before = F.max("_latest").over(Window.orderBy(SRC_FILE).rowsBetween(Window.unboundedPreceding, -1))
     if clock is not None:
         before = F.greatest(before, wall_clock(clock))
-    return latest.select(SRC_FILE, (before - F.lit(LATENESS)).alias("_watermark"))
+    return latest.select(SRC_FILE, before.alias("before"), F.greatest(before, "_latest").alias("clock"))
 
 
 def hour_start(ts):
@@ -169,8 +172,8 @@ def hourly_handler(spark: SparkSession, root: str) -> Handler:
         raw_events = rows.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull()).select(
             SRC_FILE, SRC_ROW, F.col("created_at").alias("_event_time"), "order_id", city.alias("city")
         )
-        kept = raw_events.join(_file_watermarks(rows, clock), SRC_FILE, "left").where(
-            F.col("_watermark").isNull() | (F.col("_event_time") >= F.col("_watermark"))
+        kept = raw_events.join(file_clocks(rows, clock), SRC_FILE, "left").where(
+            F.col("before").isNull() | (F.col("_event_time") >= F.col("before") - F.lit(LATENESS))
         )
         fresh = kept.select(hour_start(F.col("_event_time")).alias("window_start"), "city", "order_id")
         merged = open_w.unionByName(fresh).distinct()

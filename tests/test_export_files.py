@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from larder import jobs
 from larder.operators.load import load_feed
-from larder.sources.feed import FeedError, scan_feed_files
+from larder.sources.feed import FeedError, export_files, scan_feed_files
 from larder.sources.storage import insert_rows, read_published
 from larder.tables import CORE_TABLE_NAMES, FEED_COLUMNS, MART_ORDERS
 
@@ -50,6 +52,34 @@ def test_a_file_without_a_column_and_an_empty_folder_are_refused(spark, tmp_path
         scan_feed_files(spark, str(tmp_path))
 
 
+def test_many_files_take_no_more_jobs_than_few(spark, exports, tmp_path):
+    kinds = [pq.read_table(path).slice(0, 1) for path in sorted(Path(exports).rglob("*.parquet"))[:2]]
+    jobs_run = {}
+    for files in (4, 400):
+        for k in range(files):
+            folder = tmp_path / str(files) / f"part {k % 7}=%41"
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(kinds[k % 2], folder / f"{k}.parquet")
+        spark.sparkContext.setJobGroup(f"{files} files", "")
+        assert {len(paths) for paths in export_files(spark, str(tmp_path / str(files))).values()} == {files // 2}
+        scan_feed_files(spark, str(tmp_path / str(files)))
+        jobs_run[files] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{files} files"))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs_run[400] <= jobs_run[4] + 2  # Spark lists many folders in a job of its own
+
+
+def test_files_that_only_spark_can_open(spark, exports, monkeypatch):
+    from larder.sources import feed
+
+    known = export_files(spark, exports)
+
+    def unknown(path):
+        raise pa.ArrowInvalid("made up for the test")
+
+    monkeypatch.setattr(feed, "_file_system", unknown)
+    assert export_files(spark, exports) == known
+
+
 def test_nightly_run_replaces_marts_and_keeps_old_rows_when_a_rebuild_fails(spark, sf001, exports, tmp_path, monkeypatch):
     root, base = str(tmp_path / "tables"), jobs.core(spark, sf001)
     report = {r.table_name: r for r in jobs.nightly_run(spark, exports, root, base).collect()}
@@ -79,6 +109,19 @@ def test_inserted_rows_take_defaults_and_stored_rows_stay(spark, tmp_path):
     assert sorted((r.order_id, r.city) for r in table) == [(1, ""), (3, "")]
 
 
+def test_a_repeated_key_enters_once_and_a_failed_insert_changes_nothing(spark, tmp_path):
+    root = str(tmp_path / "mart_orders")
+    row = "2026 order_year, 3 order_month, 16 order_day, date'2026-03-16' order_date, 'A' store_name, 1L store_id, 1L user_id"
+    orders = spark.sql(f"select id % 5 order_id, concat('city ', id) city, {row} from range(20)")
+    table = insert_rows(orders.repartition(4), MART_ORDERS, root).collect()
+    assert sorted((r.order_id, r.city) for r in table) == [(0, "city 0"), (1, "city 1"), (2, "city 12"), (3, "city 13"), (4, "city 14")]
+    later = f"select id + 3 order_id, if(id = 6, raise_error('made up for the test'), 'new') city, {row} from range(7)"
+    with pytest.raises(Exception, match="made up for the test"):
+        insert_rows(spark.sql(later).repartition(7), MART_ORDERS, root)
+    assert sorted(read_published(spark, root).collect()) == sorted(table)
+    assert insert_rows(spark.sql(later).where("order_id < 9"), MART_ORDERS, root).count() == 9
+
+
 def test_new_orders_are_registered_once(spark, sf001, tmp_path):
     root = str(tmp_path / "mart_orders")
     first = jobs.register_new_orders(spark, sf001, root)

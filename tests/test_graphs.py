@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from larder import jobs
+from larder.plans.graphs import courier_store_components
 from tests import brute
 
 
@@ -54,6 +55,22 @@ def test_courier_store_components_match_union_find(spark, which, request):
     assert got == want
 
 
+def test_a_long_chain_of_stores_and_couriers_is_one_group(spark):
+    """Made-up couriers who each link a store with the next one, one who serves unknown stores, and a lone store."""
+    n = 5000
+    orders = [(2 * k, k) for k in range(n)] + [(2 * k + 1, k + 1) for k in range(n)] + [(-1, 10**6), (-2, None)]
+    given = [(order, order // 2) for order, _ in orders[: 2 * n]] + [(-1, 77_777), (-2, 77_777), (-3, 5), (-1, None)]
+    found = courier_store_components(
+        spark.createDataFrame(given, "order_id long, driver_id long"),
+        spark.createDataFrame(orders, "order_id long, store_id long"),
+        spark.createDataFrame([(k,) for k in [*range(n + 1), 9999]], "store_id long"),
+    )
+    groups = defaultdict(int)
+    for row in found.collect():
+        groups[row.node_type, row.component_id] += 1
+    assert groups == {("store", 0): n + 1, ("courier", 0): n, ("store", 9999): 1, ("courier", 77_777): 1}
+
+
 def test_item_copurchase_pagerank_matches_power_iteration(spark, sf001):
     baskets = defaultdict(set)
     items = set()

@@ -154,6 +154,61 @@ def test_late_cancellations_alert_once(spark, which, request, tmp_path):
         assert len(rows) == len(want) and {r[0]: tuple(r[1:]) for r in rows} == want
 
 
+def overdue(files: dict[str, list[dict]]) -> dict:
+    """Alerts found by looking at all orders after every single file."""
+    clock, orders, alerts = None, defaultdict(list), {}
+    for name, rows in files.items():
+        for r in rows:
+            at = r["created_at"]
+            if r["order_id"] is not None and at and (clock is None or at >= clock - dt.timedelta(hours=24)):
+                orders[r["order_id"]].append(r)
+        clock = max([r["created_at"] for r in rows if r["created_at"]] + [clock] * (clock is not None), default=None)
+        for order, known in orders.items():
+            due = min(r["created_at"] for r in known) + dt.timedelta(minutes=90)
+            ended = any(r[c] and r[c] <= due for r in known for c in ("delivered_at", "canceled_at"))
+            if clock > due and not ended:
+                alerts.setdefault(order, (name, due))
+    return alerts
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_overdue_orders_alert_once_in_any_split(spark, which, request, tmp_path):
+    folder = request.getfixturevalue(which)
+    want = overdue(by_file(folder))
+    assert len(want) > 5
+    for found in (
+        jobs.stream_overdue_orders(spark, folder),
+        in_two_calls(spark, folder, tmp_path, alerts.stream_overdue_orders),
+    ):
+        rows = found.collect()
+        assert len(rows) == len(want) and {r.order_id: (r.alert_file, r.due_at) for r in rows} == want
+
+
+def test_overdue_orders_file_by_file(spark, tmp_path):
+    """Made-up exports: orders restated before and after their due time, and a file that moves no clock."""
+    start = dt.datetime(2026, 3, 20)
+    minute = lambda m: None if m is None else start + dt.timedelta(minutes=m)
+    rows = [  # file, order, created, delivered, canceled
+        ("a", 1, 0, None, None), ("a", 2, 5, 60, None), ("a", 3, 10, None, None), ("a", 4, 80, None, None), ("b", 3, 10, None, 50),
+        ("b", 5, 95, None, None), ("c", None, 20, None, None), ("c", 4, 80, None, None), ("d", 4, 80, 100, None), ("d", 6, 200, None, None),
+        ("e", 5, 95, 300, None), ("e", None, 5000, None, None), ("f", 6, 200, None, None), ("f", 7, 4000, None, None), ("f", 1, 0, 10, None),
+    ]
+    feed = [(f, k, order, *map(minute, times)) for k, (f, order, *times) in enumerate(rows)]
+    columns = ["src_file", "src_row", "order_id", "created_at", "delivered_at", "canceled_at"]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(columns, ["string", "long", "long"] + ["timestamp_ntz"] * 3))
+    files = defaultdict(list)
+    for row in feed:
+        files[row[0]].append(dict(zip(columns, row)))
+    want = overdue(files)
+    assert set(want) == {1, 5, 6, 7}
+    for name, split in (("each", "abcdef"), ("some", ["ab", "cde", "f"]), ("all", ["abcdef"])):
+        for part in split:
+            table = spark.createDataFrame([r for r in feed if r[0] in part], schema)
+            table.write.mode("append").parquet(str(tmp_path / name / "arriving"))
+            found = alerts.stream_overdue_orders(spark, str(tmp_path / name / "arriving"), str(tmp_path / name / "state"))
+        assert {r.order_id: (r.alert_file, r.due_at) for r in found.collect()} == want, name
+
+
 def test_city_spellings_group_by_case_and_white_space(spark):
     """Made-up spellings, with a no-break and an ideographic space."""
     orders = ["Казань", " казань", "КАЗАНЬ ", "Нижний  Новгород", "нижний　новгород", "Орёл", "Орел", "", " ", None, "Казань"]

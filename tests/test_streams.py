@@ -70,14 +70,33 @@ def test_stream_keeps_files_that_arrive_in_parts_and_resumes(spark, sf001, tmp_p
     assert {r.table_name: r.row_count for r in again.collect()} == counts[1]
 
 
-def test_rows_for_an_applied_file_are_an_error(spark, sf001, tmp_path):
+def test_late_rows_are_set_aside_and_the_stream_goes_on(spark, sf001, tmp_path):
+    """Two files, then rows for the first one again, then those with the rest of the feed."""
     from larder.streaming import feed_stream
 
     feed, arriving, root = jobs.raw_feed(spark, sf001), str(tmp_path / "arriving"), str(tmp_path / "state")
-    for _ in range(2):
-        feed.limit(50).coalesce(1).write.mode("append").parquet(arriving)
-        if _:
-            with pytest.raises(ValueError, match="not after the last applied"):
-                feed_stream.stream_load_feed(spark, arriving, jobs.core(spark, sf001), root)
-        else:
-            feed_stream.stream_load_feed(spark, arriving, jobs.core(spark, sf001), root)
+    names = sorted(r[0] for r in feed.select("src_file").distinct().collect())
+    first = feed.where(F.col("src_file") == names[0])
+    parts = [feed.where(F.col("src_file") <= names[1]), first, first.unionByName(feed.where(F.col("src_file") > names[1]))]
+    late = []
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(arriving)
+        found = {r.table_name: r.row_count for r in feed_stream.stream_load_feed(spark, arriving, jobs.core(spark, sf001), root).collect()}
+        rows = feed_stream.late_rows(spark, root)
+        late.append(rows.count() if rows else 0)
+    assert late == [0, first.count(), 2 * first.count()]
+    assert found == {r.table_name: r.row_count for r in jobs.load_core_from_feed(spark, sf001).collect()}
+
+
+def test_a_step_reads_only_what_is_new(spark, sf001, tmp_path):
+    """The rows that earlier steps applied may even be gone."""
+    from larder.streaming import alerts
+
+    feed, root = jobs.raw_feed(spark, sf001), str(tmp_path / "state")
+    cut = sorted(r[0] for r in feed.select("src_file").distinct().collect())[20]
+    for k, part in enumerate((F.col("src_file") < cut, F.col("src_file") >= cut)):
+        feed.where(part).write.mode("append").parquet(str(tmp_path / "arriving"))
+        found = alerts.stream_late_cancellations(spark, str(tmp_path / "arriving"), root)
+        for batch in (tmp_path / "state" / "landed").iterdir():
+            batch.rename(tmp_path / f"gone-{k}-{batch.name}")
+    assert oracle.bag(found.collect()) == oracle.bag(jobs.stream_late_cancellations(spark, sf001).collect())
