@@ -46,42 +46,69 @@ def _windows(tokens: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndar
     return starts, hashes[starts]
 
 
-def tiles(item: np.ndarray, text: np.ndarray, least: int = 5, most: int = 40) -> list[tuple[int, int, int]]:
+def _shared(item: np.ndarray, text: np.ndarray, free: tuple, length: int) -> tuple[np.ndarray, ...]:
+    """Starts of the item's runs of a length that the text has too, and the text's starts of such runs.
+
+    With each start comes the number of its run, equal for equal runs.
+    """
+    starts, wanted = _windows(item, free[0], length)
+    places, hashes = _windows(text, free[1], length)
+    runs = np.unique(wanted)
+    if not len(runs) or not len(places):
+        return (np.zeros(0, dtype=np.int64),) * 4
+    number = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
+    hit = runs[number] == hashes
+    places, number = places[hit], number[hit]
+    own = np.searchsorted(runs, wanted)
+    both = np.isin(own, number)
+    return starts[both], own[both], places, number
+
+
+def _near_matches(item: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the text's words in runs of ``least`` shared with the item, each followed by the next word; and which are shared."""
+    free = np.ones(len(item), dtype=bool), np.ones(len(text), dtype=bool)
+    places = _shared(item, text, free, least)[2]
+    edges = np.zeros(len(text) + least + 1, dtype=np.int64)
+    np.add.at(edges, places, 1)
+    np.add.at(edges, places + least, -1)
+    shared = np.cumsum(edges)[: len(text)] > 0
+    kept = np.flatnonzero(shared | np.concatenate([[False], shared[:-1]]))
+    return kept, shared[kept]
+
+
+def tiles(item: np.ndarray, text: np.ndarray, least: int = 5) -> list[tuple[int, int, int]]:
     """Greedy string tiling of two lists of words: (length, start in item, start in text) of each tile.
 
-    Runs of at least ``most`` words are looked for first, then shorter ones down
-    to ``least``; of the runs found, longer ones are marked first.
+    The longest run that both share is marked as a tile, then the longest of what
+    is left, and so on down to ``least`` words; of equally long ones, the first in
+    the item at its first place in the text. A shared run of some length holds
+    shared runs of all lesser ones, so the longest is found by halving.
     """
-    free_item, free_text = np.ones(len(item), dtype=bool), np.ones(len(text), dtype=bool)
-    found, length = [], max(least, min(most, len(item)))
+    kept, free_text = _near_matches(item, text, least)
+    text, free_item = text[kept], np.ones(len(item), dtype=bool)
+    found, longest = [], min(len(item), len(text))
     while True:
-        starts, wanted = _windows(item, free_item, length)
-        places, hashes = _windows(text, free_text, length)
-        order = np.argsort(hashes, kind="stable")
-        places, hashes = places[order], hashes[order]
-        low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
-        matches = []
-        for k in np.flatnonzero(low < high):
-            start, at, size = int(starts[k]), places[low[k] : high[k]], length
-            while start + size < len(item) and free_item[start + size]:
-                longer = at[at + size < len(text)]
-                longer = longer[free_text[longer + size] & (text[longer + size] == item[start + size])]
-                if not len(longer):
-                    break
-                at, size = longer, size + 1
-            matches.append((size, start, int(at[0])))
-        for size, start, at in sorted(matches, key=lambda m: (-m[0], m[1])):
-            if free_item[start : start + size].all() and free_text[at : at + size].all():
-                free_item[start : start + size] = free_text[at : at + size] = False
-                found.append((size, start, at))
-        if not matches:
-            if length == least:
-                return found
-            length = max(least, length // 2)
+        low, high = least - 1, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if len(_shared(item, text, (free_item, free_text), middle)[0]) else (low, middle - 1)
+        if low < least:
+            return found
+        longest = low
+        starts, own, places, number = _shared(item, text, (free_item, free_text), longest)
+        order = np.argsort(number, kind="stable")
+        places, number = places[order], number[order]
+        for start, run in zip(starts.tolist(), own.tolist(), strict=True):
+            if free_item[start : start + longest].all():
+                for at in places[np.searchsorted(number, run, "left") : np.searchsorted(number, run, "right")]:
+                    if free_text[at : at + longest].all():
+                        free_item[start : start + longest] = free_text[at : at + longest] = False
+                        found.append((longest, start, int(kept[at])))
+                        break
 
 
 def _items(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each item's words and the runs of ``least`` words in it."""
+    """Each item's words and the runs of ``least`` words in it; a shorter item is one run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +116,7 @@ def _items(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 hashes, words = word_hashes(part.column("text"))
                 runs, bounds = shingle_hashes(hashes, words, least)
                 rows = [
-                    (hashes[a:b], runs[c:d].view(np.int64)) if b - a >= least else (hashes[a:b], runs[:0].view(np.int64))
+                    (hashes[a:b], runs[c:d].view(np.int64))
                     for a, b, c, d in zip(words[:-1], words[1:], bounds[:-1], bounds[1:], strict=True)
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -117,8 +144,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.5
     Takes doc_id and text of ``documents``, item_id and text of ``benchmark``. An
     item is found where tiles of at least ``least`` words cover at least the share
     ``coverage`` of its words, wherever in the document they stand; case doesn't
-    count. Items of fewer than ``least`` words, null or empty texts are never
-    found. Each pair of ids comes once, with its highest coverage.
+    count. An item of fewer than ``least`` words is found where all of it stands in
+    a row. Null and empty texts are never found. Each pair of ids comes once, with
+    its highest coverage.
 
     Every word run of every document is looked up in a bitmap of fixed size; only
     documents with a hit go on, and are joined with items by the runs they share.
@@ -135,22 +163,30 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.5
     for row in spots.groupBy(F.shiftright("spot", MAP_BITS - 8).alias("at")).applyInArrow(_bits, "at int, bits binary").collect():
         table[row["at"]] = np.frombuffer(row.bits, dtype=np.uint8)
     bitmap = spark.sparkContext.broadcast(table.ravel())
+    short = items.select((F.octet_length("item_words") / 8).cast("int").alias("n")).where(F.col("n") < least).distinct()
+    widths = [least, *(row.n for row in short.collect())]
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 hashes, words = word_hashes(part.column("text"))
-                found, bounds = shingle_hashes(hashes, words, least)
-                spot = (found >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-                hits = np.flatnonzero(bitmap.value[spot >> 3] >> (7 - (spot & 7)).astype(np.uint8) & 1)
-                ends = np.searchsorted(hits, bounds)
+                runs, owners = [], []
+                for width in widths:
+                    found, bounds = shingle_hashes(hashes, words, width)
+                    spot = (found >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+                    hits = np.flatnonzero(bitmap.value[spot >> 3] >> (7 - (spot & 7)).astype(np.uint8) & 1)
+                    runs.append(found[hits])
+                    owners.append(np.searchsorted(bounds, hits, "right") - 1)
+                owner = np.concatenate(owners)
+                order = np.argsort(owner, kind="stable")
+                found, ends = np.concatenate(runs)[order], np.searchsorted(owner[order], np.arange(len(part) + 1))
                 rows = np.flatnonzero(np.diff(ends))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(pa.array(rows)),
                         pa.array([hashes[words[k] : words[k + 1]].tobytes() for k in rows], pa.binary()),
                         pa.array(
-                            [np.unique(found[hits[ends[k] : ends[k + 1]]]).view(np.int64) for k in rows],
+                            [np.unique(found[ends[k] : ends[k + 1]]).view(np.int64) for k in rows],
                             pa.list_(pa.int64()),
                         ),
                     ],
@@ -162,7 +198,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.5
             rows = []
             for doc_id, item_id, words, item_words in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
                 item = np.frombuffer(item_words, dtype=np.uint64)
-                found = tiles(item, np.frombuffer(words, dtype=np.uint64), least)
+                found = tiles(item, np.frombuffer(words, dtype=np.uint64), min(least, len(item)))
                 share = sum(t[0] for t in found) / len(item)
                 if share >= coverage:
                     rows.append((doc_id, item_id, share, len(found), max(t[0] for t in found)))

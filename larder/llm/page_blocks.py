@@ -20,35 +20,49 @@ CLOSED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 NAMES = re.compile("[A-Za-z]+")
 
 
+#: Different names of open tags, classes, ids and roles that a path may hold; further ones inside say little.
+MOST_NAMES = 200
+
+
 class PageBlocks(HTMLParser):
     """The blocks of a page: (path, text, share of the text in links).
 
-    A path holds the open tags and the words of their class, id and role.
-    White space in a text is one space. Broken markup is read as far as it goes.
+    A path holds the names of the open tags and the words of their class, id and
+    role, each once. White space in a text is one space. Broken markup is read as
+    far as it goes, in time that grows with the page and not with how many tags
+    are left open: blocks share the path of the tag that they stand in, and the
+    place of each open tag is known by its name.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[str, ...], str, float]] = []
-        self._open: list[tuple[str, tuple[str, ...]]] = []
+        self._open: list[tuple[str, tuple[str, ...]]] = []  # tags, each with the path inside it
+        self._places: dict[str, list[int]] = {}
+        self._outer: list[int] = []  # places of open tags that aren't inline
         self._text: list[str] = []
         self._linked = self._hidden = self._links = 0
         self.feed(html)
         self.close()
         self._end_block()
 
+    def _path(self) -> tuple[str, ...]:
+        return self._open[-1][1] if self._open else ()
+
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            path = tuple(name for tag, names in self._open if tag not in INLINE for name in names)
-            self.blocks.append((path, text, min(1.0, self._linked / len(text))))
+            self.blocks.append((self._path(), text, min(1.0, self._linked / len(text))))
         self._text, self._linked = [], 0
 
     def _pop(self, to: int) -> None:
-        for tag, _ in self._open[to:]:
+        while len(self._open) > to:
+            tag, _ = self._open.pop()
+            self._places[tag].pop()
+            if tag not in INLINE:
+                self._outer.pop()
             self._hidden -= tag in HIDDEN
             self._links -= tag == "a"
-        del self._open[to:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -56,29 +70,35 @@ class PageBlocks(HTMLParser):
             return
         if tag not in INLINE:
             self._end_block()
-            top = next((k for k in range(len(self._open) - 1, -1, -1) if self._open[k][0] not in INLINE), None)
-            if top is not None and (self._open[top][0] == "p" or tag in CLOSED_BY.get(self._open[top][0], ())):
-                self._pop(top)
+            if self._outer:
+                around = self._open[self._outer[-1]][0]
+                if around == "p" or tag in CLOSED_BY.get(around, ()):
+                    self._pop(self._outer[-1])
             if tag == "body":
                 self._pop(0)
         if tag not in VOID:
-            names = [tag]
-            for key, value in attrs:
-                if value and key in ("class", "id", "role"):
-                    names += ["." + name.lower() for name in NAMES.findall(value)]
-            self._open.append((tag, tuple(names)))
+            path = self._path()
+            if tag not in INLINE:
+                names = [tag]
+                for key, value in attrs:
+                    if value and key in ("class", "id", "role"):
+                        names += ["." + name.lower() for name in NAMES.findall(value)]
+                new = [name for name in dict.fromkeys(names) if name not in path]
+                if new and len(path) < MOST_NAMES:
+                    path = (*path, *new)[:MOST_NAMES]
+                self._outer.append(len(self._open))
+            self._places.setdefault(tag, []).append(len(self._open))
+            self._open.append((tag, path))
             self._hidden += tag in HIDDEN
             self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        for k in range(len(self._open) - 1, -1, -1):
-            if self._open[k][0] == tag:
-                self._pop(k)
-                break
-            if tag in INLINE and self._open[k][0] not in INLINE:
-                break
+        places = self._places.get(tag)
+        # An inline tag isn't closed from within a block inside it.
+        if places and (tag not in INLINE or not self._outer or places[-1] > self._outer[-1]):
+            self._pop(places[-1])
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -30,7 +31,7 @@ def test_leaks_are_found_in_any_order(spark):
     texts = [(k, " ".join(w)) for k, w in items.items()] + [(98, None), (99, ""), (None, " ".join(b)), (100, "x " * 50)]
     found = find_leaks(documents.repartition(3), spark.createDataFrame(texts, "item_id int, text string")).collect()
     assert {(r.doc_id, r.item_id): r.n_tiles for r in found if r.item_id != 100} == {
-        (10, 0): 1, (11, 1): 2, (12, 0): 1, (15, 2): 1, (15, 3): 1,
+        (10, 0): 1, (11, 1): 2, (12, 0): 1, (15, 2): 1, (15, 3): 1, (15, 4): 1,
     }
     assert [(r.doc_id, r.coverage) for r in found if r.item_id == 100] == [(18, 1.0)]
 
@@ -63,15 +64,26 @@ def greedy(item, text, least):
 
 def test_tiles_are_longest_first():
     rng = np.random.default_rng(6)
-    for _ in range(40):
-        text = rng.integers(1, 12, rng.integers(0, 60)).astype(np.uint64)
-        item = rng.integers(1, 12, rng.integers(1, 25)).astype(np.uint64)
+    for _ in range(200):
+        words = rng.choice([4, 12])
+        text = rng.integers(1, words, rng.integers(0, 60)).astype(np.uint64)
+        item = rng.integers(1, words, rng.integers(1, 25)).astype(np.uint64)
         if len(text) > 20:
             item = np.concatenate([text[10:18], item, text[:7]])
-        found = tiles(item, text, 3, 6)
+        found = tiles(item, text, 3)
         for size, a, b in found:
             assert (item[a : a + size] == text[b : b + size]).all()
-        assert max((t[0] for t in found), default=0) == max(greedy(item.tolist(), text.tolist(), 3), default=0)
+        assert [t[0] for t in found] == greedy(item.tolist(), text.tolist(), 3)
         for k in (1, 2):
             marked = [x for t in found for x in range(t[k], t[k] + t[0])]
             assert len(marked) == len(set(marked))
+
+
+def test_long_repetitive_texts_take_little_time():
+    ones = lambda n: np.ones(n, dtype=np.uint64)
+    cycle = lambda n, k: np.arange(n).astype(np.uint64) % np.uint64(k)
+    started = time.process_time()
+    assert tiles(ones(400), ones(100_000)) == [(400, 0, 0)]
+    assert sum(t[0] for t in tiles(cycle(400, 7), cycle(1_000_000, 11))) > 350
+    assert tiles(ones(400), cycle(1_000_000, 2)) == []
+    assert time.process_time() - started < 10

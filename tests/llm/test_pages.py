@@ -5,11 +5,12 @@ from __future__ import annotations
 import html
 import random
 import re
+import time
 
 import numpy as np
 
 from larder.llm.block_labeller import features
-from larder.llm.page_blocks import PageBlocks
+from larder.llm.page_blocks import MOST_NAMES, PageBlocks
 from larder.llm.page_layouts import random_page
 from larder.llm.pages import extract_main_text, trained_labeller
 
@@ -31,6 +32,22 @@ def test_held_out_layouts():
     assert np.mean(found == np.array([b[3] for page in pages for b in page])) > 0.97
 
 
+def test_broken_pages_take_time_by_their_length():
+    """Made-up pages of a megabyte or more in which tags stay open, or end without a start."""
+    pages = {
+        "div": "<div>a" * 170_000,
+        "names": "".join(f'<div class="c{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676 % 26)}">a' for k in range(50_000)),
+        "inline": "<b>a" * 100_000 + "<div>b</i></section>" * 50_000,
+        "mixed": "<b><div>" + "<i>a" * 100_000 + "</b>x" * 100_000 + "<li>y" * 50_000,
+    }
+    started = time.process_time()
+    blocks = {name: PageBlocks(page).blocks for name, page in pages.items()}
+    assert time.process_time() - started < 20
+    assert {name: len(found) for name, found in blocks.items()} == {"div": 170_000, "names": 50_000, "inline": 50_001, "mixed": 50_001}
+    assert blocks["div"][-1] == (("div",), "a", 0.0)
+    assert len(blocks["names"][-1][0]) == MOST_NAMES
+
+
 def test_parts_around_an_article_go(spark):
     words = "one two three four five six seven eight nine ten eleven twelve".split()
     rng = random.Random(1)
