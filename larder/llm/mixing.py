@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from larder.sources.storage import ensure_checkpoint_dir
 
 WORDS = r"[^\x20\x09-\x0D]+"
 SLOT_BITS = 12
+#: Documents before and after the end of a source's extra copies that are chosen by their size.
+SETTLED = 10
+#: Plans of at most this many sources go to all tasks; more are joined by source.
+MOST_BROADCAST = 10_000
 
 
 def source_targets(sources: DataFrame, max_epochs: float = 3.0) -> DataFrame:
@@ -42,14 +48,16 @@ def _draw(seed: int) -> Column:
 
 
 def source_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFrame:
-    """What each source gives to the mix: (source, source_size, target, whole, last).
+    """What each source gives to the mix: (source, source_size, target, whole, last, more).
 
-    All its documents are taken ``whole`` times, and once more those drawn up to ``last``.
+    All its documents are taken ``whole`` times, and once more those drawn up to
+    ``last`` and those whose draw is in ``more``.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    rows = documents.select(
-        F.col("source").cast("string").alias("source"), _size().alias("size"), _draw(seed).alias("draw")
-    ).checkpoint()
+    source = F.col("source").cast("string").alias("source")
+    # Rows of one draw go together.
+    rows = documents.select(source, _size().alias("size"), _draw(seed).alias("draw")).groupBy("source", "draw")
+    rows = rows.agg(F.sum("size").alias("size")).checkpoint()
     slot = F.shiftright("draw", 63 - SLOT_BITS)
     slots = rows.groupBy("source", slot.alias("slot")).agg(F.sum("size").alias("slot_size")).checkpoint()
     sources = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"))
@@ -67,23 +75,79 @@ def source_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> Dat
     ends = ends.select(F.col("s.source").alias("end_source"), "slot", (F.col("lacking") - F.col("before")).alias("left"))
     inside = rows.join(ends, F.col("source").eqNullSafe(F.col("end_source")) & (slot == F.col("slot")))
     so_far = F.sum("size").over(Window.partitionBy("source").orderBy("draw"))
-    last = inside.withColumn("fits", so_far - F.col("size") / 2 <= F.col("left"))
-    last = last.groupBy("end_source").agg(
-        F.coalesce(F.max(F.when(F.col("fits"), F.col("draw"))), F.shiftleft(F.min("slot"), 63 - SLOT_BITS) - 1).alias("last")
+    taken = F.when(so_far <= F.col("left"), F.col("draw"))
+    last = inside.withColumn("so_far", so_far).withColumn("taken", taken).groupBy("end_source").agg(
+        F.coalesce(F.max("taken"), F.shiftleft(F.min("slot"), 63 - SLOT_BITS) - 1).alias("last"),
+        (F.first("left") - F.coalesce(F.max(F.when(F.col("taken").isNotNull(), F.col("so_far"))), F.lit(0))).alias("gap"),
+    )
+    sources = sources.join(last, F.col("source").eqNullSafe(F.col("end_source")), "left").select(
+        "source", "source_size", "target", F.col("whole").cast("int"), F.coalesce("last", F.lit(-1)).alias("last"), "gap"
+    )
+    return _filled(sources, rows)
+
+
+def closest_subset(sizes: np.ndarray, wanted: float) -> np.ndarray:
+    """Which of a few sizes add up to most nearly ``wanted``.
+
+    The sums of all subsets of one half are looked up among those of the other.
+    """
+    halves = sizes[: len(sizes) // 2], sizes[len(sizes) // 2 :]
+    picks = [np.arange(1 << len(half))[:, None] >> np.arange(len(half)) & 1 for half in halves]
+    left, right = (pick @ half for pick, half in zip(picks, halves, strict=True))
+    order = np.argsort(right, kind="stable")
+    above = np.searchsorted(right[order], wanted - left)
+    near = order[np.clip(np.stack([above - 1, above]), 0, len(right) - 1)]
+    side, at = np.unravel_index(np.argmin(np.abs(left + right[near] - wanted)), near.shape)
+    return np.concatenate([picks[0][at], picks[1][near[side, at]]]).astype(bool)
+
+
+def _filled(sources: DataFrame, rows: DataFrame) -> DataFrame:
+    """Settle the last documents of each source, so that it comes as close to its target as they allow.
+
+    The first document in the random order that doesn't fit may leave a gap, which
+    is much for a source of few documents. So of those just before and just
+    after it, the ones are taken that fill their part best.
+    """
+    ends = sources.where("gap is not null").select(F.col("source").alias("end_source"), "last", "gap")
+    near = rows.where("size > 0").join(ends, F.col("source").eqNullSafe(F.col("end_source")))
+    near = near.withColumn("inside", F.col("draw") <= F.col("last"))
+    distance = Window.partitionBy("source", "inside").orderBy(F.abs(F.col("draw") - F.col("last")))
+    near = near.withColumn("n", F.row_number().over(distance)).where(F.col("n") <= SETTLED)
+
+    def settle(table: pa.Table) -> pa.Table:
+        table = table.sort_by("draw")
+        draw, size, inside = (table[name].to_numpy() for name in ("draw", "size", "inside"))
+        taken = closest_subset(size, table["gap"][0].as_py() + size[inside].sum())
+        last = draw[0] - 1 if inside.any() else table["last"][0].as_py()
+        source = pa.array([table["source"][0].as_py()], pa.string())
+        return pa.table({"end_source": source, "from": pa.array([last]), "more": pa.array([draw[taken]], pa.list_(pa.int64()))})
+
+    settled = near.groupBy("source").applyInArrow(settle, "end_source string, from long, more array<long>")
+    return sources.join(settled, F.col("source").eqNullSafe(F.col("end_source")), "left").select(
+        "source",
+        "source_size",
+        "target",
+        "whole",
+        F.coalesce("from", "last").alias("last"),
+        F.coalesce("more", F.expr("cast(array() as array<long>)")).alias("more"),
     )
-    sources = sources.join(last, F.col("source").eqNullSafe(F.col("end_source")), "left")
-    return sources.select("source", "source_size", "target", F.col("whole").cast("int"), F.coalesce("last", F.lit(-1)).alias("last"))
 
 
 def _planned(documents: DataFrame, max_epochs: int, seed: int) -> tuple[DataFrame, str]:
-    """Documents with the plan of their source, and the name of the column that holds it."""
-    name = unused_name(documents, "plan")
-    plan = source_plan(documents, max_epochs, seed).select(F.struct("*").alias(name))
-    return documents.join(plan, documents["source"].cast("string").eqNullSafe(F.col(name)["source"])), name
+    """Documents with the plan of their source, their own size and draw, and the name of the column that holds these."""
+    name, own = unused_name(documents, "plan"), unused_name(documents, "own")
+    plan = source_plan(documents, max_epochs, seed).select(F.struct("*").alias(name)).checkpoint()
+    if plan.count() <= MOST_BROADCAST:
+        plan = F.broadcast(plan)
+    # Sizes and draws are found before the join, so that texts that aren't asked for needn't move.
+    rows = documents.withColumn(own, F.struct(_size().alias("size"), _draw(seed).alias("draw")))
+    joined = rows.join(plan, rows["source"].cast("string").eqNullSafe(F.col(name)["source"]))
+    return joined.withColumn(name, F.struct(f"{name}.*", f"{own}.*")).drop(own), name
 
 
-def _copies(plan: Column, seed: int) -> Column:
-    return plan["whole"] + (_draw(seed) <= plan["last"]).cast("int")
+def _copies(plan: Column) -> Column:
+    once_more = (plan["draw"] <= plan["last"]) | F.array_contains(plan["more"], plan["draw"])
+    return plan["whole"] + once_more.cast("int")
 
 
 def mix_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFrame:
@@ -94,19 +158,20 @@ def mix_plan(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFr
 
     Each source is taken a whole number of times; what its target then lacks
     comes from one more copy of documents in a seeded random order, up to the
-    document that would overshoot by more than it fills. So a source misses its
-    target by half a document at most. Rows that repeat a doc_id go together, and
-    so do rows without one that repeat a text.
+    first that doesn't fit. Around that one, those are taken that come closest to
+    the target.
+    Rows that repeat a doc_id go together, and so do rows without one that repeat
+    a text.
     A source without words gives none. Columns of the input that have the names
     of added ones are replaced.
     """
     rows, plan = _planned(documents, max_epochs, seed)
     return rows.withColumns(
         {
-            "size": _size(),
+            "size": F.col(plan)["size"],
             "source_size": F.col(plan)["source_size"],
             "target": F.col(plan)["target"],
-            "copies": _copies(F.col(plan), seed),
+            "copies": _copies(F.col(plan)),
         }
     ).drop(plan)
 
@@ -115,4 +180,4 @@ def mix_documents(documents: DataFrame, max_epochs: int = 3, seed: int = 0) -> D
     """The mix itself: the rows of documents, each as often as ``mix_plan`` takes it."""
     rows, plan = _planned(documents, max_epochs, seed)
     copy = unused_name(rows, "copy")
-    return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _copies(F.col(plan), seed)))).drop(plan, copy)
+    return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _copies(F.col(plan))))).drop(plan, copy)

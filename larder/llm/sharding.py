@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from larder.llm.columns import unused_name
 from larder.sources.storage import ensure_checkpoint_dir
 
-KEY_BITS = 63
+#: A key is 31 bits of the text's hash, then 32 of the id's.
+KEY_BITS, TEXT_SHIFT = 63, 32
 #: Key bits that the first count, and each count after it, tells apart.
 FIRST_BITS, MORE_BITS = 12, 8
 #: A shard is sorted in parts of about this many rows.
@@ -61,6 +62,30 @@ def find_splitters(rows: DataFrame, parts: int, tolerance: float = 0.001) -> lis
     return [min(found[i], (1 << KEY_BITS) - 1) for i in range(1, parts)]
 
 
+def keep_texts_whole(rows: DataFrame, splitters: list[int], size: float) -> list[int]:
+    """Move each splitter that parts rows of one text to an edge of them, if that moves little.
+
+    Little is a hundredth of ``size``, the bytes of a shard, or one row. A text that
+    fills more than that on both sides stays parted.
+    """
+    texts = sorted({s >> TEXT_SHIFT for s in splitters if s % (1 << TEXT_SHIFT)})
+    if not texts:
+        return splitters
+    text, part = F.shiftright("key", TEXT_SHIFT).alias("text"), _part(F.col("key"), splitters).alias("part")
+    parts = rows.where(F.shiftright("key", TEXT_SHIFT).isin(texts)).groupBy(text, part).agg(F.sum("size").alias("s"), F.max("size").alias("row"))
+    found: dict[int, list] = {}
+    for row in parts.collect():
+        found.setdefault(row.text, []).append(row)
+    moved = []
+    for number, splitter in enumerate(splitters):
+        sides = found.get(splitter >> TEXT_SHIFT, []) if splitter % (1 << TEXT_SHIFT) else []
+        below, above = (sum(r.s for r in sides if (r.part > number) == over) for over in (False, True))
+        if sides and min(below, above) <= max(size / 100, *(r.row for r in sides)):
+            splitter = ((splitter >> TEXT_SHIFT) + (above < below)) << TEXT_SHIFT
+        moved.append(min(splitter, (1 << KEY_BITS) - 1))
+    return moved
+
+
 def _numbers(values: list[int]) -> Column:
     """A constant array."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
@@ -85,10 +110,11 @@ def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
     """Add ``size``, ``shard`` (from 0) and ``slot`` (place in the shard, from 0) to documents.
 
     A document's size is the UTF-8 bytes of its text, none for a null, plus 16.
-    Shards hold nearly equal sizes: they differ by 0.1%, or by a document where
+    Shards hold nearly equal sizes: they differ by about 1%, or by a document where
     one is larger than that. Documents are ordered by a hash of their text, then
-    of their ``doc_id``, so equal texts stand side by side, and a text that
-    repeats in very many rows still spreads over as many shards as it fills.
+    of their ``doc_id``, so equal texts stand side by side. They share a shard unless
+    they fill more than a hundredth of it on either side of its boundary; a
+    text that repeats in very many rows spreads over as many shards as it fills.
     Rows equal in both stay together. Columns of the input that have the names
     of added ones are replaced.
     """
@@ -101,6 +127,8 @@ def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
     keys = documents.select(key.alias("key"), size.alias("size")).checkpoint()
     per_shard = max(1, -(-keys.count() // (shards * PART_ROWS)))
     splitters = find_splitters(keys, shards * per_shard)
+    total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    splitters = keep_texts_whole(keys, splitters, total / shards)
     before = {r.part: r.n for r in keys.groupBy(_part(F.col("key"), splitters).alias("part")).agg(F.count("*").alias("n")).collect()}
     offsets = []
     for part in range(shards * per_shard):

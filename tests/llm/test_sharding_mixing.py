@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from larder.llm.mixing import mix_documents, mix_plan
+from larder.llm.mixing import closest_subset, mix_documents, mix_plan
 from larder.llm.sharding import shard_documents
 
 SCHEMA = "doc_id long, text string, source string, slot string"
@@ -40,6 +42,50 @@ def test_shards_sorted_in_several_parts(spark, monkeypatch):
     assert shard_documents(spark.createDataFrame(corpus(), SCHEMA), shards=1).where("shard <> 0").count() == 0
 
 
+def test_equal_texts_share_a_shard(spark, odd):
+    copies = [(k, f"copy {k // 3} " + "word " * (k // 3 % 50), "a", "") for k in range(3000)]
+    stored = [(r.doc_id, r.text, "", "") for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
+    for rows in (copies, stored):
+        found = shard_documents(spark.createDataFrame(rows, SCHEMA).repartition(4), shards=40).collect()
+        shards, sizes = defaultdict(set), Counter()
+        for row in found:
+            shards[row.text].add(row.shard)
+            sizes[row.shard] += row.size
+        assert {len(s) for s in shards.values()} == {1}
+        mean = sum(sizes.values()) / 40
+        assert max(abs(s - mean) for s in sizes.values()) <= 2 * max(r.size for r in found)
+
+
+def test_small_sources_come_close_to_their_targets(spark, sf001, odd):
+    """Also where one document holds much of a source."""
+    for folder in (sf001, odd):
+        rows = mix_plan(spark.read.parquet(f"{folder}/documents.parquet")).collect()
+        taken, targets = Counter(), {}
+        for row in rows:
+            taken[row.source] += row.size * row.copies
+            targets[row.source] = row.target
+            assert 0 <= row.copies <= 3
+        assert max(abs(taken[s] - t) / t for s, t in targets.items()) < 0.01
+
+
+def test_closest_subset_of_a_few_sizes():
+    rng = np.random.default_rng(3)
+    for _ in range(100):
+        sizes = rng.integers(1, 1000, rng.integers(1, 9))
+        wanted = rng.random() * 1.2 * sizes.sum()
+        sums = [sum(s) for n in range(len(sizes) + 1) for s in combinations(sizes.tolist(), n)]
+        assert abs(sizes[closest_subset(sizes, wanted)].sum() - wanted) == min(abs(s - wanted) for s in sums)
+
+
+def test_texts_stay_out_of_the_join_with_sources(spark, monkeypatch):
+    for most in (10_000, 0):
+        monkeypatch.setattr("larder.llm.mixing.MOST_BROADCAST", most)
+        plan = mix_plan(spark.createDataFrame(corpus(), SCHEMA)).select("doc_id", "copies")
+        text = plan._jdf.queryExecution().optimizedPlan().toString()
+        assert "text" not in text[: text.index("Project", text.index("Join"))]
+        assert plan.agg(F.sum("copies")).first()[0] > 0
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert shard_documents(empty).count() == 0
