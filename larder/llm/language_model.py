@@ -1,14 +1,14 @@
-"""Score texts with an n-gram language model learned from the corpus itself.
+"""Score texts with a language model of up to three words, learned from the corpus itself.
 
-The model mixes how often a word follows the one before it with how often it
-occurs at all. Tokens are dealt out by word, so a task holds all that is known
-of its words: it counts the pairs they end, stores them in a compact trie, and
-scores its words' tokens in every document. Texts, counts and scores each move
-once, and no task or driver ever holds the whole model.
+Documents are worked on in bundles of a few million words. A bundle asks for each
+different sequence of one, two and three words in it once, and says how often its
+own training texts hold it. Sequences are dealt into shards by their hash. A shard
+adds up what all bundles say of its sequences, stores them as a trie, and answers
+each bundle from it; with all answers a bundle computes its texts' probabilities.
 
-Two tables of fixed size go to all tasks: the words that make up a thousandth
-of all tokens or more (at most a thousand), whose tokens are dealt out by the
-word before too, and a coarse count per hash range of words.
+So what moves grows with the texts alone: not with the number of shards, and not
+with how often a word occurs, since even the most frequent sequence comes once
+from each bundle. No task or driver ever holds the whole model.
 """
 
 from __future__ import annotations
@@ -22,16 +22,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.ngram_trie import CONTEXT_BITS, PairTrie
+from larder.llm.ngram_trie import COUNTS, WORD_BITS, Store, TrieLevel
 from larder.llm.tokens import mix, slices, word_hashes
 from larder.sources.storage import ensure_checkpoint_dir
 
 #: The token that ends every text, and also stands before its first word.
 END = np.uint64(0x5D0C5E4D5D0C5E4D)
-#: Tokens that are dealt out at a time, and that one scoring task is meant to hold.
+#: Tokens in a bundle, and tokens whose sequences a shard is meant to hold.
 BUNDLE_TOKENS, SHARD_TOKENS, LEAST_SHARDS = 2_000_000, 4_000_000, 64
-#: Coarse counts: one per 2**-COARSE_BITS of the hash range, in steps of 28%, 45 bits at most.
-COARSE_BITS, COARSE_STEPS = 22, 2.8
+#: The estimate by shorter sequences weighs as much as this many occurrences of the context, by its length.
+PRIOR = {1: 1000.0, 2: 5.0}
 
 
 def held_out(ids: list, folds: int, fold: int) -> np.ndarray:
@@ -62,60 +62,59 @@ def _count(folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
-def _coarse(key: tuple, table: pa.Table) -> pa.Table:
-    """The coarse counts of one 256th of the hash range, a byte each, rounded up."""
-    spot = table["spot"].to_numpy() & ((1 << (COARSE_BITS - 8)) - 1)
-    counts = np.zeros(1 << (COARSE_BITS - 8))
-    counts[spot] = table["n"].to_numpy()
-    steps = np.ceil(COARSE_STEPS * np.log2(np.maximum(counts, 1))).astype(np.uint8)
-    return pa.table({"at": pa.array([key[0].as_py()], pa.int32()), "steps": pa.array([steps.tobytes()], pa.binary())})
-
-
-class Deal:
-    """Deals the tokens of documents out to shards, or to one of them only."""
-
-    def __init__(
-        self, shards: int, frequent: np.ndarray, coarse: np.ndarray, folds: int, fold: int, only: int | None
-    ) -> None:
-        self.shards, self.frequent, self.coarse, self.folds, self.fold = shards, frequent, coarse, folds, fold
-        self.only = only
-
-    def _bundle(self, parts: list[pa.RecordBatch], name: int) -> pa.RecordBatch:
-        tokens, sizes = (np.concatenate(x) for x in zip(*map(_tokens, parts), strict=True))
-        ids = pa.concat_arrays([p.column("doc_id") for p in parts]).cast(pa.int64())
-        before = np.concatenate([[END], tokens[:-1]])  # END stands before a text's first word
-        steps = self.coarse[before >> np.uint64(64 - COARSE_BITS)].astype(np.uint32)
-        context = (mix(before, 5) >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint32) | steps << np.uint32(CONTEXT_BITS)
-        at = np.minimum(np.searchsorted(self.frequent, tokens), max(0, len(self.frequent) - 1))
-        hot = self.frequent[at] == tokens if len(self.frequent) else np.zeros(len(tokens), dtype=bool)
-        dealt = mix(np.where(hot, tokens ^ mix(before, 6), tokens), 4) >> np.uint64(32)
-        shard = ((dealt * np.uint64(self.shards)) >> np.uint64(32)).astype(np.int64)
-        doc = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
-        order = np.lexsort((tokens, shard))
-        tokens, context, doc = tokens[order], context[order], doc[order]
-        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        train = np.packbits(~held_out(ids.to_pylist(), self.folds, self.fold)).tobytes()
-        rows = []
-        for k in range(self.shards) if self.only is None else [self.only]:
-            low, high = bounds[k], bounds[k + 1]
-            words, runs = np.unique(tokens[low:high], return_counts=True)
-            rows.append(
-                {
-                    "shard": k,
-                    "bundle": name,
-                    "docs": len(sizes),
-                    "train": train,
-                    "words": words.tobytes(),
-                    "runs": runs.astype(np.uint32).tobytes(),
-                    "context": context[low:high].tobytes(),
-                    "doc": doc[low:high].astype(np.uint16 if len(sizes) < 1 << 16 else np.uint32).tobytes(),
-                    "ids": ids.to_pylist() if k == 0 else None,
-                    "sizes": sizes.tolist() if k == 0 else None,
-                }
-            )
-        return pa.RecordBatch.from_pylist(rows, schema=BUNDLES)
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longer_keys(tokens: np.ndarray) -> list[np.ndarray]:
+    """Keys of the two and the three words that end at each token: high bits of the context's hash, then of the word's."""
+    before = np.concatenate([[END], tokens[:-1]])
+    earlier = np.concatenate([[END], before[:-1]])
+    contexts = mix(before, 5), mix(before ^ mix(earlier, 6), 7)
+    shift = np.uint64(WORD_BITS)
+    return [context >> shift << shift | tokens >> (np.uint64(64) - shift) for context in contexts]
+
+
+def _dealt(keys: np.ndarray, length: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts rising keys side by side by shard, rising in each, and where each shard's start."""
+    shard = (mix(keys, 10 + length) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    order = np.argsort(shard.astype(np.uint16 if shards < 1 << 16 else np.uint32), kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
+#: What a bundle asks a shard, and what it is answered. One row of each bundle also carries its documents.
+LENGTHS = (1, 2, 3)
+CARRIED = [("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("tokens", pa.binary())]
+ASKED = pa.schema(
+    [("shard", pa.int32()), ("bundle", pa.int64())] + [(f"{name}{n}", pa.binary()) for n in LENGTHS for name in ("keys", "own")] + CARRIED
+)
+ANSWERED = pa.schema([("shard", pa.int32()), ("bundle", pa.int64())] + [(f"known{n}", pa.binary()) for n in LENGTHS] + CARRIED)
+
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary", pa.list_(pa.int64()): "array<long>"}
+    return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
+
+
+def ask_bundle(parts: list[pa.RecordBatch], name: int, shards: int, folds: int, fold: int) -> pa.RecordBatch:
+    """What a bundle of documents asks the shards that hold any of its sequences, one row for each shard."""
+    tokens, sizes = (np.concatenate(x) for x in zip(*map(_tokens, parts), strict=True))
+    ids = [i for part in parts for i in part.column("doc_id").to_pylist()]
+    train = np.repeat(~held_out(ids, folds, fold), sizes)
+    rows: dict[int, dict] = {name % shards: {"ids": ids, "sizes": sizes.tolist()}}
+    for length, keys in zip(LENGTHS, [tokens, *_longer_keys(tokens)], strict=True):
+        keys, place = np.unique(keys, return_inverse=True)
+        own = np.bincount(place[train], minlength=len(keys)).astype(np.uint32)
+        if length == 1:
+            rows[name % shards] |= {"words": keys.tobytes(), "tokens": place.astype(np.uint32).tobytes()}
+        order, bounds = _dealt(keys, length, shards)
+        keys, own = keys[order], own[order]
+        for shard in np.flatnonzero(np.diff(bounds)).tolist():
+            part = slice(bounds[shard], bounds[shard + 1])
+            rows.setdefault(shard, {}).update({f"keys{length}": keys[part].tobytes(), f"own{length}": own[part].tobytes()})
+    return pa.RecordBatch.from_pylist([{"shard": k, "bundle": name} | row for k, row in rows.items()], schema=ASKED)
+
+
+def _ask(shards: int, folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut documents into bundles and let each ask."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A repeated task numbers its bundles alike.
         name, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
@@ -123,101 +122,70 @@ class Deal:
                 held.append(part)
                 size += part.column("text").nbytes // 6 + len(part)
                 if size >= BUNDLE_TOKENS:
-                    yield self._bundle(held, name)
+                    yield ask_bundle(held, name, shards, folds, fold)
                     name, held, size = name + 1, [], 0
         if held:
-            yield self._bundle(held, name)
+            yield ask_bundle(held, name, shards, folds, fold)
 
+    return run
 
-BUNDLES = pa.schema(
-    [("shard", pa.int32()), ("bundle", pa.int64()), ("docs", pa.int32())]
-    + [(name, pa.binary()) for name in ("train", "words", "runs", "context", "doc")]
-    + [("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))]
-)
-BUNDLE_COLUMNS = (
-    "shard int, bundle long, docs int, train binary, words binary, runs binary, context binary, doc binary, "
-    "ids array<long>, sizes array<long>"
-)
-SCORES = "bundle long, docs int, known binary, base binary, score binary, ids array<long>, sizes array<long>"
-
-
-class Shard:
-    """All tokens of some words: who holds them, and what is known of the pairs they end."""
-
-    def __init__(self, table: pa.Table, counts: dict[int, int], total: int, words: int) -> None:
-        read = lambda name, kind: [np.frombuffer(x, dtype=kind) for x in table[name].to_pylist()]
-        self.docs = table["docs"].to_pylist()
-        runs = read("runs", np.uint32)
-        tokens = np.concatenate([np.repeat(w, r) for w, r in zip(read("words", np.uint64), runs, strict=True)])
-        self.doc = [
-            np.frombuffer(d, dtype=np.uint16 if n < 1 << 16 else np.uint32)
-            for d, n in zip(table["doc"].to_pylist(), self.docs, strict=True)
-        ]
-        train = np.concatenate(
-            [np.unpackbits(t, count=n)[d] for t, n, d in zip(read("train", np.uint8), self.docs, self.doc, strict=True)]
-        ).astype(bool)
-        context = np.concatenate(read("context", np.uint32))
-
-        vocabulary, self.word = np.unique(tokens, return_inverse=True)
-        self.count = np.bincount(self.word[train], minlength=len(vocabulary))
-        for k, word in enumerate(vocabulary.tolist() if counts else ()):
-            self.count[k] = counts.get(word, self.count[k])
-        self.log_base = np.log10((self.count + 0.5) / (total + 0.5 * (words + 1)))
-
-        steps = (context >> np.uint32(CONTEXT_BITS)).astype(np.uint64)
-        pair = self.word.astype(np.uint64) << np.uint64(CONTEXT_BITS) | (context & np.uint32((1 << CONTEXT_BITS) - 1))
-        pair, first, self.pair = np.unique(pair, return_index=True, return_inverse=True)
-        self.pair_count = np.bincount(self.pair[train], minlength=len(pair))
-        self.pair_word = (pair >> np.uint64(CONTEXT_BITS)).astype(np.int64)
-        self.pair_before = pair & np.uint64((1 << CONTEXT_BITS) - 1)
-        self.steps = steps[first].astype(np.int64)
-        self.train = train
-
-    def weights(self) -> np.ndarray:
-        """How far to trust pairs, by the coarse count of the word before.
-
-        Each training token is told from all others (its own pair is left out of
-        the counts), and expectation maximisation finds the likeliest shares.
-        """
-        tokens = np.flatnonzero(self.train)
-        steps, base = self.steps[self.pair[tokens]], 10 ** self.log_base[self.word[tokens]]
-        follow = (self.pair_count[self.pair[tokens]] - 1) / np.maximum(2 ** (steps / COARSE_STEPS) - 1, 1)
-        weight = np.full(128, 0.3)
-        for _ in range(30):
-            share = weight[steps] * follow
-            share /= share + (1 - weight[steps]) * base
-            weight = (np.bincount(steps, share, 128) + 0.1) / (np.bincount(steps, minlength=128) + 1)
-        return np.clip(weight, 0.001, 0.95)
-
-    def scores(self, weight: np.ndarray) -> np.ndarray:
-        """Each token's log10 probability after the word before it."""
-        weight = weight[self.steps]
-        base = self.log_base[self.pair_word]
-        seen = np.flatnonzero(self.pair_count)
-        follow = self.pair_count[seen] / 2 ** (self.steps[seen] / COARSE_STEPS)
-        mixed = np.log10(weight[seen] * follow + (1 - weight[seen]) * 10 ** base[seen])
-        trie = PairTrie(self.pair_word[seen], self.pair_before[seen], mixed, len(self.count))
-        found = trie.find(self.pair_word, self.pair_before)
-        return np.where(np.isnan(found), np.log10(1 - weight) + base, found)[self.pair]
-
-
-def _merge(table: pa.Table) -> pa.Table:
-    """Add up what the shards found for the documents of one bundle."""
-    sums = [
-        np.sum([np.frombuffer(x, dtype=kind) for x in table[name].to_pylist()], axis=0)
-        for name, kind in (("known", np.uint32), ("base", np.float64), ("score", np.float32))
-    ]
-    ids, sizes = (next(x for x in table[name].to_pylist() if x is not None) for name in ("ids", "sizes"))
-    known, base, score = sums
-    return pa.table(
-        {
-            "doc_id": pa.array(ids, pa.int64()),
-            "n_tokens": pa.array(sizes, pa.int64()),
-            "n_known": pa.array(known.astype(np.int64)),
-            "base_score": pa.array(base.astype(np.float64)),
-            "score": pa.array(score.astype(np.float64)),
-        }
-    )
+
+def _arrays(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x or b"", dtype=kind) for x in table[column].to_pylist()]
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Add up what all bundles say of one shard's sequences, and tell each bundle the sums.
+
+    Single words are answered with exact counts, longer sequences from the trie.
+    """
+    store, answers = Store(), {}
+    for length in LENGTHS:
+        asked, own = _arrays(table, f"keys{length}", np.uint64), np.concatenate(_arrays(table, f"own{length}", np.uint32))
+        learned = own > 0
+        keys, place = np.unique(np.concatenate(asked)[learned], return_inverse=True)
+        counts = np.bincount(place, own[learned], len(keys)).astype(np.int64)
+        if length == 1:
+            padded = np.append(keys, np.uint64(0)), np.append(counts, 0)
+            at = [np.searchsorted(keys, words) for words in asked]
+            found = [np.where(padded[0][a] == words, padded[1][a], 0) * (a < len(keys)) for a, words in zip(at, asked, strict=True)]
+        else:
+            level = TrieLevel(keys, counts, store)
+            found = [level.find(words) for words in asked]
+        answers[f"known{length}"] = pa.array([f.tobytes() for f in found], pa.binary())
+    return pa.table([answers[f.name] if f.name in answers else table[f.name] for f in ANSWERED], schema=ANSWERED)
+
+
+def _score(shards: int, total: int, words: int) -> Callable[[pa.Table], pa.Table]:
+    """The documents of one bundle, scored with the answers of all shards."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("shard")
+        own = table.filter(table["ids"].is_valid())
+        ids, sizes = own["ids"][0].as_py(), np.array(own["sizes"][0].as_py())
+        vocabulary, place = (np.frombuffer(own[name][0].as_py(), dtype=kind) for name, kind in (("words", np.uint64), ("tokens", np.uint32)))
+        counts = []
+        for length, keys in zip(LENGTHS, [None, *_longer_keys(vocabulary[place])], strict=True):
+            keys, at = (vocabulary, place) if length == 1 else np.unique(keys, return_inverse=True)
+            found = np.concatenate(_arrays(table, f"known{length}", np.int64 if length == 1 else np.uint16))
+            known = np.empty(len(keys))
+            known[_dealt(keys, length, shards)[0]] = found if length == 1 else COUNTS[found]
+            counts.append(known[at])
+        one, two, three = counts
+
+        first = np.cumsum(sizes) - sizes
+        before = np.arange(-1, len(one) - 1)
+        before[first] = first + sizes - 1  # the text's own END occurs as often as texts begin
+        base = (one + 0.5) / (total + 0.5 * (words + 1))
+        pair = (two + PRIOR[1] * base) / (one[before] + PRIOR[1])
+        triple = (three + PRIOR[2] * pair) / (two[before] + PRIOR[2])
+        triple[first] = pair[first]
+        sums = {"n_known": one > 0, "base_score": np.log10(base), "score": np.log10(triple)}
+        columns = {"doc_id": pa.array(ids, pa.int64()), "n_tokens": pa.array(sizes, pa.int64())}
+        columns |= {name: np.add.reduceat(values.astype(np.float64), first) for name, values in sums.items()}
+        return pa.table(columns)
+
+    return run
 
 
 def score_texts(documents: DataFrame, folds: int = 5, fold: int = 1) -> DataFrame:
@@ -227,67 +195,32 @@ def score_texts(documents: DataFrame, folds: int = 5, fold: int = 1) -> DataFram
     from all documents but those held out: CRC-32 of the id's text modulo
     ``folds`` equal to ``fold``. Tokens are the lower-cased words, and one end.
 
+    The probability of a word after the two before it is
+    (c(u v w) + PRIOR[2] * p(w | v)) / (c(u v) + PRIOR[2]), where c counts training
+    texts; p(w | v) is formed alike from p(w), which has half a count added to each
+    word and to one unknown word. A text's first word has only its beginning
+    before it.
+
     Returns doc_id, held_out, n_tokens, n_known (tokens that occur in training
-    texts), train_tokens, base_score (words by themselves, with half a count
-    added to each and to one unknown word) and score. Stored probabilities are
-    rounded to 1/32. Rows that repeat a doc_id are scored each.
+    texts), train_tokens, base_score (by p(w) alone) and score. Counts of
+    sequences are exact to 0.03%. Rows that repeat a doc_id are scored each.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = texts.mapInArrow(_count(folds, fold), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = counts.checkpoint()
     total, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {r.word % (1 << 64): r.n for r in counts.where(F.col("n") * 1000 >= total).collect()}
-    spot = F.shiftrightunsigned("word", 64 - COARSE_BITS)
-    spots = counts.groupBy(spot.cast("int").alias("spot")).agg(F.sum("n").alias("n"))
-    coarse = np.zeros((256, 1 << (COARSE_BITS - 8)), dtype=np.uint8)
-    ranges = spots.groupBy(F.shiftright("spot", COARSE_BITS - 8).alias("at"))
-    for row in ranges.applyInArrow(_coarse, "at int, steps binary").collect():
-        coarse[row["at"]] = np.frombuffer(row.steps, dtype=np.uint8)
-
-    hot, coarse = np.array(sorted(frequent), dtype=np.uint64), spark.sparkContext.broadcast(coarse.ravel())
     shards = max(LEAST_SHARDS, total // SHARD_TOKENS)
-
-    def deal(only: int | None = None) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return Deal(shards, hot, coarse.value, folds, fold, only)(batches)
-
-        return texts.mapInArrow(run, BUNDLE_COLUMNS).groupBy("shard")
-
-    def learn(table: pa.Table) -> pa.Table:
-        return pa.table({"weights": [Shard(table, frequent, total, words).weights().tolist()]})
-
-    def score(table: pa.Table) -> pa.Table:
-        shard = Shard(table, frequent, total, words)
-        scores, found, at = shard.scores(weight), [], 0
-        base, known = shard.log_base[shard.word], shard.count[shard.word] > 0
-        for docs, doc in zip(shard.docs, shard.doc, strict=True):
-            part = slice(at, at := at + len(doc))
-            found.append(
-                (
-                    np.bincount(doc, known[part], docs).astype(np.uint32).tobytes(),
-                    np.bincount(doc, base[part], docs).tobytes(),
-                    np.bincount(doc, scores[part], docs).astype(np.float32).tobytes(),
-                )
-            )
-        known, base, score = (pa.array(x, pa.binary()) for x in zip(*found, strict=True))
-        columns = [table["bundle"], table["docs"], known, base, score, table["ids"], table["sizes"]]
-        return pa.table(columns, names=["bundle", "docs", "known", "base", "score", "ids", "sizes"])
-
-    # How far to trust pairs is learned from one shard, a random choice of words.
-    learned = deal(only=1).applyInArrow(learn, "weights array<double>").first()
-    weight = np.array(learned.weights) if learned else np.zeros(128)
-    scored = deal().applyInArrow(score, SCORES)
-    scored = scored.groupBy("bundle").applyInArrow(
-        _merge, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    asked = texts.mapInArrow(_ask(shards, folds, fold), _ddl(ASKED))
+    answered = asked.groupBy("shard").applyInArrow(_answer, _ddl(ANSWERED))
+    scored = answered.groupBy("bundle").applyInArrow(
+        _score(shards, total, words), "doc_id long, n_tokens long, n_known double, base_score double, score double"
     )
     fold_of = F.crc32(F.col("doc_id").cast("string")) % folds
     return scored.select(
         "doc_id",
         F.coalesce(fold_of == fold, F.lit(False)).alias("held_out"),
         "n_tokens",
-        "n_known",
+        F.col("n_known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         "base_score",
         "score",

@@ -1,24 +1,40 @@
-"""A compact table of word pairs: Elias-Fano levels with quantised log probabilities."""
+"""A compact trie of word sequences: Elias-Fano levels with quantised counts, in a mapped file.
+
+Each level holds the sequences of one length: the contexts that begin them, where
+each context's successors start, and the successors. All three are rising
+sequences of numbers, of which an Elias-Fano code stores little more than the low
+bits. A word is looked up among the successors of its context only.
+"""
 
 from __future__ import annotations
 
 import mmap
+import tempfile
 
 import numpy as np
 
-#: Bits that tell the words apart which come before one word.
-CONTEXT_BITS = 25
-#: Stored log10 probabilities have steps of 1/32, down to -8.
-STEPS = 32
+#: Bits of a sequence's key that name its last word; the others name its context.
+WORD_BITS = 32
+#: Stored counts have steps of 1/4000 of a power of ten.
+STEPS = 4000
+
+
+class Store:
+    """A scratch file that keeps arrays and maps them back; it goes when they do."""
 
+    def __init__(self) -> None:
+        self._file = tempfile.TemporaryFile()
 
-def _mapped(array: np.ndarray) -> np.ndarray:
-    """The array in a memory map of its own, which goes when the array does."""
-    if not array.nbytes:
-        return array
-    area = mmap.mmap(-1, array.nbytes)
-    area.write(array.tobytes())
-    return np.frombuffer(area, dtype=array.dtype)
+    def keep(self, array: np.ndarray) -> np.ndarray:
+        """The same values, read from the file where they are needed."""
+        if not array.nbytes:
+            return array
+        start = -(-self._file.seek(0, 2) // mmap.ALLOCATIONGRANULARITY) * mmap.ALLOCATIONGRANULARITY
+        self._file.seek(start)
+        self._file.write(np.ascontiguousarray(array).data)
+        self._file.flush()
+        area = mmap.mmap(self._file.fileno(), array.nbytes, access=mmap.ACCESS_READ, offset=start)
+        return np.frombuffer(area, dtype=array.dtype)
 
 
 class Monotone:
@@ -28,7 +44,7 @@ class Monotone:
     written in unary: value i sets bit ``high + i``.
     """
 
-    def __init__(self, values: np.ndarray) -> None:
+    def __init__(self, values: np.ndarray, store: Store) -> None:
         self.size = len(values)
         top = int(values[-1]) + 1 if self.size else 1
         self.low_bits = max(0, (top // max(1, self.size)).bit_length() - 1)
@@ -37,11 +53,11 @@ class Monotone:
         low = np.zeros(self.size * self.low_bits + 64, dtype=np.uint8)
         for place in places:
             low[int(place) : self.size * self.low_bits : self.low_bits] = (values >> place) & np.uint64(1)
-        self._low = _mapped(np.packbits(low, bitorder="little"))
+        self._low = store.keep(np.packbits(low, bitorder="little"))
         ones = (values >> np.uint64(self.low_bits)).astype(np.int64) + np.arange(self.size)
         high = np.zeros((int(ones[-1]) // 64 + 2 if self.size else 1) * 64, dtype=np.uint8)
         high[ones] = 1
-        self._high = _mapped(np.packbits(high, bitorder="little").view(np.uint64))
+        self._high = store.keep(np.packbits(high, bitorder="little").view(np.uint64))
         # Set bits before each 64-bit word, and clear ones, to find the i-th of either.
         self._ones = np.concatenate([[0], np.cumsum(np.bitwise_count(self._high), dtype=np.int64)])
         self._zeros = np.arange(len(self._ones)) * 64 - self._ones
@@ -97,36 +113,44 @@ class Monotone:
         return np.minimum(at, end), value
 
 
-def quantise(log10: np.ndarray) -> np.ndarray:
-    """A byte for each log10 probability."""
-    return np.clip(np.rint(-log10 * STEPS), 0, 255).astype(np.uint8)
+def quantise(counts: np.ndarray) -> np.ndarray:
+    """Two bytes for each count: 0 for none, else one more than the steps of its logarithm."""
+    return np.where(counts > 0, np.rint(np.log10(np.maximum(counts, 1)) * STEPS) + 1, 0).astype(np.uint16)
 
 
-class PairTrie:
-    """Log10 probabilities of word pairs, looked up by word, then by the word before it.
+#: The count that each pair of bytes stands for.
+COUNTS = np.concatenate([[0.0], 10 ** (np.arange((1 << 16) - 1) / STEPS)])
 
-    The first level holds where each word's pairs start. The second holds the
-    words before, in order for each word; adding the word's number times
-    2**CONTEXT_BITS makes the level one rising sequence.
-    """
 
-    def __init__(self, word: np.ndarray, before: np.ndarray, log10: np.ndarray, words: int) -> None:
-        """Pairs sorted by word number (0 to words - 1), then by the word before."""
-        self._starts = Monotone(np.searchsorted(word, np.arange(words + 1)))
-        self._pairs = Monotone(self._key(word, before))
-        self._log10 = _mapped(quantise(log10))
+class TrieLevel:
+    """Counts of word sequences of one length, looked up by context, then by the word that follows it."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, store: Store) -> None:
+        """``keys`` rise; the high bits of each name a context, the low WORD_BITS a word."""
+        contexts, starts = np.unique(keys >> np.uint64(WORD_BITS), return_index=True)
+        self._contexts = Monotone(contexts, store)
+        self._starts = Monotone(np.append(starts, len(keys)), store)
+        self._successors = Monotone(self._placed(np.repeat(np.arange(len(contexts)), np.diff(np.append(starts, len(keys)))), keys), store)
+        self._codes = store.keep(quantise(counts))
 
     @staticmethod
-    def _key(word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        return (word.astype(np.uint64) << np.uint64(CONTEXT_BITS)) | before.astype(np.uint64)
-
-    def find(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The log10 probability of each pair, NaN where it isn't stored."""
-        found = np.full(len(word), np.nan)
-        if self._pairs.size and len(word):
-            starts = self._starts[np.arange(self._starts.size)].astype(np.int64)
-            key = self._key(word, before)
-            at, value = self._pairs.successor(starts[word], starts[word + 1], key)
-            hit = value == key
-            found[hit] = self._log10[at[hit]] / -STEPS
-        return found
+    def _placed(context: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Words behind the number of their context, which makes all successors one rising sequence."""
+        return context.astype(np.uint64) << np.uint64(WORD_BITS) | keys & np.uint64((1 << WORD_BITS) - 1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The stored code of each key's count, 0 where it isn't there. Keys must rise."""
+        codes = np.zeros(len(keys), dtype=np.uint16)
+        if not self._successors.size or not len(keys):
+            return codes
+        contexts, place = np.unique(keys >> np.uint64(WORD_BITS), return_inverse=True)
+        first = np.zeros(len(contexts), dtype=np.int64)
+        at, value = self._contexts.successor(first, first + self._contexts.size, contexts)
+        known = np.flatnonzero((value == contexts)[place])
+        at = at[place[known]]
+        start, end = (self._starts[at + k].astype(np.int64) for k in (0, 1))
+        wanted = self._placed(at, keys[known])
+        at, value = self._successors.successor(start, end, wanted)
+        hit = value == wanted
+        codes[known[hit]] = self._codes[at[hit]]
+        return codes

@@ -9,9 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from larder.llm.language_model import score_texts
-from larder.llm.ngram_trie import Monotone, PairTrie
+from larder.llm import language_model
+from larder.llm.language_model import PRIOR, score_texts
+from larder.llm.ngram_trie import COUNTS, Monotone, Store, TrieLevel, quantise
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -33,42 +36,82 @@ def corpus():
     return [*rows, (7, "w1 w2")]
 
 
-def test_scores(spark):
+def scored(rows, held):
+    """The model by its definition: (n_tokens, n_known, train_tokens, base score, score) of each text."""
+    counts = Counter()
+    for doc, text in rows:
+        own = tokens(text)
+        if not held(doc):
+            counts.update((t,) for t in own)
+            counts.update(zip([None, *own], own))
+            counts.update(zip([None, *own], own, own[1:]))
+    total, words = sum(n for k, n in counts.items() if len(k) == 1), sum(len(k) == 1 for k in counts)
+    for _, text in rows:
+        own, base, score = tokens(text), 0.0, 0.0
+        for k, word in enumerate(own):
+            before = own[k - 1] if k else None
+            one = (counts[word,] + 0.5) / (total + 0.5 * (words + 1))
+            two = (counts[before, word] + PRIOR[1] * one) / (counts[before,] + PRIOR[1])
+            earlier = own[k - 2] if k > 1 else None
+            three = (counts[earlier, before, word] + PRIOR[2] * two) / (counts[earlier, before] + PRIOR[2]) if k else two
+            base, score = base + math.log10(one), score + math.log10(three)
+        yield len(own), sum(counts[t,] > 0 for t in own), total, base, score
+
+
+@pytest.mark.parametrize(("shards", "bundle"), [(64, 2_000_000), (1000, 2_000_000), (3, 500)])
+def test_scores_match_the_definition(spark, monkeypatch, shards, bundle):
+    monkeypatch.setattr("larder.llm.language_model.LEAST_SHARDS", shards)
+    monkeypatch.setattr("larder.llm.language_model.BUNDLE_TOKENS", bundle)
     rows = corpus()
-    fold = {d: d is not None and zlib.crc32(str(d).encode()) % 5 == 1 for d, _ in rows}
-    counts = Counter(t for d, text in rows if not fold[d] for t in tokens(text))
-    total, words = sum(counts.values()), len(counts)
-    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    held = lambda doc: doc is not None and zlib.crc32(str(doc).encode()) % 5 == 1
+    expected = {(d, text): values for (d, text), values in zip(rows, scored(rows, held), strict=True)}
+    table = spark.createDataFrame([(*row, 1, 2) for row in rows], "doc_id long, text string, ids int, bundle int")
+    found = score_texts(table.repartition(3)).collect()
     assert sorted(str(r.doc_id) for r in found) == sorted(str(d) for d, _ in rows)
     texts = dict(rows)
     for row in found:
-        own = tokens(texts[row.doc_id])
-        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (words + 1))) for t in own)
-        assert (row.held_out, row.train_tokens, row.n_tokens) == (fold[row.doc_id], total, len(own))
-        assert row.n_known == sum(counts[t] > 0 for t in own)
+        n_tokens, n_known, total, base, score = expected[row.doc_id, texts[row.doc_id]]
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (held(row.doc_id), n_tokens, n_known, total)
         assert abs(row.base_score - base) < 1e-6
-        assert row.score < 0
-    held = [r for r in found if r.held_out]
-    assert len(held) > 50
-    assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
+        assert abs(row.score - score) < 5e-4 * n_tokens
+    unseen = [r for r in found if r.held_out]
+    assert len(unseen) > 50
+    assert sum(r.score for r in unseen) > 0.6 * sum(r.base_score for r in unseen)
+
+
+def test_what_moves_does_not_grow_with_the_number_of_shards():
+    """A made-up batch dealt into few and many shards: equal questions, each of them once."""
+    words = [f"w{k % 997} w{k * k % 89}" for k in range(20_000)]
+    texts = pa.array([" ".join(words[k : k + 50]) for k in range(0, len(words), 50)] * 2)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), texts], names=["doc_id", "text"])
+    sizes = []
+    for shards in (64, 1000):
+        asked = pa.Table.from_batches([language_model.ask_bundle([batch], 5, shards, 5, 1)])
+        sizes.append(sum(asked[f"keys{n}"].combine_chunks().fill_null(b"").nbytes - 4 * (len(asked) + 1) for n in (1, 2, 3)))
+        assert len(asked) <= shards
+    assert sizes[0] == sizes[1]
 
 
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_monotone_sequences_and_pairs_are_found_again():
-    rng = np.random.default_rng(1)
+def test_monotone_sequences_and_levels_are_found_again():
+    rng, store = np.random.default_rng(1), Store()
     for size, top in ((0, 1), (1, 1), (5, 3), (3000, 50), (20000, 10**12), (300, 2**40)):
         values = np.sort(rng.integers(0, top, size)).astype(np.uint64)
-        code = Monotone(values)
+        code = Monotone(values, store)
         assert (code[np.arange(size)] == values).all()
         wanted = rng.integers(0, top + 2, 500).astype(np.uint64)
         at, value = code.successor(np.zeros(500, dtype=np.int64), np.full(500, size), wanted)
         assert (at == np.searchsorted(values, wanted)).all()
         assert (value[at < size] == values[at[at < size]]).all()
-    pairs = np.unique(rng.integers(0, 400, (2000, 2)), axis=0)
-    log10 = -7.9 * rng.random(len(pairs))
-    trie = PairTrie(pairs[:, 0], pairs[:, 1], log10, 400)
-    assert np.abs(trie.find(pairs[:, 0], pairs[:, 1]) - log10).max() <= 1 / 64 + 1e-9
-    assert np.isnan(trie.find(pairs[:, 0], pairs[:, 1] + 1000)).all()
+    for contexts in (1, 50, 2**32):
+        pairs = rng.integers(0, contexts, 4000).astype(np.uint64) << np.uint64(32) | rng.integers(0, 5000, 4000).astype(np.uint64)
+        keys = np.unique(pairs)
+        stored, counts = keys[::2], rng.integers(1, 10**9, len(keys[::2]))
+        found = COUNTS[TrieLevel(stored, counts, store).find(keys)]
+        assert (found[1::2] == 0).all()
+        assert np.abs(found[::2] / counts - 1).max() < 3e-4
+    assert (COUNTS[quantise(np.array([0, 1]))] == [0, 1]).all()
+    assert not TrieLevel(keys[:0], keys[:0], store).find(keys).any()
