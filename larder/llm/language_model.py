@@ -18,16 +18,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.ngram_trie import COUNTS, WORD_BITS, Store, TrieLevel
+from larder.llm.ngram_trie import COUNTS, WORD_BITS, Store, TrieLevel, quantise
 from larder.llm.tokens import mix, slices, word_hashes
 from larder.sources.storage import ensure_checkpoint_dir
 
 #: The token that ends every text, and also stands before its first word.
-END = np.uint64(0x5D0C5E4D5D0C5E4D)
+END = np.uint64(0x5D0C5E4D5D0C)
 #: Tokens in a bundle, and tokens whose sequences a shard is meant to hold.
 BUNDLE_TOKENS, SHARD_TOKENS, LEAST_SHARDS = 2_000_000, 4_000_000, 64
 #: The estimate by shorter sequences weighs as much as this many occurrences of the context, by its length.
@@ -40,9 +41,9 @@ def held_out(ids: list, folds: int, fold: int) -> np.ndarray:
 
 
 def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's word hashes with END after them, and the number of tokens of each text."""
+    """Each text's word hashes, of 48 bits, with END after them, and the number of tokens of each text."""
     hashes, words = word_hashes(part.column("text"))
-    return np.insert(hashes, words[1:], END), np.diff(words) + 1
+    return np.insert(hashes >> np.uint64(16), words[1:], END), np.diff(words) + 1
 
 
 def _count(folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -62,29 +63,56 @@ def _count(folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
-def _longer_keys(tokens: np.ndarray) -> list[np.ndarray]:
-    """Keys of the two and the three words that end at each token: high bits of the context's hash, then of the word's."""
-    before = np.concatenate([[END], tokens[:-1]])
-    earlier = np.concatenate([[END], before[:-1]])
-    contexts = mix(before, 5), mix(before ^ mix(earlier, 6), 7)
-    shift = np.uint64(WORD_BITS)
-    return [context >> shift << shift | tokens >> (np.uint64(64) - shift) for context in contexts]
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes together, then all second ones, and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes()) if len(values) else b""
 
 
-def _dealt(keys: np.ndarray, length: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts rising keys side by side by shard, rising in each, and where each shard's start."""
-    shard = (mix(keys, 10 + length) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    order = np.argsort(shard.astype(np.uint16 if shards < 1 << 16 else np.uint32), kind="stable")
-    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+def _unpack(data: bytes | None, kind: type) -> np.ndarray:
+    """The numbers that ``_pack`` made into bytes."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data) if data else b"", dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
+def _pack_rising(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def _unpack_rising(data: bytes | None) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+class Sequences:
+    """The different words, pairs and triples of a bundle's tokens, and how they are dealt into shards.
+
+    Words have a key of 48 bits. A pair's key is made of 24 bits of each word's
+    hash. A triple is a pair and 24 bits of the word before it, and goes with its
+    pair, so that there its pair needs no repeating.
+    """
+
+    def __init__(self, tokens: np.ndarray, shards: int) -> None:
+        before = np.concatenate([[END], tokens[:-1]])
+        earlier = np.concatenate([[END], before[:-1]])
+        short = lambda words, salt: mix(words, salt) >> np.uint64(64 - WORD_BITS)
+        bits = np.uint64(WORD_BITS)
+        self.words, word = np.unique(tokens, return_inverse=True)
+        self.pairs, pair = np.unique(short(before, 5) << bits | short(tokens, 6), return_inverse=True)
+        triples, triple = np.unique(pair.astype(np.uint64) << bits | short(earlier, 7), return_inverse=True)
+        self.parent, self.earlier = (triples >> bits).astype(np.int64), triples.astype(np.uint32) & np.uint32((1 << WORD_BITS) - 1)
+        #: For each length, which of its sequences ends at each token.
+        self.place = word, pair, triple
+        shard = [((mix(keys, 8) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.uint32) for keys in (self.words, self.pairs)]
+        shard.append(shard[1][self.parent])
+        #: For each length, the order that puts sequences side by side by shard, and where each shard's start.
+        self.order = [np.argsort(s.astype(np.uint16) if shards < 1 << 16 else s, kind="stable") for s in shard]
+        self.bounds = [np.searchsorted(s[order], np.arange(shards + 1)) for s, order in zip(shard, self.order, strict=True)]
 
 
 #: What a bundle asks a shard, and what it is answered. One row of each bundle also carries its documents.
-LENGTHS = (1, 2, 3)
-CARRIED = [("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("tokens", pa.binary())]
-ASKED = pa.schema(
-    [("shard", pa.int32()), ("bundle", pa.int64())] + [(f"{name}{n}", pa.binary()) for n in LENGTHS for name in ("keys", "own")] + CARRIED
-)
-ANSWERED = pa.schema([("shard", pa.int32()), ("bundle", pa.int64())] + [(f"known{n}", pa.binary()) for n in LENGTHS] + CARRIED)
+CARRIED = [("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary())]
+NAMED = [("shard", pa.int32()), ("bundle", pa.int64()), ("words", pa.binary())]
+ASKED = pa.schema(NAMED + [(name, pa.binary()) for name in ("pairs", "triples", "earlier", "own1", "own2", "own3")] + CARRIED)
+ANSWERED = pa.schema(NAMED + [(name, pa.binary()) for name in ("known1", "known2", "known3")] + CARRIED)
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -97,18 +125,22 @@ def ask_bundle(parts: list[pa.RecordBatch], name: int, shards: int, folds: int,
     tokens, sizes = (np.concatenate(x) for x in zip(*map(_tokens, parts), strict=True))
     ids = [i for part in parts for i in part.column("doc_id").to_pylist()]
     train = np.repeat(~held_out(ids, folds, fold), sizes)
-    rows: dict[int, dict] = {name % shards: {"ids": ids, "sizes": sizes.tolist()}}
-    for length, keys in zip(LENGTHS, [tokens, *_longer_keys(tokens)], strict=True):
-        keys, place = np.unique(keys, return_inverse=True)
-        own = np.bincount(place[train], minlength=len(keys)).astype(np.uint32)
-        if length == 1:
-            rows[name % shards] |= {"words": keys.tobytes(), "tokens": place.astype(np.uint32).tobytes()}
-        order, bounds = _dealt(keys, length, shards)
-        keys, own = keys[order], own[order]
-        for shard in np.flatnonzero(np.diff(bounds)).tolist():
-            part = slice(bounds[shard], bounds[shard + 1])
-            rows.setdefault(shard, {}).update({f"keys{length}": keys[part].tobytes(), f"own{length}": own[part].tobytes()})
-    return pa.RecordBatch.from_pylist([{"shard": k, "bundle": name} | row for k, row in rows.items()], schema=ASKED)
+    found = Sequences(tokens, shards)
+    sequences = found.words, found.pairs, found.earlier
+    own = [np.bincount(at[train], minlength=len(keys)).astype(np.uint32) for at, keys in zip(found.place, sequences, strict=True)]
+    own = [counts[order] for counts, order in zip(own, found.order, strict=True)]
+    words, pairs, earlier = (keys[order] for keys, order in zip(sequences, found.order, strict=True))
+    triples = np.bincount(found.parent, minlength=len(pairs)).astype(np.uint32)[found.order[1]]
+    carrier, rows = name % shards, []
+    for shard in range(shards):
+        one, two, three = (slice(bounds[shard], bounds[shard + 1]) for bounds in found.bounds)
+        if one.start < one.stop or two.start < two.stop or shard == carrier:
+            row = {"shard": shard, "bundle": name, "words": _pack_rising(words[one]), "pairs": _pack_rising(pairs[two])}
+            row |= {"triples": _pack(triples[two]), "earlier": _pack(earlier[three])}
+            rows.append(row | {f"own{n}": _pack(counts[part]) for n, (counts, part) in enumerate(zip(own, (one, two, three), strict=True), 1)})
+            if shard == carrier:
+                rows[-1] |= {"ids": ids, "sizes": sizes.tolist(), "tokens": _pack(found.place[0].astype(np.uint32))}
+    return pa.RecordBatch.from_pylist(rows, schema=ASKED)
 
 
 def _ask(shards: int, folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -130,29 +162,37 @@ def _ask(shards: int, folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatc
     return run
 
 
-def _arrays(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x or b"", dtype=kind) for x in table[column].to_pylist()]
+def _totals(keys: np.ndarray, own: np.ndarray, store: Store) -> np.ndarray:
+    """The code of each sequence's count over all bundles.
+
+    Sequences that a bundle has learned from are told the sum that they went into;
+    those of held-out texts are looked up in the trie level of all sums.
+    """
+    learned = own > 0
+    known, place = np.unique(keys[learned], return_inverse=True)
+    counts = np.bincount(place, own[learned], len(known))
+    codes = np.empty(len(keys), dtype=np.uint16)
+    codes[learned] = quantise(counts)[place]
+    codes[~learned] = TrieLevel(known, counts, store).find(keys[~learned])
+    return codes
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Add up what all bundles say of one shard's sequences, and tell each bundle the sums.
-
-    Single words are answered with exact counts, longer sequences from the trie.
-    """
-    store, answers = Store(), {}
-    for length in LENGTHS:
-        asked, own = _arrays(table, f"keys{length}", np.uint64), np.concatenate(_arrays(table, f"own{length}", np.uint32))
-        learned = own > 0
-        keys, place = np.unique(np.concatenate(asked)[learned], return_inverse=True)
-        counts = np.bincount(place, own[learned], len(keys)).astype(np.int64)
-        if length == 1:
-            padded = np.append(keys, np.uint64(0)), np.append(counts, 0)
-            at = [np.searchsorted(keys, words) for words in asked]
-            found = [np.where(padded[0][a] == words, padded[1][a], 0) * (a < len(keys)) for a, words in zip(at, asked, strict=True)]
-        else:
-            level = TrieLevel(keys, counts, store)
-            found = [level.find(words) for words in asked]
-        answers[f"known{length}"] = pa.array([f.tobytes() for f in found], pa.binary())
+    """Add up what all bundles say of one shard's sequences, and tell each bundle the sums."""
+    read = lambda name, unpack=_unpack_rising: [unpack(x) for x in table[name].to_pylist()]
+    numbers = lambda name: read(name, lambda x: _unpack(x, np.uint32))
+    words, pairs, earlier = read("words"), read("pairs"), numbers("earlier")
+    own = [np.concatenate(numbers(f"own{n}")) for n in (1, 2, 3)]
+    every, place = np.unique(np.concatenate(words), return_inverse=True)
+    known = [np.bincount(place, own[0], len(every)).astype(np.int64)[place]]  # exact, for the scores by single words
+    store, pair = Store(), np.concatenate(pairs)
+    known.append(_totals(pair, own[1], store))
+    parent = np.repeat(np.unique(pair, return_inverse=True)[1], np.concatenate(numbers("triples"))).astype(np.uint64)
+    known.append(_totals(parent << np.uint64(WORD_BITS) | np.concatenate(earlier), own[2], store))
+    answers = {}
+    for n, (codes, asked) in enumerate(zip(known, (words, pairs, earlier), strict=True), 1):
+        ends = np.cumsum([len(keys) for keys in asked])
+        answers[f"known{n}"] = pa.array([_pack(part) for part in np.split(codes, ends[:-1])], pa.binary())
     return pa.table([answers[f.name] if f.name in answers else table[f.name] for f in ANSWERED], schema=ANSWERED)
 
 
@@ -163,14 +203,13 @@ def _score(shards: int, total: int, words: int) -> Callable[[pa.Table], pa.Table
         table = table.sort_by("shard")
         own = table.filter(table["ids"].is_valid())
         ids, sizes = own["ids"][0].as_py(), np.array(own["sizes"][0].as_py())
-        vocabulary, place = (np.frombuffer(own[name][0].as_py(), dtype=kind) for name, kind in (("words", np.uint64), ("tokens", np.uint32)))
-        counts = []
-        for length, keys in zip(LENGTHS, [None, *_longer_keys(vocabulary[place])], strict=True):
-            keys, at = (vocabulary, place) if length == 1 else np.unique(keys, return_inverse=True)
-            found = np.concatenate(_arrays(table, f"known{length}", np.int64 if length == 1 else np.uint16))
-            known = np.empty(len(keys))
-            known[_dealt(keys, length, shards)[0]] = found if length == 1 else COUNTS[found]
-            counts.append(known[at])
+        vocabulary = np.sort(np.concatenate([_unpack_rising(x) for x in table["words"].to_pylist()]))
+        found, counts = Sequences(vocabulary[_unpack(own["tokens"][0].as_py(), np.uint32)], shards), []
+        for n, (place, order) in enumerate(zip(found.place, found.order, strict=True), 1):
+            told = np.concatenate([_unpack(x, np.int64 if n == 1 else np.uint16) for x in table[f"known{n}"].to_pylist()])
+            known = np.empty(len(order))
+            known[order] = told if n == 1 else COUNTS[told]
+            counts.append(known[place])
         one, two, three = counts
 
         first = np.cumsum(sizes) - sizes
@@ -202,8 +241,9 @@ def score_texts(documents: DataFrame, folds: int = 5, fold: int = 1) -> DataFram
     before it.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that occur in training
-    texts), train_tokens, base_score (by p(w) alone) and score. Counts of
-    sequences are exact to 0.03%. Rows that repeat a doc_id are scored each.
+    texts), train_tokens, base_score (by p(w) alone) and score. Counts of pairs and
+    triples are exact to 0.03%, but for the few that share a key with another one.
+    Rows that repeat a doc_id are scored each.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -1,7 +1,7 @@
 """A compact trie of word sequences: Elias-Fano levels with quantised counts, in a mapped file.
 
-Each level holds the sequences of one length: the contexts that begin them, where
-each context's successors start, and the successors. All three are rising
+Each level holds the sequences of one length: their contexts, where each context's
+successors start, and the successors. All three are rising
 sequences of numbers, of which an Elias-Fano code stores little more than the low
 bits. A word is looked up among the successors of its context only.
 """
@@ -13,8 +13,8 @@ import tempfile
 
 import numpy as np
 
-#: Bits of a sequence's key that name its last word; the others name its context.
-WORD_BITS = 32
+#: Bits of a sequence's key that name the word looked up; the others name its context.
+WORD_BITS = 24
 #: Stored counts have steps of 1/4000 of a power of ten.
 STEPS = 4000
 
@@ -139,7 +139,7 @@ class TrieLevel:
         return context.astype(np.uint64) << np.uint64(WORD_BITS) | keys & np.uint64((1 << WORD_BITS) - 1)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The stored code of each key's count, 0 where it isn't there. Keys must rise."""
+        """The stored code of each key's count, 0 where it isn't there."""
         codes = np.zeros(len(keys), dtype=np.uint16)
         if not self._successors.size or not len(keys):
             return codes

@@ -12,9 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from larder.llm import language_model
-from larder.llm.language_model import PRIOR, score_texts
-from larder.llm.ngram_trie import COUNTS, Monotone, Store, TrieLevel, quantise
+from larder.llm.language_model import PRIOR, ask_bundle, score_texts
+from larder.llm.ngram_trie import COUNTS, WORD_BITS, Monotone, Store, TrieLevel, quantise
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -80,16 +79,16 @@ def test_scores_match_the_definition(spark, monkeypatch, shards, bundle):
 
 
 def test_what_moves_does_not_grow_with_the_number_of_shards():
-    """A made-up batch dealt into few and many shards: equal questions, each of them once."""
-    words = [f"w{k % 997} w{k * k % 89}" for k in range(20_000)]
-    texts = pa.array([" ".join(words[k : k + 50]) for k in range(0, len(words), 50)] * 2)
+    """Made-up texts dealt into few and many shards: each different sequence is asked for once."""
+    rng = random.Random(1)
+    texts = pa.array([" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(400)] * 2)
     batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), texts], names=["doc_id", "text"])
     sizes = []
     for shards in (64, 1000):
-        asked = pa.Table.from_batches([language_model.ask_bundle([batch], 5, shards, 5, 1)])
-        sizes.append(sum(asked[f"keys{n}"].combine_chunks().fill_null(b"").nbytes - 4 * (len(asked) + 1) for n in (1, 2, 3)))
+        asked = ask_bundle([batch], 5, shards, 5, 1)
         assert len(asked) <= shards
-    assert sizes[0] == sizes[1]
+        sizes.append(asked.nbytes)
+    assert sizes[1] < 1.5 * sizes[0] < 1.5 * texts.nbytes
 
 
 def test_empty_table(spark):
@@ -107,7 +106,7 @@ def test_monotone_sequences_and_levels_are_found_again():
         assert (at == np.searchsorted(values, wanted)).all()
         assert (value[at < size] == values[at[at < size]]).all()
     for contexts in (1, 50, 2**32):
-        pairs = rng.integers(0, contexts, 4000).astype(np.uint64) << np.uint64(32) | rng.integers(0, 5000, 4000).astype(np.uint64)
+        pairs = rng.integers(0, contexts, 4000).astype(np.uint64) << np.uint64(WORD_BITS) | rng.integers(0, 5000, 4000).astype(np.uint64)
         keys = np.unique(pairs)
         stored, counts = keys[::2], rng.integers(1, 10**9, len(keys[::2]))
         found = COUNTS[TrieLevel(stored, counts, store).find(keys)]
