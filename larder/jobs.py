@@ -31,6 +31,8 @@ from larder.plans import habits as H
 from larder.plans import marts as M
 from larder.plans import models as ML
 from larder.plans import operations as O
+from larder.plans import privacy as PV
+from larder.plans import quarantine as Q
 from larder.plans import repricing as RP
 from larder.plans import resumable as R
 from larder.plans import sales as SA
@@ -544,6 +546,36 @@ def load_valid_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.file_fates(f, failing)
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what is sound of every export; count the rows of the core tables and those set aside.
+
+    The core tables and the rows set aside, each with what is wrong in its order, are published side by side.
+    """
+    run, base = new_run_dir(spark, "quarantine"), core(spark, data_dir)
+    sound, faulty = Q.split_faulty(raw_feed(spark, data_dir), base["catalog"])
+    aside = publish_table(faulty, f"{run}/quarantine")
+    loaded = publish_core(L.load_feed(_typed_feed(sound), base), f"{run}/core")
+    set_aside = aside.agg(F.count("*").alias("row_count")).select(F.lit("quarantine").alias("table_name"), "row_count")
+    return L.table_row_counts(loaded).unionByName(set_aside)
+
+
+# Users without an order since this moment are forgotten by default.
+FORGET_INACTIVE_SINCE = _dt.datetime(2026, 3, 9)
+
+
+def forget_users(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """Erase phones and streets of ``users`` (default: those inactive since 2026-03-09); count changed rows per table."""
+    app_users, headers = _t(spark, data_dir, "app_users", "order_headers")
+    if users is None:
+        active = headers.where(F.col("created_at") >= wall_clock(FORGET_INACTIVE_SINCE)).select("user_id")
+        users = app_users.join(active, "user_id", "left_anti").select("user_id")
+    run, counts = new_run_dir(spark, "forget"), []
+    for name, rows in PV.forget_users(raw_feed(spark, data_dir), app_users, headers, users).items():
+        written = publish_table(rows, f"{run}/{name}")
+        counts.append(written.agg(F.count("*").alias("row_count"), F.count_if(PV.CHANGED).alias("changed_rows")).withColumn("table_name", F.lit(name)))
+    return reduce(DataFrame.unionByName, counts).select("table_name", "row_count", "changed_rows")
+
+
 def resumable_load(spark: SparkSession, data_dir: str, root: str, files_per_step: int | None = None, max_files: int | None = None) -> DataFrame:
     """Load the files that the load at ``root`` has not applied yet; row counts of its core tables.
 

@@ -23,18 +23,25 @@ def _is_header() -> Column:
 def feed_file_profile(raw_feed: DataFrame) -> DataFrame:
     """Per export file: rows, orders, header orders, rows without order, in-file repeats, created_at range.
 
-    One aggregation by (file, content) counts copies; everything else is
-    derived from its groups, so the feed is shuffled once.
+    One aggregation by (file, content) counts copies, the next one sums them
+    up by order, and the last by file; no distinct counts multiply the rows.
     """
     groups = raw_feed.groupBy(SRC_FILE, *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    return groups.groupBy(SRC_FILE).agg(
-        F.sum("_copies").alias("rows"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(_is_header(), F.col("order_id"))).alias("header_orders"),
-        F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("_copies"))), F.lit(0)).alias("rows_without_order"),
-        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
-        F.min("created_at").alias("min_created_at"),
-        F.max("created_at").alias("max_created_at"),
+    orders = groups.groupBy(SRC_FILE, "order_id").agg(
+        F.sum("_copies").alias("_rows"),
+        F.bool_or(_is_header()).alias("_header"),
+        F.sum(F.col("_copies") - 1).alias("_repeated"),
+        F.min("created_at").alias("_first"),
+        F.max("created_at").alias("_last"),
+    )
+    return orders.groupBy(SRC_FILE).agg(
+        F.sum("_rows").alias("rows"),
+        F.count("order_id").alias("orders"),
+        F.count_if("_header").alias("header_orders"),
+        F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("_rows"))), F.lit(0)).alias("rows_without_order"),
+        F.sum("_repeated").alias("repeated_rows"),
+        F.min("_first").alias("min_created_at"),
+        F.max("_last").alias("max_created_at"),
     )
 
 

@@ -236,7 +236,8 @@ def hourly_demand_heatmap(order_headers: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("user_id").alias("users"),
-        F.count_distinct(F.col("created_at").cast("date")).alias("days"),
+        # At most one date a week: a set of them spares a second distinct count, which would double the rows.
+        F.size(F.collect_set(F.col("created_at").cast("date"))).cast("long").alias("days"),
     )
 
 
