@@ -30,7 +30,7 @@ from larder.sources.storage import ensure_checkpoint_dir
 #: The token that ends every text, and also stands before its first word.
 END = np.uint64(0x5D0C5E4D5D0C)
 #: Tokens in a bundle, and tokens whose sequences a shard is meant to hold.
-BUNDLE_TOKENS, SHARD_TOKENS, LEAST_SHARDS = 2_000_000, 4_000_000, 64
+BUNDLE_TOKENS, SHARD_TOKENS, LEAST_SHARDS = 2_000_000, 1_000_000, 64
 #: The estimate by shorter sequences weighs as much as this many occurrences of the context, by its length.
 PRIOR = {1: 1000.0, 2: 5.0}
 
