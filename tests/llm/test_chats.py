@@ -33,6 +33,13 @@ def test_examples_read_back_as_the_turns(spark):
         assert (row.loss_chars, row.loss_sha256) == (len(replies), digest(replies))
 
 
+def test_columns_with_the_names_of_added_ones_make_no_difference(spark):
+    schema = "conv_id long, turn long, role string, text string"
+    plain = format_chats(spark.createDataFrame(TURNS, schema))
+    more = spark.createDataFrame([(*t, 1, "x", 2) for t in TURNS], f"{schema}, example int, formatted string, loss_start int")
+    assert sorted(map(str, format_chats(more).select(plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+
 def test_each_reply_has_all_earlier_turns_as_context(spark):
     chats = spark.createDataFrame(TURNS[:5], "conv_id long, turn long, role string, text string")
     first, second = sorted(format_chats(chats).collect(), key=lambda r: r.example)

@@ -43,5 +43,13 @@ def test_links_match_all_cosines(spark, monkeypatch, width, block):
         assert row.kept == (row.vec_id == expected)
 
 
+def test_repeated_ids_and_clashing_columns(spark):
+    """Rows that share an id each come back, with the links of both."""
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [0.1, 1.0])]
+    table = spark.createDataFrame([(*r, 9, 9, 9) for r in rows], "vec_id long, embedding array<double>, n_links int, unit int, component_id int")
+    found = sorted((r.vec_id, r.component_id, r.kept) for r in near_duplicate_vectors(table).collect())
+    assert found == [(1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True), (4, 3, False)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

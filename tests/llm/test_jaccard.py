@@ -67,5 +67,14 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == by_all_pairs(rows)
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark):
+    """All rows come back; one without an id counts for no group, and rows that share one are in the same."""
+    text = "one two three four five six seven"
+    rows = [(None, text), (None, None), (3, text), (3, "other words than those above entirely"), (5, text), (8, "other words than those above entirely")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles) for r in found) == [(0, 0), (0, 3), (3, 2), (3, 3), (5, 3), (8, 2)]
+    assert {r.doc_id: r.component_id for r in found if r.doc_id} == {3: 3, 5: 3, 8: 3}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
