@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
@@ -70,6 +71,16 @@ def test_delivery_eta_is_no_worse_than_a_constant(spark, sf01):
     assert mae <= 1.05 * const_mae
 
 
+def test_user_segments_hold_users_alike(spark, sf01):
+    """Within segments, habits spread much less than within groups of equal sizes drawn at random."""
+    rows = jobs.user_segments(spark, sf01).collect()
+    habits = np.array([(r.recency_days, np.log1p(r.orders), np.log1p(max(r.spend, 0))) for r in rows])
+    habits = (habits - habits.mean(axis=0)) / habits.std(axis=0)
+    spread = lambda groups: sum(((habits[groups == g] - habits[groups == g].mean(axis=0)) ** 2).sum() for g in set(groups))
+    segments = np.array([r.segment for r in rows])
+    assert spread(segments) < 0.6 * spread(np.random.default_rng(1).permutation(segments))
+
+
 def test_user_segments_cover_every_ordering_user_once(spark, sf01):
     seg = jobs.user_segments(spark, sf01, k=4).cache()
     users = spark.read.parquet(f"{sf01}/order_headers.parquet").select("user_id").distinct().count()
