@@ -27,7 +27,7 @@ SCALE, ADDED = 10**9, 5
 #: Counts that one task compares: terms of a block times sources of the language.
 BLOCK_COUNTS = 1 << 18
 #: Different words that a task holds before it passes their counts on.
-HELD_TERMS = 500_000
+HELD_TERMS = 1_000_000
 
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
 _GAP = re.compile(rb"[^a-z\x80-\xff]")
@@ -167,7 +167,8 @@ def source_divergence(documents: DataFrame, least_documents: int = 30, top_terms
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts = texts.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
-    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).checkpoint()
+    # Dealt by language and term, the counts need no more moving to find and join the kept terms.
+    counts = counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).checkpoint()
     kept = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
     kept = kept.where(F.col("docs") >= least_documents).drop("docs").checkpoint()
 
