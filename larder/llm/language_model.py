@@ -112,7 +112,7 @@ class Sequences:
 CARRIED = [("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary())]
 NAMED = [("shard", pa.int32()), ("bundle", pa.int64()), ("words", pa.binary())]
 ASKED = pa.schema(NAMED + [(name, pa.binary()) for name in ("pairs", "triples", "earlier", "own1", "own2", "own3")] + CARRIED)
-ANSWERED = pa.schema(NAMED + [(name, pa.binary()) for name in ("known1", "known2", "known3")] + CARRIED)
+ANSWERED = pa.schema(NAMED + [(name, pa.binary()) for name in ("own1", "known1", "known2", "known3")] + CARRIED)
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -120,6 +120,11 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
 
+def _by_frequency(own: np.ndarray) -> np.ndarray:
+    """Places of a bundle's words, most frequent first in its training texts."""
+    return np.argsort(-own.astype(np.int64), kind="stable")
+
+
 def ask_bundle(parts: list[pa.RecordBatch], name: int, shards: int, folds: int, fold: int) -> pa.RecordBatch:
     """What a bundle of documents asks the shards that hold any of its sequences, one row for each shard."""
     tokens, sizes = (np.concatenate(x) for x in zip(*map(_tokens, parts), strict=True))
@@ -128,6 +133,8 @@ def ask_bundle(parts: list[pa.RecordBatch], name: int, shards: int, folds: int,
     found = Sequences(tokens, shards)
     sequences = found.words, found.pairs, found.earlier
     own = [np.bincount(at[train], minlength=len(keys)).astype(np.uint32) for at, keys in zip(found.place, sequences, strict=True)]
+    # The most frequent words get the lowest numbers, which take the fewest bytes.
+    number = np.argsort(_by_frequency(own[0])).astype(np.uint32)
     own = [counts[order] for counts, order in zip(own, found.order, strict=True)]
     words, pairs, earlier = (keys[order] for keys, order in zip(sequences, found.order, strict=True))
     triples = np.bincount(found.parent, minlength=len(pairs)).astype(np.uint32)[found.order[1]]
@@ -139,7 +146,7 @@ def ask_bundle(parts: list[pa.RecordBatch], name: int, shards: int, folds: int,
             row |= {"triples": _pack(triples[two]), "earlier": _pack(earlier[three])}
             rows.append(row | {f"own{n}": _pack(counts[part]) for n, (counts, part) in enumerate(zip(own, (one, two, three), strict=True), 1)})
             if shard == carrier:
-                rows[-1] |= {"ids": ids, "sizes": sizes.tolist(), "tokens": _pack(found.place[0].astype(np.uint32))}
+                rows[-1] |= {"ids": ids, "sizes": sizes.tolist(), "tokens": _pack(number[found.place[0]])}
     return pa.RecordBatch.from_pylist(rows, schema=ASKED)
 
 
@@ -203,7 +210,10 @@ def _score(shards: int, total: int, words: int) -> Callable[[pa.Table], pa.Table
         table = table.sort_by("shard")
         own = table.filter(table["ids"].is_valid())
         ids, sizes = own["ids"][0].as_py(), np.array(own["sizes"][0].as_py())
-        vocabulary = np.sort(np.concatenate([_unpack_rising(x) for x in table["words"].to_pylist()]))
+        vocabulary = np.concatenate([_unpack_rising(x) for x in table["words"].to_pylist()])
+        frequency = np.concatenate([_unpack(x, np.uint32) for x in table["own1"].to_pylist()])
+        order = np.argsort(vocabulary)
+        vocabulary = vocabulary[order][_by_frequency(frequency[order])]
         found, counts = Sequences(vocabulary[_unpack(own["tokens"][0].as_py(), np.uint32)], shards), []
         for n, (place, order) in enumerate(zip(found.place, found.order, strict=True), 1):
             told = np.concatenate([_unpack(x, np.int64 if n == 1 else np.uint16) for x in table[f"known{n}"].to_pylist()])
