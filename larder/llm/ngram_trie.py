@@ -91,26 +91,35 @@ class Monotone:
         low = (low >> (bit & 7).astype(np.uint64)) & np.uint64((1 << self.low_bits) - 1)
         return (high << np.uint64(self.low_bits)) | low
 
+    def _before(self, high: np.ndarray) -> np.ndarray:
+        """How many values have a high part below the given ones."""
+        # As many as there are set bits before the clear bit that opens the high part.
+        clear = np.minimum(high, self._zeros[-1]) - 1
+        found = self._select(self._zeros, self._high, np.maximum(clear, 0), True) - clear
+        return np.where(high > 0, found, 0)
+
     def successor(
         self, start: np.ndarray, end: np.ndarray, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The first place from start, below end, whose value reaches the wanted one, and that value.
 
-        Without such a place: end, and the largest possible value.
+        Without such a place: end, and the largest possible value. Only places that
+        share the wanted value's high part are searched, by halving.
         """
-        high = np.minimum((wanted >> np.uint64(self.low_bits)).astype(np.int64), self._zeros[-1] - 1)
-        # As many values lie below a high part as set bits before the clear bit that opens it.
-        skipped = self._select(self._zeros, self._high, np.maximum(high - 1, 0), True) - np.maximum(high - 1, 0)
-        at = np.maximum(start, np.where(high > 0, skipped, 0))
-        value = np.full(len(at), np.iinfo(np.uint64).max)
-        left = np.flatnonzero(at < end)
+        high = (wanted >> np.uint64(self.low_bits)).astype(np.int64)
+        at = np.minimum(np.maximum(start, self._before(high)), end)
+        last = np.maximum(at, np.minimum(end, self._before(high + 1)))
+        left = np.flatnonzero(at < last)
         while len(left):
-            value[left] = self[at[left]]
-            left = left[value[left] < wanted[left]]
-            at[left] += 1
-            value[left] = np.iinfo(np.uint64).max
-            left = left[at[left] < end[left]]
-        return np.minimum(at, end), value
+            middle = (at[left] + last[left]) // 2
+            short = self[middle] < wanted[left]
+            at[left[short]] = middle[short] + 1
+            last[left[~short]] = middle[~short]
+            left = left[at[left] < last[left]]
+        value = np.full(len(at), np.iinfo(np.uint64).max)
+        found = np.flatnonzero(at < end)
+        value[found] = self[at[found]]
+        return at, value
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
