@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import outside_int32
 from larder.functions.text import phone_digits, split_delivery_address, split_store_address
-from larder.operators.normalise import header_rows
 from larder.tables import FEED_COLUMNS, FEED_INTEGER_COLUMNS, SRC_FILE, SRC_ROW
 
 
@@ -45,16 +44,27 @@ def feed_file_profile(raw_feed: DataFrame) -> DataFrame:
     )
 
 
+def content_digest() -> tuple[Column, Column]:
+    """Two 64-bit hashes of a feed row's content.
+
+    Spark's hash passes over NULLs, so which columns are NULL is hashed as well.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in FEED_COLUMNS])
+    return F.xxhash64(nulls, *FEED_COLUMNS).alias("_content"), F.xxhash64(F.lit(1), *reversed(FEED_COLUMNS), nulls).alias("_content2")
+
+
 def duplicate_feed_rows(raw_feed: DataFrame) -> DataFrame:
     """Groups of feed rows with equal content, with the position of each group's first row.
 
-    A single content group may be huge; the aggregation is partial, so each
-    map task forwards one row per group.
+    Contents are told apart by 128 bits, so only these and the rows' positions
+    are shuffled, not all 25 columns.  A single content group may be huge; the
+    aggregation is partial, so each map task forwards one row per group.
     """
-    files = raw_feed.groupBy(*FEED_COLUMNS, SRC_FILE).agg(
+    rows = raw_feed.select(SRC_FILE, SRC_ROW, *content_digest())
+    files = rows.groupBy("_content", "_content2", SRC_FILE).agg(
         F.count(F.lit(1)).alias("_n"), F.min(SRC_ROW).alias("_first_row")
     )
-    groups = files.groupBy(*FEED_COLUMNS).agg(
+    groups = files.groupBy("_content", "_content2").agg(
         F.min(F.struct(SRC_FILE, "_first_row")).alias("_first"),
         F.sum("_n").alias("copies"),
         F.count(F.lit(1)).alias("files"),

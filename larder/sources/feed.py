@@ -22,7 +22,6 @@ from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from larder.functions.numbers import cut_to_bigint
 from larder.functions.timefns import truncate_to_seconds
