@@ -254,36 +254,77 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def links(ids: np.ndarray, sets: np.ndarray, bounds: np.ndarray, bands: Bands) -> list[tuple[int, int]]:
-    """Links that join up all sets which linked pairs connect; pairs already joined aren't compared."""
-    sizes = np.diff(bounds)
-    if len(ids) == 2:
-        shared = np.intersect1d(sets[: bounds[1]], sets[bounds[1] :], assume_unique=True).size
-        return [(ids[0], ids[1])] if shared * bands.den >= (sizes.sum() - shared) * bands.num else []
-    values, local = np.unique(sets, return_inverse=True)
-    mark = np.zeros(len(values), dtype=np.int64)
-    group, found = np.arange(len(ids)), []
-    for one in range(len(ids) - 1):
-        rest = one + 1 + np.flatnonzero(
-            (group[one + 1 :] != group[one])
-            & (sizes[one + 1 :] * bands.den >= sizes[one] * bands.num)
-            & (sizes[one] * bands.den >= sizes[one + 1 :] * bands.num)
-        )
-        if not len(rest):
+class Overlaps:
+    """How many items every two rows have in common, for items of any kind."""
+
+    def __init__(self, owners: np.ndarray, items: np.ndarray, rows: int) -> None:
+        """Item k belongs to row ``owners[k]``; no row has an item twice."""
+        values, items, times = np.unique(items, return_inverse=True, return_counts=True)
+        often = times[items] > 1
+        owners, items = owners[often], items[often]
+        by_owner, by_item = np.argsort(owners, kind="stable"), np.argsort(items, kind="stable")
+        self.items, self.bounds = items[by_owner], np.searchsorted(owners[by_owner], np.arange(rows + 1))
+        self.owners, self.starts = owners[by_item], np.searchsorted(items[by_item], np.arange(len(values) + 1))
+        self.rows = rows
+
+    def of(self, row: int) -> np.ndarray:
+        """How many items of ``row`` each row has."""
+        items = self.items[self.bounds[row] : self.bounds[row + 1]]
+        starts, ends = self.starts[items], self.starts[items + 1]
+        sizes = ends - starts
+        at = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+        return np.bincount(self.owners[at], minlength=self.rows)
+
+
+class SharedShingles:
+    """How many shingles every two sets share.
+
+    Near copies have most shingles in common. So each set is told by how it differs
+    from the shingles that most sets have, and only differences are compared.
+    """
+
+    def __init__(self, sets: np.ndarray, bounds: np.ndarray) -> None:
+        rows = len(bounds) - 1
+        owners = np.repeat(np.arange(rows), np.diff(bounds))
+        _, local, times = np.unique(sets, return_inverse=True, return_counts=True)
+        usual = 2 * times > rows
+        inside = usual[local]
+        place = np.cumsum(usual) - 1
+        lacking = np.ones((rows, np.count_nonzero(usual)), dtype=bool)
+        lacking[owners[inside], place[local[inside]]] = False
+        lacks, which = np.nonzero(lacking)
+        extra = np.concatenate([local[~inside], np.flatnonzero(usual)[which]])
+        self.differences = Overlaps(np.concatenate([owners[~inside], lacks]), extra, rows)
+        self.lacks, self.usual = np.bincount(lacks, minlength=rows), lacking.shape[1]
+
+    def of(self, row: int) -> np.ndarray:
+        """How many shingles of ``row`` each set has."""
+        return self.usual - self.lacks[row] - self.lacks + self.differences.of(row)
+
+
+def links(
+    sets: np.ndarray, bounds: np.ndarray, copies: np.ndarray, sides: np.ndarray, earlier: Overlaps, bands: Bands
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's first one that links lead to, and how many texts it links with.
+
+    Left to other groups are pairs that also meet in an ``earlier`` one, and those on one side of two.
+    """
+    sizes, rows = np.diff(bounds), np.arange(len(copies))
+    first, found = rows.copy(), np.zeros(len(rows), dtype=np.int64)
+    shingles = SharedShingles(sets, bounds)
+    for one in rows[:-1]:
+        open_pairs = (rows > one) & ((sides != sides[one]) | (sides == 0)) & (earlier.of(one) == 0)
+        if not open_pairs.any():
             continue
-        own = local[bounds[one] : bounds[one + 1]]
-        mark[own] = 1
-        if len(rest) > len(ids) // 8:
-            shared = np.add.reduceat(mark[local[bounds[rest[0]] :]], bounds[rest[0] : -1] - bounds[rest[0]])
-            shared = shared[rest - rest[0]]
-        else:
-            shared = np.array([mark[local[bounds[k] : bounds[k + 1]]].sum() for k in rest])
-        mark[own] = 0
-        for other in rest[shared * bands.den >= (sizes[one] + sizes[rest] - shared) * bands.num]:
-            if group[other] != group[one]:
-                found.append((ids[one], ids[other]))
-                group[group == group[other]] = group[one]
-    return found
+        shared = shingles.of(one)
+        linked = np.flatnonzero(open_pairs & (shared * bands.den >= (sizes[one] + sizes - shared) * bands.num))
+        if len(linked):
+            found[one] += copies[linked].sum()
+            found[linked] += copies[one]
+            joined = np.unique(first[[one, *linked]])
+            if len(joined) > 1:
+                first[np.isin(first, joined)] = joined[0]
+    return first, found
 
 
 def may_link(sizes: np.ndarray, maps: list[bytes], bands: Bands) -> np.ndarray:
@@ -318,7 +359,7 @@ def may_link(sizes: np.ndarray, maps: list[bytes], bands: Bands) -> np.ndarray:
 
 
 def _prune(bands: Bands) -> Callable[[pa.Table], pa.Table]:
-    """Keep the rows (bin, grp, doc_id, n, map) that may link with another of their group."""
+    """Keep the rows (bin, grp, side, leader, set_key, n, map) that may link with another of their group."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("grp")
@@ -326,40 +367,60 @@ def _prune(bands: Bands) -> Callable[[pa.Table], pa.Table]:
         starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
         ends = [*starts[1:], len(groups)]
         kept = [may_link(sizes[a:b], maps[a:b], bands) for a, b in zip(starts, ends, strict=True)]
-        return table.select(["bin", "grp", "doc_id"]).filter(pa.array(np.concatenate(kept)))
+        return table.drop_columns(["n", "map"]).filter(pa.array(np.concatenate(kept)))
 
     return run
 
 
+LINKS = "set_key long, a long, b long, n_links long"
+
+
 def _compare(bands: Bands, width: int) -> Callable[[pa.Table], pa.Table]:
-    """Links (a, b) among the texts of each group in a table of (grp, doc_id, text)."""
+    """Compare the texts of each group: for each that has links, what ``links`` finds.
+
+    Column a is the text's own document, b the first of the group that it is joined with.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by([("grp", "ascending"), ("doc_id", "ascending")])
+        table = table.combine_chunks().sort_by([("grp", "ascending"), ("doc_id", "ascending"), ("set_key", "ascending")])
+        parts = [text_sets(part.column("text"), width) for b in table.to_batches() for part in slices(b)]
+        if not parts:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("set_key", "a", "b", "n_links")})
+        sets = np.concatenate([p[0] for p in parts])
+        bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
+        groups, keys, ids, copies, sides = (table[c].to_numpy() for c in ("grp", "set_key", "doc_id", "copies", "side"))
+        # Rows that share an id bring each other's texts, and repeated rows bring theirs again.
+        own = keys == set_keys(sets, bounds)
+        own[1:] &= ~((groups[1:] == groups[:-1]) & (keys[1:] == keys[:-1]) & own[:-1])
+        sets, bounds = sets[np.repeat(own, np.diff(bounds))], np.concatenate([[0], np.cumsum(np.diff(bounds)[own])])
+        groups, keys, ids, copies, sides = (column[own] for column in (groups, keys, ids, copies, sides))
+        earlier = table["earlier"].filter(pa.array(own)).to_pylist()
+
         found = []
-        if len(table):
-            ids, groups = table["doc_id"].to_numpy(), table["grp"].to_numpy()
-            parts = [text_sets(part.column("text"), width) for b in table.to_batches() for part in slices(b)]
-            sets = np.concatenate([p[0] for p in parts])
-            bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
-            starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-            for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
-                low, high = bounds[start], bounds[end]
-                found += links(ids[start:end], sets[low:high], bounds[start : end + 1] - low, bands)
-        a, b = zip(*found, strict=True) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]])) if len(groups) else []
+        for start, end in zip(starts, [*starts[1:], len(groups)], strict=False):
+            owners = np.repeat(np.arange(end - start), [len(e) for e in earlier[start:end]])
+            met = Overlaps(owners, np.array([k for e in earlier[start:end] for k in e], dtype=np.int64), end - start)
+            low, high = bounds[start], bounds[end]
+            first, n = links(sets[low:high], bounds[start : end + 1] - low, copies[start:end], sides[start:end], met, bands)
+            some = np.flatnonzero(n)
+            found.append((keys[start + some], ids[start + some], ids[start + first[some]], n[some]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, dtype=np.int64)] * 4
+        return pa.table(dict(zip(("set_key", "a", "b", "n_links"), map(pa.array, columns), strict=True)))
 
     return run
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """Size of each document's shingle set, and the group of near-duplicates it belongs to.
+    """Size of each document's shingle set, its group of near-duplicates, and how many it links with.
 
     Takes ``doc_id`` and ``text`` of ``documents``; other columns are ignored.
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that links
-    lead to. A text of fewer than ``width`` words has one shingle, all of it. A
+    Returns doc_id, n_shingles, component_id, the smallest doc_id that links
+    lead to, and n_links, the number of other documents that are similar enough
+    themselves. A text of fewer than ``width`` words has one shingle, all of it. A
     null text, or one without words, has none, links with nothing and is its own
-    group. Rows that repeat a doc_id are returned as often as they come.
+    group. Rows that repeat a doc_id are returned, and counted as links, as often
+    as they come; rows without one aren't counted.
 
     Texts with equal sets are compared as one; sets are told apart by 64 bits,
     so of n texts about n * n / 2**65 pairs would be taken for equal by chance.
@@ -385,37 +446,59 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     met = met.mapInArrow(_gather, "leader long, set_key long").distinct().checkpoint()
 
     firsts = profile.where("set_key <> 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.max("map").alias("map")
+        F.min("doc_id").alias("first_id"),
+        F.count("doc_id").alias("copies"),
+        F.max("n_shingles").alias("n"),
+        F.max("map").alias("map"),
     )
     members = met.union(met.select("leader", F.col("leader").alias("set_key")).distinct())
-    members = members.join(firsts, "set_key").select(F.col("leader").alias("grp"), F.col("first_id").alias("doc_id"), "n", "map")
-    members = members.checkpoint()
-    edges = _edges(texts, members, bands, width)
-    groups = connected_components(edges)
+    members = members.join(firsts.where("copies > 0"), "set_key").select("leader", "set_key", "n", "map").checkpoint()
+    firsts = firsts.select("set_key", "first_id", "copies")
+    found = _links(texts, members, firsts, bands, width).checkpoint()
+    groups = connected_components(found.select("a", "b"))
 
-    named = profile.select("doc_id", "n_shingles", "set_key").join(firsts.select("set_key", "first_id"), "set_key", "left")
+    linked = found.groupBy("set_key").agg(F.sum("n_links").alias("others"))
+    named = profile.select("doc_id", "n_shingles", "set_key").join(firsts.join(linked, "set_key", "left"), "set_key", "left")
     named = named.join(groups, F.col("first_id") == F.col("node"), "left")
-    return named.select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+    itself = F.col("doc_id").isNotNull().cast("long")
+    return named.select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component", "first_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("copies") - itself + F.coalesce("others", F.lit(0)), F.lit(0)).alias("n_links"),
+    )
 
 
-def _edges(texts: DataFrame, members: DataFrame, bands: Bands, width: int) -> DataFrame:
+def _links(texts: DataFrame, members: DataFrame, firsts: DataFrame, bands: Bands, width: int) -> DataFrame:
     """Compare the members of each group; groups too large for a task go as pairs of blocks."""
     total = members.agg(F.sum("n")).first()[0] or 0
     bins = max(members.sparkSession.sparkContext.defaultParallelism, int(total // GROUP_SHINGLES) + 1)
-    sizes = members.groupBy("grp").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks"))
-    placed = members.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    sizes = members.groupBy("leader").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks"))
+    placed = members.join(sizes, "leader").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
     # With b blocks, block k is needed in the pairs (0, k) .. (k, k) .. (k, b - 1).
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other"))
     placed = placed.select(
-        "doc_id",
+        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("leader"), F.lit(bins))).otherwise(pair).alias("bin"),
+        F.when(F.col("blocks") == 1, F.col("leader")).otherwise(pair).alias("grp"),
+        F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
+        "leader",
+        "set_key",
         "n",
         "map",
-        F.when(F.col("blocks") == 1, F.col("grp"))
-        .otherwise(F.xxhash64("grp", F.least("block", "other"), F.greatest("block", "other")))
-        .alias("grp"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("grp"), F.lit(bins)))
-        .otherwise(F.xxhash64("grp", F.least("block", "other"), F.greatest("block", "other")))
-        .alias("bin"),
     )
-    placed = placed.groupBy("bin").applyInArrow(_prune(bands), "bin long, grp long, doc_id long").checkpoint()
-    return placed.join(texts, "doc_id").groupBy("bin").applyInArrow(_compare(bands, width), "a long, b long")
+    placed = placed.groupBy("bin").applyInArrow(_prune(bands), "bin long, grp long, side int, leader long, set_key long")
+    places = placed.groupBy("set_key").agg(F.collect_list(F.struct("bin", "grp", "side", "leader")).alias("places"))
+    places = places.join(firsts, "set_key").withColumnRenamed("first_id", "doc_id").checkpoint()
+    # Two sets may meet under several leaders; they are compared under the first of these.
+    rows = places.join(texts, "doc_id").withColumn("place", F.explode("places")).select(
+        "place.bin",
+        "place.grp",
+        "place.side",
+        F.expr("array_distinct(filter(places.leader, k -> k < place.leader))").alias("earlier"),
+        "set_key",
+        "doc_id",
+        "copies",
+        "text",
+    )
+    return rows.groupBy("bin").applyInArrow(_compare(bands, width), LINKS)
