@@ -473,8 +473,9 @@ def _links(texts: DataFrame, members: DataFrame, firsts: DataFrame, bands: Bands
     """Compare the members of each group; groups too large for a task go as pairs of blocks."""
     total = members.agg(F.sum("n")).first()[0] or 0
     bins = max(members.sparkSession.sparkContext.defaultParallelism, int(total // GROUP_SHINGLES) + 1)
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks"))
-    placed = members.join(sizes, "leader").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+    large = members.groupBy("leader").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks")).where("blocks > 1")
+    placed = members.join(large, "leader", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
     # With b blocks, block k is needed in the pairs (0, k) .. (k, k) .. (k, b - 1).
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pair = F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other"))
