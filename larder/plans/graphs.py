@@ -10,10 +10,12 @@ recompute only from the last checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.components import connected_components
+from larder.operators.dealing import task_count
 from larder.plans.baskets import basket_rows
 from larder.sources.storage import ensure_checkpoint_dir
 
@@ -106,19 +108,33 @@ def item_copurchase_pagerank(
     A step reads the current vector twice (for the basket totals and for
     the item's own term), so steps are checkpointed one at a time: stacked
     steps would double the plan with every step.
+
+    The basket rows are kept on disk twice, dealt out and sorted by order and
+    by item, so a step moves one number per row to its order and one back to
+    its item, never the rows themselves.  Every connected group of n items holds
+    n / (1 - damping) times the base in the end; starting there leaves only
+    differences within groups to settle, which fade much faster.
     """
     spark = order_lines.sparkSession
     ensure_checkpoint_dir(spark)
-    baskets = basket_rows(order_lines).checkpoint(eager=True)
-    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
+    tasks = task_count(spark, order_lines.count())
+
+    def kept_by(rows: DataFrame, key: str) -> DataFrame:
+        return rows.repartition(tasks, key).sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY)
+
+    by_order = kept_by(basket_rows(order_lines), "order_id")
+    by_item = kept_by(by_order, "item_id")
+    sizes = by_order.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
     items = (
-        baskets.join(sizes, "order_id")
+        by_order.join(sizes, "order_id")
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).cast("double").alias("cnt"), F.sum(F.col("_k") - 1).cast("double").alias("deg"))
         .checkpoint(eager=True)
     )
     n = items.count()
     if n == 0:
+        by_item.unpersist()
+        by_order.unpersist()
         return spark.createDataFrame([], "item_id bigint, pagerank double")
     base = 1.0 / n
 
@@ -126,20 +142,22 @@ def item_copurchase_pagerank(
         x = cur.join(items, "item_id").select(
             "item_id", "cnt", F.when(F.col("deg") > 0, F.col("s") / F.col("deg")).otherwise(F.lit(0.0)).alias("x")
         )
-        per_order = baskets.join(x.select("item_id", "x"), "item_id").groupBy("order_id").agg(F.sum("x").alias("_x"))
-        into = baskets.join(per_order, "order_id").groupBy("item_id").agg(F.sum("_x").alias("_in"))
+        per_order = by_item.join(x.select("item_id", "x"), "item_id").groupBy("order_id").agg(F.sum("x").alias("_x"))
+        into = by_order.join(per_order, "order_id").groupBy("item_id").agg(F.sum("_x").alias("_in"))
         return x.join(into, "item_id").select(
             "item_id", (F.lit(base) + F.lit(damping) * (F.col("_in") - F.col("cnt") * F.col("x"))).alias("s")
         )
 
     s = iterate_to_fixpoint(
-        items.select("item_id", F.lit(base).alias("s")),
+        items.select("item_id", F.lit(base / (1.0 - damping)).alias("s")),
         step,
         "item_id",
         tol,
         max_steps,
         steps_per_checkpoint,
-        checkpoints_per_check=5,
+        checkpoints_per_check=2,
     )
+    by_item.unpersist()
+    by_order.unpersist()
     total = s.select(F.sum("s")).scalar()
     return s.select("item_id", (F.col("s") / total).alias("pagerank"))

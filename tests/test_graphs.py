@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from larder import jobs
+from larder.plans.graphs import item_copurchase_pagerank
 from larder.plans.graphs import courier_store_components
 from tests import brute
 
@@ -99,3 +100,12 @@ def test_item_copurchase_pagerank_matches_power_iteration(spark, sf001):
     assert set(got) == set(ids)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[i] - pr[pos[i]]) for i in ids) < 1e-8
+
+
+def test_pagerank_of_separate_groups_settles_in_few_steps(spark):
+    lines = [(10 * g + o, 100 * g + i) for g in range(3) for o, basket in enumerate([(1, 2, 3), (2, 3), (1, 3, 4), (4, 1)]) for i in basket]
+    rows = spark.createDataFrame([*lines, (99, 999)], "order_id long, item_id long")
+    got = {r.item_id: r.pagerank for r in item_copurchase_pagerank(rows, max_steps=60).collect()}
+    assert len(got) == 13 and abs(sum(got.values()) - 1.0) < 1e-9
+    for i in range(1, 5):
+        assert abs(got[i] - got[100 + i]) < 1e-9 and abs(got[i] - got[200 + i]) < 1e-9
