@@ -24,11 +24,13 @@ def feed_file_profile(raw_feed: DataFrame) -> DataFrame:
 
     One aggregation by (file, content) counts copies, the next one sums them
     up by order, and the last by file; no distinct counts multiply the rows.
+    Contents are told apart by 128 bits, so that not all 25 columns are held and moved.
     """
-    groups = raw_feed.groupBy(SRC_FILE, *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = raw_feed.select(SRC_FILE, "order_id", "created_at", _is_header().alias("_is_header"), *content_digest())
+    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     orders = groups.groupBy(SRC_FILE, "order_id").agg(
         F.sum("_copies").alias("_rows"),
-        F.bool_or(_is_header()).alias("_header"),
+        F.bool_or("_is_header").alias("_header"),
         F.sum(F.col("_copies") - 1).alias("_repeated"),
         F.min("created_at").alias("_first"),
         F.max("created_at").alias("_last"),
