@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,16 @@ def with_faults(raw_feed: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.withColumn("faults", F.array_compact(F.array(*faults))).drop("_known")
 
 
-def split_faulty(raw_feed: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_faulty(
+    raw_feed: DataFrame, catalog: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
     """The feed's sound rows, and the others with the ``faults`` of their bundle.
 
     A bundle is all that one file says of an order, or a single row without an
     order. It is sound if all its rows are and, for an order, if one of them names
     the user and the store. A faulty bundle is set aside whole, so that an order
-    keeps its last sound state.
+    keeps its last sound state. Where both parts are read more than once, ``store``
+    keeps the checked rows and returns them read back, so that they are checked once.
     """
     rows = with_faults(raw_feed, catalog)
     header = F.col("user_id").isNotNull() & F.col("store_id").isNotNull()
@@ -45,5 +50,5 @@ def split_faulty(raw_feed: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Da
     headless = F.when(F.col("_header"), F.array().cast("array<string>")).otherwise(F.array(F.lit("user_id or store_id is missing")))
     bundles = bundles.select(SRC_FILE, "order_id", F.array_sort(F.concat("_faults", headless)).alias("_faults"))
     told = rows.join(bundles.where(F.size("_faults") > 0), [SRC_FILE, "order_id"], "left")
-    told = told.withColumn("faults", F.coalesce("_faults", "faults")).select(*raw_feed.columns, "faults")
+    told = store(told.withColumn("faults", F.coalesce("_faults", "faults")).select(*raw_feed.columns, "faults"))
     return told.where(F.size("faults") == 0).drop("faults"), told.where(F.size("faults") > 0)

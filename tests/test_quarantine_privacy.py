@@ -91,3 +91,14 @@ def test_forgotten_users_leave_every_report_as_it_was(spark, sf001, tmp_path):
         loaded = publish_core(load_feed(typed_feed(feed), core), str(tmp_path / str(len(marts))))
         marts.append((oracle.bag(jobs._orders_mart_of(loaded).collect()), oracle.bag(jobs._items_mart_of(loaded).collect())))
     assert marts[0] == marts[1]
+
+
+def test_sound_and_faulty_rows_come_from_one_stored_check(spark, sf001):
+    stored = []
+
+    def store(rows):
+        stored.append(rows)
+        return rows.limit(0)
+
+    sound, faulty = split_faulty(jobs.raw_feed(spark, sf001), jobs.core(spark, sf001)["catalog"], store)
+    assert len(stored) == 1 and sound.isEmpty() and faulty.isEmpty()
