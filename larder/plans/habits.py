@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.timefns import seconds_between
+from larder.operators.dealing import task_count
 from larder.sources.storage import ensure_checkpoint_dir
 
 #: A delivery that takes longer than this many minutes is slow.
@@ -43,7 +45,7 @@ def purchase_sequences(purchases: DataFrame, min_support: float = 0.2) -> DataFr
     spark = purchases.sparkSession
     ensure_checkpoint_dir(spark)
     purchases = purchases.checkpoint()
-    users = purchases.select("user_id").distinct().count()
+    users, tasks = purchases.select("user_id").distinct().count(), task_count(spark, purchases.count())
     needed = max(1, math.ceil(Fraction(str(min_support)) * users))
     first = purchases.groupBy("user_id", "category").agg(F.min("time").alias("time"))
     reached = first.select("user_id", F.array("category").alias("categories"), "time")
@@ -54,13 +56,18 @@ def purchase_sequences(purchases: DataFrame, min_support: float = 0.2) -> DataFr
         found.append(frequent)
         if frequent.isEmpty():
             break
-        reached = reached.join(frequent.select("categories"), "categories", "left_semi")
+        # However many users there are, at most 1 / min_support times as many are frequent as one user has on average.
+        reached = reached.join(F.broadcast(frequent.select("categories")), "categories", "left_semi")
         if follow is None:
             kept = frequent.select(F.col("categories")[0].alias("category"))
-            follow = _next_purchases(purchases.join(kept, "category", "left_semi")).checkpoint()
+            follow = _next_purchases(purchases.join(kept, "category", "left_semi"))
+            # Kept where the rounds join it, so that only the sequences move.
+            follow = follow.repartition(tasks, "user_id", "time").sortWithinPartitions("user_id", "time").persist(StorageLevel.DISK_ONLY)
         reached = reached.join(follow, ["user_id", "time"]).select(
             "user_id", F.concat("categories", F.array("category")).alias("categories"), F.col("next").alias("time")
         )
+    if follow is not None:
+        follow.unpersist()
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionByName(more)

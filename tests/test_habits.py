@@ -163,3 +163,12 @@ def test_courier_overlaps_match_all_pairs(spark):
     orders = spark.createDataFrame(heads, "order_id long, store_id long, delivery_started_at timestamp_ntz")
     found = courier_overlaps(orders, spark.createDataFrame(given, "order_id long, driver_id long, delivered_at timestamp_ntz"))
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_next_purchases_are_kept_where_sequences_meet_them(spark, monkeypatch):
+    rows = spark.createDataFrame([(u, c, t) for u in range(3) for t, c in enumerate("ABA")], "user_id long, category string, time long")
+    kept, persist = [], type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda self, *level: kept.append(self) or persist(self, *level))
+    found = {tuple(r.categories): r.users for r in purchase_sequences(rows, 0.5).collect()}
+    assert found == {s: 3 for s in [("A",), ("B",), ("A", "A"), ("A", "B"), ("B", "A"), ("A", "B", "A")]}
+    assert len(kept) == 1 and "RepartitionByExpression [user_id" in kept[0]._jdf.queryExecution().logical().toString().replace("'", "")
