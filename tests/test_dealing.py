@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from larder import jobs
 from larder.operators import dealing
+from larder.operators.load import load_order_lines
 from larder.plans.marts import sales_lines
 
 
@@ -20,3 +22,10 @@ def test_tasks_of_sales_lines_grow_with_the_lines(spark, monkeypatch):
 def test_small_tables_are_left_alone(spark):
     rows = spark.range(10)
     assert dealing.dealt(rows, 10, "id") is rows
+
+
+def test_tasks_of_loaded_lines_grow_with_the_feed(spark, sf001, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 100)
+    feed, lines = jobs.feed(spark, sf001), jobs.core(spark, sf001)["order_lines"]
+    expected = -(-(feed.count() + lines.count()) // 100)
+    assert load_order_lines(feed, lines).rdd.getNumPartitions() == expected
