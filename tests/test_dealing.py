@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from larder import jobs
 from larder.operators import dealing
-from larder.operators.load import load_order_lines
+from larder.operators.load import load_courier_assignments, load_order_headers, load_order_lines
 from larder.plans.marts import sales_lines
 
 
@@ -29,3 +31,10 @@ def test_tasks_of_loaded_lines_grow_with_the_feed(spark, sf001, monkeypatch):
     feed, lines = jobs.feed(spark, sf001), jobs.core(spark, sf001)["order_lines"]
     expected = -(-(feed.count() + lines.count()) // 100)
     assert load_order_lines(feed, lines).rdd.getNumPartitions() == expected
+
+
+@pytest.mark.parametrize("load, table", [(load_order_headers, "order_headers"), (load_courier_assignments, "courier_assignments")])
+def test_tasks_of_loaded_orders_grow_with_the_feed(spark, sf001, monkeypatch, load, table):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 50)
+    feed, stored = jobs.feed(spark, sf001), jobs.core(spark, sf001)[table]
+    assert load(feed, stored).rdd.getNumPartitions() >= feed.count() // 50
