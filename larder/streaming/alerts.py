@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.timefns import hours_between, wall_clock
 from larder.operators.asof import asof_join
+from larder.operators.dealing import dealt
 from larder.plans.resumable import LoadState
 from larder.sources.storage import list_versions, publish_table, read_published
 from larder.streaming.feed_stream import LATENESS, Handler, feed_source, file_clocks, run_file_stream
@@ -78,11 +79,13 @@ def dedup_handler(spark: SparkSession) -> Handler:
 
     Every step stores only the rows it passed; the content seen so far is
     the union of the committed steps' passed rows, joined NULL-safely on
-    all 25 columns (Spark plans ``<=>`` keys as an equi-join).
+    all 25 columns (Spark plans ``<=>`` keys as an equi-join).  Few rows are
+    copies, so they are dealt out by content before they are sorted, to tasks
+    of bounded size.
     """
 
     def handle(rows: DataFrame, state: LoadState, step_dir: str) -> None:
-        first = rows.groupBy(*FEED_COLUMNS).agg(F.min(F.struct(SRC_FILE, SRC_ROW)).alias("_first"))
+        first = dealt(rows, rows.count(), *FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.min(F.struct(SRC_FILE, SRC_ROW)).alias("_first"))
         candidates = first.select(
             F.col("_first").getField(SRC_FILE).alias(SRC_FILE), F.col("_first").getField(SRC_ROW).alias(SRC_ROW), *FEED_COLUMNS
         )

@@ -8,6 +8,8 @@ from larder import jobs
 from larder.operators import dealing
 from larder.operators.load import load_courier_assignments, load_order_headers, load_order_lines
 from larder.plans.marts import sales_lines
+from larder.plans.resumable import LoadState
+from larder.streaming.alerts import dedup_handler
 
 
 def test_tasks_of_sales_lines_grow_with_the_lines(spark, monkeypatch):
@@ -38,3 +40,11 @@ def test_tasks_of_loaded_orders_grow_with_the_feed(spark, sf001, monkeypatch, lo
     monkeypatch.setattr(dealing, "TASK_ROWS", 50)
     feed, stored = jobs.feed(spark, sf001), jobs.core(spark, sf001)[table]
     assert load(feed, stored).rdd.getNumPartitions() >= feed.count() // 50
+
+
+def test_tasks_that_look_for_copies_grow_with_the_feed(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 50)
+    feed = jobs.raw_feed(spark, sf001)
+    dedup_handler(spark)(feed, LoadState(), str(tmp_path))
+    written = list(tmp_path.glob("passed/*/part-*.parquet"))
+    assert len(written) > feed.count() // 100
