@@ -7,6 +7,7 @@ import pytest
 from larder import jobs
 from larder.operators import dealing
 from larder.operators.load import load_courier_assignments, load_order_headers, load_order_lines
+from larder.plans import models
 from larder.plans.marts import sales_lines
 from larder.plans.resumable import LoadState
 from larder.streaming.alerts import dedup_handler
@@ -48,3 +49,20 @@ def test_tasks_that_look_for_copies_grow_with_the_feed(spark, sf001, monkeypatch
     dedup_handler(spark)(feed, LoadState(), str(tmp_path))
     written = list(tmp_path.glob("passed/*/part-*.parquet"))
     assert len(written) > feed.count() // 100
+
+
+def test_tasks_that_learn_delivery_times_grow_with_the_orders(spark, sf001, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 10)
+    tasks = []
+
+    class Learned(Exception):
+        pass
+
+    def fit(self, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        raise Learned
+
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    with pytest.raises(Learned):
+        jobs.delivery_eta_model(spark, sf001)
+    assert tasks == [-(-jobs.core(spark, sf001)["order_headers"].count() // 10)]
